@@ -54,13 +54,14 @@ def utf8_text(binary: Column) -> Column:
     return F.make_valid_utf8(binary.cast("string"))
 
 
-def _variant_kind(v: Column) -> Column:
-    t = F.schema_of_variant(v)
-    return (F.when(v.isNull() | (t == "VOID"), F.lit("null"))
-            .when(t.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.lit("integer"))
-            .when(t.startswith("DECIMAL") | t.isin("FLOAT", "DOUBLE"), F.lit("number"))
-            .when(t == "STRING", F.lit("string"))
-            .when(t == "BOOLEAN", F.lit("boolean"))
+def _kind_of(type_name: Column, v: Column) -> Column:
+    """JSON kind of a variant from its ``schema_of_variant`` text."""
+    return (F.when(v.isNull() | (type_name == "VOID"), F.lit("null"))
+            .when(type_name.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.lit("integer"))
+            .when(type_name.startswith("DECIMAL") | type_name.isin("FLOAT", "DOUBLE"),
+                  F.lit("number"))
+            .when(type_name == "STRING", F.lit("string"))
+            .when(type_name == "BOOLEAN", F.lit("boolean"))
             .otherwise(F.lit("nested")))
 
 
@@ -84,41 +85,52 @@ def decode(df: DataFrame, raw: str = "raw", forms: bool = False) -> DataFrame:
     staged = df.withColumn(
         "__parse", F.explode(F.array(F.struct(parsed.alias("p"), keys.alias("k")))))
 
+    # Stage 1: every variant inspection and cast once per row.
     p = F.col("__parse.p")
     k = F.col("__parse.k")
     user_v, counter_v = p["user"], p["counter"]
-    user_kind, counter_kind = _variant_kind(user_v), _variant_kind(counter_v)
-
-    malformed = (F.col(raw).isNull() | p.isNull() | p["_corrupt_record"].isNotNull()
-                 | k.isNull())
-    unknown = F.exists(k, lambda name: ~name.isin(*EVENT_FIELDS))
-    bad_user = user_kind == "nested"
-
-    as_long = F.try_variant_get(counter_v, "$", "bigint")
-    as_double = F.try_variant_get(counter_v, "$", "double")
+    staged = staged.withColumn("__f", F.struct(
+        (F.col(raw).isNull() | p.isNull() | p["_corrupt_record"].isNotNull()
+         | k.isNull()).alias("malformed"),
+        F.exists(k, lambda name: ~name.isin(*EVENT_FIELDS)).alias("unknown"),
+        _kind_of(F.schema_of_variant(user_v), user_v).alias("uk"),
+        _kind_of(F.schema_of_variant(counter_v), counter_v).alias("ck"),
+        F.try_variant_get(user_v, "$", "string").alias("u_text"),
+        F.try_variant_get(counter_v, "$", "bigint").alias("c_long"),
+        F.try_variant_get(counter_v, "$", "double").alias("c_double"),
+        F.regexp_replace(F.try_variant_get(counter_v, "$", "string"),
+                         f"^{_BLANKS}+|{_BLANKS}+$", "").alias("c_trim"),
+    ))
+
+    # Stage 2: decisions from those values.
+    f = F.col("__f")
+    user_kind, counter_kind = f["uk"], f["ck"]
+    as_double = f["c_double"]
+    trimmed = f["c_trim"]
     truncated = F.when(as_double >= 0, F.floor(as_double)).otherwise(F.ceil(as_double))
-    text = F.try_variant_get(counter_v, "$", "string")
-    trimmed = F.regexp_replace(text, f"^{_BLANKS}+|{_BLANKS}+$", "")
     signed_digits = F.regexp_replace(trimmed, "^[+]", "")
-    from_text = (F.when((trimmed == "") | (trimmed == "null"), F.lit(0).cast("bigint"))
+    from_text = (F.when((trimmed == "") | (trimmed == "null"), F.lit(0).cast("decimal(38,0)"))
                  .when(trimmed.rlike("^[+-]?[0-9]+$"),
                        signed_digits.try_cast("decimal(38,0)")))
     counter_long = (F.when(counter_kind == "null", F.lit(0).cast("decimal(38,0)"))
-                    .when(counter_kind == "integer", as_long.cast("decimal(38,0)"))
+                    .when(counter_kind == "integer", f["c_long"].cast("decimal(38,0)"))
                     .when(counter_kind == "number",
                           F.when(F.abs(as_double) < F.lit(1e12), truncated.cast("decimal(38,0)")))
                     .when(counter_kind == "string", from_text))
-    bad_counter = counter_long.isNull() | ~_in_int32(counter_long)
-    null_key = user_kind == "null"
-
-    reason = (F.when(malformed, F.lit("malformed"))
-              .when(unknown, F.lit("unknown_field"))
-              .when(bad_user, F.lit("bad_user"))
-              .when(bad_counter, F.lit("bad_counter"))
-              .when(null_key, F.lit("null_key")))
-    user_text = F.when(user_kind == "string", F.try_variant_get(user_v, "$", "string")) \
-                 .otherwise(user_v.cast("string"))
-    out = staged.withColumn("reject_reason", reason)
+    staged = staged.withColumn("__c", counter_long)
+    counter_ok = F.col("__c").isNotNull() & _in_int32(F.col("__c"))
+
+    reason = (F.when(f["malformed"], F.lit("malformed"))
+              .when(f["unknown"], F.lit("unknown_field"))
+              .when(user_kind == "nested", F.lit("bad_user"))
+              .when(~counter_ok, F.lit("bad_counter"))
+              .when(user_kind == "null", F.lit("null_key")))
+    # A number or boolean user becomes its JSON text.
+    user_text = f["u_text"]
+    accepted = reason.isNull()
+    outputs = [reason.alias("reject_reason"),
+               F.when(accepted, user_text).alias("user"),
+               F.when(accepted, F.col("__c").cast("int")).alias("counter")]
     if forms:
         blank_text = (trimmed == "") | (trimmed == "null")
         counter_form = (F.when(counter_kind == "integer", F.lit("integer"))
@@ -126,11 +138,10 @@ def decode(df: DataFrame, raw: str = "raw", forms: bool = False) -> DataFrame:
                         .when((counter_kind == "string") & ~blank_text, F.lit("string"))
                         .otherwise(F.lit("default")))
         user_form = F.when(user_kind == "string", F.lit("string")).otherwise(F.lit("scalar"))
-        accepted = F.col("reject_reason").isNull()
-        out = (out.withColumn("counter_form", F.when(accepted, counter_form))
-                  .withColumn("user_form", F.when(accepted, user_form)))
-    return (out
-            .withColumn("user", F.when(F.col("reject_reason").isNull(), user_text))
-            .withColumn("counter", F.when(F.col("reject_reason").isNull(),
-                                          counter_long.cast("int")))
-            .drop("__parse"))
+        outputs += [F.when(accepted, counter_form).alias("counter_form"),
+                    F.when(accepted, user_form).alias("user_form")]
+    # A second one-row generator: filters on the outcome stop above it
+    # instead of inlining the decision expressions into the scan side.
+    names = [c for c in staged.columns if c not in ("__parse", "__f", "__c")]
+    return (staged.select(*names, F.explode(F.array(F.struct(*outputs))).alias("__out"))
+            .select(*names, "__out.*"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.decode import decode
 from tallyflow.functions.text import event_display as display_text
+from tallyflow.sources.tables import spread
 from tallyflow.sources.topic import DEFAULT_TOPIC, messages
 
 KEY = ["topic", "partition", "offset"]
@@ -18,7 +19,7 @@ def decoded(records: DataFrame, topic: str | None = None, forms: bool = False) -
     Columns: topic, partition, offset, arrival_ts, raw, key_text, user,
     counter, reject_reason (plus counter_form and user_form with ``forms``).
     """
-    return decode(messages(records, topic), "raw", forms=forms)
+    return decode(spread(messages(records, topic)), "raw", forms=forms)
 
 
 def accepted_events(records: DataFrame, topic: str | None = DEFAULT_TOPIC) -> DataFrame:

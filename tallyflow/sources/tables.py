@@ -65,3 +65,18 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(folder)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work at least one input partition per core.
+
+    A large input already scans as many splits, and is returned unchanged;
+    only an input with fewer partitions than the default parallelism (a
+    small file with a single row group) is spread round-robin first.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
