@@ -56,12 +56,11 @@ def previous_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str],
               .where(F.col("__before").isNotNull())
               .select(*keys, seg, "__before"))
     joined = _attach(lagged, before, keys, seg, "__before")
-    first_in_seg = F.col(prefix + order[0]).isNull()
-    out = joined
+    out = joined.withColumn("__first", F.col(prefix + order[0]).isNull())
     for c in cols:
-        out = out.withColumn(prefix + c, F.when(first_in_seg, F.col("__before")[c])
+        out = out.withColumn(prefix + c, F.when(F.col("__first"), F.col("__before")[c])
                              .otherwise(F.col(prefix + c)))
-    return out.drop(seg, "__before")
+    return out.drop(seg, "__before", "__first")
 
 
 def previous_row(df: DataFrame, keys: Sequence[str], order: str, carry: Sequence[str],
