@@ -92,11 +92,12 @@ def top_users_per_hour(events: DataFrame, k: int = 10) -> DataFrame:
 def user_shares(events: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Users whose share of accepted messages is at least ``min_share``.
 
-    The grand total is a scalar subquery, computed once and broadcast as a
-    value, so no task ever holds all users.
+    The grand total is a scalar subquery over the per-user counts, computed
+    once and broadcast as a value, so no task ever holds all users; the
+    subquery reuses the per-user shuffle instead of reading the input again.
     """
     per_user = events.groupBy("user").agg(F.count(F.lit(1)).alias("messages"))
-    total = events.select(F.count(F.lit(1))).scalar()
+    total = per_user.select(F.sum("messages")).scalar()
     return (per_user.withColumn("share", F.col("messages") / total)
             .where(F.col("share") >= F.lit(min_share))
             .select("user", "messages", "share"))

@@ -405,6 +405,10 @@ def run_status_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- streaming aggregate ---------------------------------------------------------------
 
+def _cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def _topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "topic_records")
 
@@ -413,7 +417,7 @@ def aggregate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the streaming aggregate over the topic table and return its final totals."""
     root = fresh_dir(spark, "aggregate-job")
     q = sagg.start_window_totals(_topic_stream(spark, data_dir), f"{root}/out",
-                                 f"{root}/checkpoint")
+                                 f"{root}/checkpoint", partitions=_cores(spark))
     q.awaitTermination()
     return sagg.read_window_totals(spark, f"{root}/out")
 
@@ -423,7 +427,7 @@ def resumable_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_dir(spark, "resumable")
     for _ in range(2):
         q = sagg.start_window_totals(_topic_stream(spark, data_dir), f"{root}/out",
-                                     f"{root}/checkpoint")
+                                     f"{root}/checkpoint", partitions=_cores(spark))
         q.awaitTermination()
     return sagg.read_window_totals(spark, f"{root}/out").select("window_start", "user", "total")
 
@@ -447,6 +451,6 @@ def window_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermarked_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_dir(spark, "watermarked")
     q = sagg.start_watermarked_totals(_topic_stream(spark, data_dir), f"{root}/out",
-                                      f"{root}/checkpoint")
+                                      f"{root}/checkpoint", partitions=_cores(spark))
     q.awaitTermination()
     return spark.read.parquet(f"{root}/out")

@@ -13,6 +13,8 @@ topic, or a folder of Parquet files in the same schema):
   of any age without keeping state.
 * ``start_with_dead_letter``: the partial sums plus every rejected message,
   routed from the same read to hourly dead-letter folders.
+* ``start_live_aggregate``: processing-time windows, one per trigger, with
+  no state at all.
 
 Batch outputs are written with dynamic partition overwrite on ``batch_id``:
 a batch replayed after a failure replaces its own earlier attempt.
@@ -40,12 +42,20 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
+def _spread(records: DataFrame, partitions: int | None) -> DataFrame:
+    """Round-robin a stream whose source yields few partitions (a small file
+    per trigger) before the CPU-heavy decode.  Kafka sources should use the
+    ``minPartitions`` option instead and pass None here."""
+    return records.repartition(partitions) if partitions else records
+
+
 def start_window_totals(records: DataFrame, output_root: str, checkpoint: str,
                         topic: str = DEFAULT_TOPIC, length_seconds: int = 5,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict | None = None,
+                        partitions: int | None = None) -> StreamingQuery:
     """Stateful per-user window sums; emissions go to ``<output_root>/updates``
     (Parquet) and their JSON lines to ``<output_root>/lines`` (text)."""
-    events = (decoded(records, topic).where(F.col("reject_reason").isNull())
+    events = (decoded(_spread(records, partitions), topic).where(F.col("reject_reason").isNull())
               .select("arrival_ts", "user", "counter"))
     totals = (events.groupBy(window_start(F.col("arrival_ts"), length_seconds).alias("window_start"),
                              "user")
@@ -136,11 +146,13 @@ def read_dead_letters(spark: SparkSession, output_root: str) -> DataFrame:
 def start_watermarked_totals(records: DataFrame, output_path: str, checkpoint: str,
                              topic: str = DEFAULT_TOPIC, length_seconds: int = 5,
                              delay: str = "10 minutes",
-                             trigger: dict | None = None) -> StreamingQuery:
+                             trigger: dict | None = None,
+                             partitions: int | None = None) -> StreamingQuery:
     """Event-time window sums in append mode: a window is written once, when
     the watermark (newest producer time minus ``delay``) passes its end;
     rows older than the watermark are dropped, which bounds the state."""
-    events = (decoded(records, topic).where(F.col("reject_reason").isNull())
+    events = (decoded(_spread(records, partitions), topic)
+              .where(F.col("reject_reason").isNull())
               .select("arrival_ts", "user", "counter")
               .withWatermark("arrival_ts", delay))
     totals = (events.groupBy(F.window("arrival_ts", f"{length_seconds} seconds"), "user")
@@ -150,3 +162,37 @@ def start_watermarked_totals(records: DataFrame, output_path: str, checkpoint: s
     writer = (totals.writeStream.outputMode("append").format("parquet")
               .option("checkpointLocation", checkpoint).option("path", output_path))
     return _trigger(writer, trigger).start()
+
+
+def start_live_aggregate(records: DataFrame, output_root: str, checkpoint: str,
+                         topic: str = DEFAULT_TOPIC, window_seconds: int = 5,
+                         trigger: dict | None = None,
+                         partitions: int | None = None) -> StreamingQuery:
+    """Processing-time tumbling windows, as the deployed job counts: every
+    trigger of ``window_seconds`` closes one window and emits each user's
+    total for it once, with no state kept between windows.
+
+    The window start comes from the micro-batch's own timestamp, which the
+    offset log records, so a batch replayed after a failure lands in the same
+    window and overwrites its own output.  A slow batch or a backlog widens
+    the window, as it does for any processing-time window.
+    """
+    events = (decoded(_spread(records, partitions), topic)
+              .where(F.col("reject_reason").isNull())
+              .select(window_start(F.current_timestamp(), window_seconds).alias("window_start"),
+                      "user", "counter"))
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        totals = (batch.groupBy("window_start", "user")
+                  .agg(F.sum(F.col("counter").cast("bigint")).alias("total"))
+                  .withColumn("line", json_line(F.col("user"), F.col("total"))))
+        _overwrite_batch(totals, f"{output_root}/windows", batch_id)
+
+    writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(emit)
+    trig = trigger or {"processingTime": f"{window_seconds} seconds"}
+    return writer.trigger(**trig).start()
+
+
+def read_live_windows(spark: SparkSession, output_root: str) -> DataFrame:
+    return (spark.read.parquet(f"{output_root}/windows")
+            .select("window_start", "user", "total", "line"))

@@ -100,3 +100,18 @@ def test_status_upserts_ignore_order_and_repeats(spark, odd_dir, scratch):
     got = _rows(runs.current_status(sstatus.read_current(spark, f"{scratch}/table")))
     want = _rows(runs.current_status(read_table(spark, odd_dir, "job_status")))
     assert got == want
+
+
+def test_live_windows_follow_the_trigger(spark, odd_dir, scratch):
+    src = f"{scratch}/source"
+    os.makedirs(src)
+    staged = _split(spark, odd_dir, "topic_records", scratch, 1)
+    _publish(staged[0], src, "topic_records", 0)
+    q = sagg.start_live_aggregate(stream_table(spark, src, "topic_records"), f"{scratch}/out",
+                                  f"{scratch}/ckpt", trigger={"availableNow": True})
+    q.awaitTermination()
+    live = sagg.read_live_windows(spark, f"{scratch}/out")
+    # One trigger, one processing-time window holding every accepted row.
+    assert live.select("window_start").distinct().count() == 1
+    keyed = _rows(windows.keyed_sum(events.accepted_events(read_table(spark, odd_dir, "topic_records"))))
+    assert _rows(live.select("user", "total")) == keyed
