@@ -76,15 +76,21 @@ def running_totals(events: DataFrame, length_seconds: int = 5) -> DataFrame:
                        segment=F.to_date("window_start"))
 
 
-def top_users_per_hour(events: DataFrame, k: int = 10) -> DataFrame:
+def top_users_per_hour(events: DataFrame, k: int = 10, buckets: int = 64) -> DataFrame:
     """The ``k`` users with the largest totals in each UTC hour.
 
-    Ranks are dense positions (no ties): total descending, then user by code point.
+    Ranks are positions without ties: total descending, then user by code
+    point.  A distributed top-k: users are first ranked within (hour, hash
+    bucket of the user), keeping ``k`` per bucket, and only those winners are
+    ranked per hour, so no task sorts all of an hour's users.
     """
     hourly = (events.groupBy(F.date_trunc("hour", "arrival_ts").alias("hour"), "user")
               .agg(F.sum(F.col("counter").cast("bigint")).alias("total")))
-    w = Window.partitionBy("hour").orderBy(F.desc("total"), F.asc("user"))
-    return (hourly.withColumn("rank", F.row_number().over(w))
+    order = [F.desc("total"), F.asc("user")]
+    local = Window.partitionBy("hour", F.pmod(F.xxhash64("user"), F.lit(buckets))).orderBy(*order)
+    winners = hourly.withColumn("r", F.row_number().over(local)).where(F.col("r") <= k)
+    w = Window.partitionBy("hour").orderBy(*order)
+    return (winners.withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= k)
             .select("hour", F.col("rank").cast("int").alias("rank"), "user", "total"))
 

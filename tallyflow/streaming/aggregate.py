@@ -52,14 +52,25 @@ def _spread(records: DataFrame, partitions: int | None) -> DataFrame:
 def start_window_totals(records: DataFrame, output_root: str, checkpoint: str,
                         topic: str = DEFAULT_TOPIC, length_seconds: int = 5,
                         trigger: dict | None = None,
-                        partitions: int | None = None) -> StreamingQuery:
+                        partitions: int | None = None,
+                        watermark_delay: str | None = None) -> StreamingQuery:
     """Stateful per-user window sums; emissions go to ``<output_root>/updates``
-    (Parquet) and their JSON lines to ``<output_root>/lines`` (text)."""
+    (Parquet) and their JSON lines to ``<output_root>/lines`` (text).
+
+    Without ``watermark_delay`` every row counts, however late, and the state
+    keeps every (window, user) seen.  With it, windows older than the newest
+    producer time minus the delay are evicted from state, which bounds memory
+    for a long-running stream but drops rows that arrive later still; use
+    ``start_merged_totals`` when unbounded lateness must be kept stateless.
+    """
     events = (decoded(_spread(records, partitions), topic).where(F.col("reject_reason").isNull())
               .select("arrival_ts", "user", "counter"))
-    totals = (events.groupBy(window_start(F.col("arrival_ts"), length_seconds).alias("window_start"),
-                             "user")
-              .agg(F.sum(F.col("counter").cast("bigint")).alias("total")))
+    if watermark_delay:
+        events = events.withWatermark("arrival_ts", watermark_delay)
+    # Grouping on window() of the event-time column lets a watermark evict state.
+    totals = (events.groupBy(F.window("arrival_ts", f"{length_seconds} seconds"), "user")
+              .agg(F.sum(F.col("counter").cast("bigint")).alias("total"))
+              .select(F.col("window.start").alias("window_start"), "user", "total"))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         rendered = (batch.withColumn("line", json_line(F.col("user"), F.col("total")))
