@@ -102,7 +102,14 @@ def counter_overflow_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_line_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    return windows.json_lines(windows.window_sum(_accepted(spark, data_dir)))
+    """Write each window total's JSON line to a text sink, then return the
+    rendered rows read back from a Parquet copy written beside it."""
+    root = fresh_dir(spark, "json-lines")
+    rendered = windows.json_lines(windows.window_sum(_accepted(spark, data_dir)))
+    rendered.write.parquet(f"{root}/rendered")
+    written = spark.read.parquet(f"{root}/rendered")
+    agg_job.write_json_lines(written, f"{root}/lines")
+    return written
 
 
 def user_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,6 +53,13 @@ def kafka_options(env: Mapping[str, str] | None = None, streaming: bool = True)
     return opts
 
 
+def starting_offsets_json(topic: str, start_offsets: Mapping[int, int]) -> str:
+    """Kafka ``startingOffsets`` for a fresh start at given partition offsets
+    (-1 means latest, -2 earliest), e.g. to resume from a recorded position."""
+    import json
+    return json.dumps({topic: {str(p): int(o) for p, o in sorted(start_offsets.items())}})
+
+
 def read_topic_stream(spark: SparkSession, env: Mapping[str, str] | None = None) -> DataFrame:
     """The live topic as a stream, in the Kafka source's fixed schema."""
     return spark.readStream.format("kafka").options(**kafka_options(env, True)).load()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pandas as pd
 
@@ -52,7 +53,7 @@ def spark_rows(df) -> list[tuple]:
 def duckdb_rows(sql: str, data_dir: str, columns: list[str]) -> list[tuple]:
     import duckdb
     con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
+    con.execute(f"SET TimeZone='{os.environ.get("DUCKDB_TZ", "UTC")}'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     pdf = con.execute(sql).df()
