@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.decode import decode
-from tallyflow.operators import (events, forecast, metrics, outputs, requests, routing,
-                                 runs, topic_health, windows)
+from tallyflow.operators import (events, forecast, metrics, outputs, reconcile, requests,
+                                 routing, runs, topic_health, windows)
 from tallyflow.plans import aggregate_job as agg_job
 from tallyflow.plans import route_job as rjob
 from tallyflow.session import fresh_dir
@@ -283,6 +283,16 @@ def route_job_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return sroute.read_routed_rows(spark, f"{root}/out")
 
 
+def counter_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconcile.counter_reconciliation(_lines(spark, data_dir),
+                                            read_table(spark, data_dir, "metric_samples"))
+
+
+def output_landing_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconcile.output_landing_check(_lines(spark, data_dir),
+                                          read_table(spark, data_dir, "bucket_objects"))
+
+
 # ---- output bucket ---------------------------------------------------------------------
 
 def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
