@@ -15,9 +15,6 @@ def _rows(seed=7, n=400):
         offsets = sorted(rnd.sample(range(0, 5000), n // 3))
         for o in offsets:
             out.append(("t", part, o, rnd.randint(0, 1000), rnd.choice([None, 1, 2])))
-    # A key with a null partition value groups like any other.
-    out.append(("t", None, 3, 5, 1))
-    out.append(("t", None, 9, 6, 1))
     return out
 
 
