@@ -62,3 +62,46 @@ def test_duplicate_posts(spark):
     got = sorted((r.post_id, r.previous_post_id, r.gap_seconds) for r in duplicate_posts(df).collect())
     # Post 6 follows post 5 across midnight; post 3 is 70 s after post 2.
     assert got == [(2, 1, 30.0), (6, 5, 30.0)]
+
+
+def _brute_unpack(body):
+    """Plain-Python statement of the unpacking rules: (records, reject reason)."""
+    if body is None or body.strip() == "":
+        return [], "no_body"
+    try:
+        doc = json.loads(body, parse_constant=lambda _: (_ for _ in ()).throw(ValueError()))
+    except ValueError:
+        return [], "malformed"
+    if not isinstance(doc, dict):
+        return [], "malformed"
+    records = doc.get("records")
+    if not isinstance(records, list):
+        return [], "no_records"
+    out = []
+    for i, e in enumerate(records):
+        if not isinstance(e, dict):
+            continue
+        key = e.get("key") if isinstance(e.get("key"), str) else None
+        p = e.get("partition")
+        part = p if isinstance(p, int) and not isinstance(p, bool) and -2**31 <= p < 2**31 else None
+        out.append((i, key, part, e.get("value")))
+    return out, (None if out else "empty")
+
+
+import pytest  # noqa: E402
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_unpack_matches_brute_force(spark, data_root, folder):
+    from tallyflow.sources.tables import read_table
+    posts = read_table(spark, f"{data_root}/{folder}", "bridge_posts")
+    bodies = {r.post_id: r.body for r in posts.select("post_id", "body").collect()}
+    got = {}
+    for r in bridge.unpack(posts).collect():
+        got.setdefault(r.post_id, []).append(
+            (r.record_index, r.key, r.partition, None if r.value is None else json.loads(r.value)))
+    reasons = {r.post_id: r.reason for r in bridge.rejects(posts).collect()}
+    for pid, body in bodies.items():
+        want, reason = _brute_unpack(body)
+        assert sorted(got.get(pid, []), key=lambda x: x[0]) == want, pid
+        assert reasons.get(pid) == reason, pid
