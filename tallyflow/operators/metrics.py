@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,6 +75,34 @@ def series_values(samples: DataFrame, replica: str = "prom-a",
                     *SERIES_LABELS, "value"))
 
 
+@dataclass
+class DashboardRefresh:
+    """Everything one dashboard refresh shows."""
+
+    steps: DataFrame       # per step: both counter totals, running jobs, failing series
+    series: DataFrame      # per series and step: its value
+    failing: DataFrame     # per series and step: error counter values above zero
+    indicator: DataFrame   # one row: last failing value and its colour
+
+
+def refresh(samples: DataFrame, start: dt.datetime = DEFAULT_FROM,
+            end: dt.datetime = DEFAULT_TO, step_seconds: int = 5,
+            lookback_seconds: int = 300, replica: str = "prom-a") -> DashboardRefresh:
+    """All panels of one refresh over ``[start, end]`` from one series expansion."""
+    series = series_values(samples, replica, start, end, step_seconds, lookback_seconds)
+    failing = error_filter(series)
+    return DashboardRefresh(dashboard_steps(series), series, failing, error_indicator(failing))
+
+
+def live_range(now: dt.datetime, range_seconds: int = 300,
+               step_seconds: int = 5) -> tuple[dt.datetime, dt.datetime]:
+    """The range a live refresh at ``now`` shows: the last five minutes,
+    with the end aligned down to the step grid."""
+    end_us = _micros(now) // (step_seconds * 1_000_000) * (step_seconds * 1_000_000)
+    end = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=end_us)
+    return end - dt.timedelta(seconds=range_seconds), end
+
+
 def error_filter(series: DataFrame, metric: str = ERROR_COUNTER) -> DataFrame:
     """Series values of one metric that are above zero."""
     return series.where((F.col("metric") == metric) & (F.col("value") > 0))

@@ -121,3 +121,29 @@ def counter_samples(lines: DataFrame, step_seconds: int = 5) -> DataFrame:
                      F.col("success_counter").cast("double").alias("value")),
             F.struct(F.lit("error_counter").alias("counter"),
                      F.col("error_counter").cast("double").alias("value")))))
+
+
+# Full metric names under which the router's counters are published.
+COUNTER_METRICS = {
+    "success_counter": "task_operator_linerouter_success_counter",
+    "error_counter": "task_operator_linerouter_error_counter",
+}
+
+
+def as_metric_samples(samples: DataFrame, task_name: str = "line-router",
+                      instance: str = "tallyflow", replica: str = "prom-a") -> DataFrame:
+    """Counter samples in the long metrics-table layout the dashboard reads."""
+    metric = F.when(F.col("counter") == "success_counter",
+                    F.lit(COUNTER_METRICS["success_counter"])) \
+              .otherwise(F.lit(COUNTER_METRICS["error_counter"]))
+    return samples.select(
+        "sample_ts", metric.alias("metric"), F.col("run_id").alias("job_id"),
+        F.lit(task_name).alias("task_name"), F.lit(0).alias("subtask_index"),
+        F.lit(0).alias("task_attempt"), F.lit(instance).alias("instance"),
+        F.lit(replica).alias("replica"), "value")
+
+
+def append_metric_samples(samples: DataFrame, table_path: str) -> None:
+    """Append counter samples to a Parquet metrics table, partitioned by day."""
+    (as_metric_samples(samples).withColumn("day", F.to_date("sample_ts"))
+     .write.mode("append").partitionBy("day").parquet(table_path))

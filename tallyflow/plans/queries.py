@@ -240,7 +240,13 @@ def route_error_rate_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def counter_samples_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return routing.counter_samples(_lines(spark, data_dir))
+    """Append the router's counters to a metrics table, then return them as read back."""
+    table = f"{fresh_dir(spark, 'metrics')}/metric_samples"
+    routing.append_metric_samples(routing.counter_samples(_lines(spark, data_dir)), table)
+    metric = F.when(F.col("metric") == routing.COUNTER_METRICS["success_counter"],
+                    F.lit("success_counter")).otherwise(F.lit("error_counter"))
+    return spark.read.parquet(table).select(
+        "sample_ts", F.col("job_id").alias("run_id"), metric.alias("counter"), "value")
 
 
 def error_rate_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,7 +356,8 @@ def error_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.dashboard_steps(_series(spark, data_dir))
+    """The per-step panel of one refresh; ``metrics.refresh`` gives all panels."""
+    return metrics.refresh(_samples(spark, data_dir)).steps
 
 
 def error_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,3 +77,12 @@ def test_stale_series(spark):
     got = {x.job_id: (_sec(x.first_ts), _sec(x.last_value_ts), x.last_value,
                       None if x.stale_ts is None else _sec(x.stale_ts)) for x in r}
     assert got == {"a": (0, 10, 1.0, 15), "b": (7, 12, 3.0, None)}
+
+
+def test_refresh_bundle_and_live_range(spark):
+    r = metrics.refresh(_samples(spark), start=T0, end=T0 + dt.timedelta(seconds=30),
+                        step_seconds=5, lookback_seconds=10)
+    assert r.series.count() == 6 and r.failing.count() == 5
+    assert [(x.value, x.colour) for x in r.indicator.collect()] == [(3.0, "red")]
+    start, end = metrics.live_range(T0 + dt.timedelta(seconds=13, milliseconds=500))
+    assert end == T0 + dt.timedelta(seconds=10) and start == end - dt.timedelta(minutes=5)
