@@ -92,7 +92,7 @@ def decode(df: DataFrame, raw: str = "raw", forms: bool = False) -> DataFrame:
     staged = staged.withColumn("__f", F.struct(
         (F.col(raw).isNull() | p.isNull() | p["_corrupt_record"].isNotNull()
          | k.isNull()).alias("malformed"),
-        F.exists(k, lambda name: ~name.isin(*EVENT_FIELDS)).alias("unknown"),
+        (F.size(F.array_except(k, F.array(*[F.lit(f) for f in EVENT_FIELDS]))) > 0).alias("unknown"),
         _kind_of(F.schema_of_variant(user_v), user_v).alias("uk"),
         _kind_of(F.schema_of_variant(counter_v), counter_v).alias("ck"),
         F.try_variant_get(user_v, "$", "string").alias("u_text"),
