@@ -129,16 +129,24 @@ def start_with_dead_letter(records: DataFrame, output_root: str, checkpoint: str
     """Window partials to ``<root>/totals`` and rejects to ``<root>/dead_letter/bucket=<hour>``,
     both from one read of each micro-batch."""
     def route(batch: DataFrame, batch_id: int) -> None:
-        rows = decoded(batch, topic).persist(StorageLevel.MEMORY_AND_DISK)
+        # Cache only what the two outputs need; the text only for rejects.
+        rows = (decoded(batch, topic)
+                .select("topic", "partition", "offset", "arrival_ts", "user", "counter",
+                        "reject_reason",
+                        F.when(F.col("reject_reason").isNotNull(), F.col("raw")).alias("raw"))
+                .persist(StorageLevel.MEMORY_AND_DISK))
         try:
             accepted = rows.where(F.col("reject_reason").isNull()) \
                            .select("arrival_ts", "user", "counter")
             _overwrite_batch(_partials(accepted, length_seconds), f"{output_root}/totals",
                              batch_id)
+            # Rejects are a small share of the batch: cluster them by hour
+            # (AQE splits an oversized hour) so each folder gets few files.
             rejects = (rows.where(F.col("reject_reason").isNotNull())
                        .select("topic", "partition", "offset",
                                hour_bucket(F.col("arrival_ts")).alias("bucket"),
-                               "raw", "reject_reason"))
+                               "raw", "reject_reason")
+                       .hint("rebalance", "bucket"))
             _overwrite_batch(rejects, f"{output_root}/dead_letter", batch_id, "bucket")
         finally:
             rows.unpersist()
