@@ -4,13 +4,14 @@ Each micro-batch is folded into the previous version of the table: per
 resource the snapshot with the greatest observed_ts wins, so late, repeated
 or reordered snapshots never overwrite newer ones.  Versions are written to
 ``<table>/version=<batch_id>`` and never modified, which makes a replayed
-batch idempotent and keeps every earlier state readable.
+batch idempotent and keeps every earlier state readable.  A one-column log,
+``<table>/_versions``, lists the versions that were completely written.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyflow.operators.runs import latest_snapshots
@@ -18,18 +19,17 @@ from tallyflow.sources.tables import JOB_STATUS
 
 
 def _versions(spark: SparkSession, table: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
+    """Committed versions, from the small log written after each version."""
+    try:
+        log = spark.read.schema("version BIGINT").parquet(f"{table}/_versions")
+    except AnalysisException:
         return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("version=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+    return sorted({r.version for r in log.collect()})
+
+
+def _record_version(spark: SparkSession, table: str, version: int) -> None:
+    spark.createDataFrame([(version,)], "version BIGINT").write.mode("append") \
+        .parquet(f"{table}/_versions")
 
 
 def upsert(current: DataFrame | None, snapshots: DataFrame) -> DataFrame:
@@ -47,6 +47,9 @@ def start_status_upserts(snapshots: DataFrame, table: str, checkpoint: str,
                    if earlier else None)
         (upsert(current, batch).write.mode("overwrite")
          .parquet(f"{table}/version={batch_id}"))
+        # Logged only after the version is fully written; a replayed batch
+        # rewrites the same version and logs it again, which is harmless.
+        _record_version(spark, table, batch_id)
 
     writer = snapshots.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
