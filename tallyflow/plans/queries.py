@@ -89,10 +89,6 @@ def tumbling_window_sum(spark: SparkSession, data_dir: str, length_seconds: int
     return windows.window_sum(_accepted(spark, data_dir), length_seconds)
 
 
-def hourly_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    return windows.window_sum(_accepted(spark, data_dir), 3600)
-
-
 def int32_wrap_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.wrapped_window_sum(_accepted(spark, data_dir))
 

@@ -5,7 +5,6 @@ import math
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyflow.functions.decode import decode
 from tallyflow.operators.events import decoded
