@@ -15,9 +15,10 @@ A message that cannot be decoded gets a ``reject_reason`` instead of failing
 the job: the first of ``malformed``, ``unknown_field``, ``bad_user``,
 ``bad_counter`` and ``null_key`` that applies.
 
-All of it is built from JVM-side expressions: one ``from_json`` into variant
-fields (last duplicate wins), ``json_object_keys`` for unknown names, and
-``schema_of_variant`` to branch on the JSON type before any cast.
+All of it is built from JVM-side expressions: one ``from_json`` of the whole
+message into a variant, read as a map of field name to value (last duplicate
+wins), and ``schema_of_variant`` to branch on each field's JSON type before
+any cast.
 """
 
 from __future__ import annotations
@@ -31,16 +32,14 @@ EVENT_FIELDS = ("user", "counter")
 # Reject reasons in the order they are checked.
 REJECT_REASONS = ("malformed", "unknown_field", "bad_user", "bad_counter", "null_key")
 
+# Strict JSON: no single quotes, NaN, leading zeros, unquoted names or comments.
 _JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowNumericLeadingZeros": "false",
     "allowUnquotedFieldNames": "false",
     "allowComments": "false",
-    "columnNameOfCorruptRecord": "_corrupt_record",
 }
-_PARSE_SCHEMA = "user variant, counter variant, _corrupt_record string"
 
 INT32_MIN = -(2 ** 31)
 INT32_MAX = 2 ** 31 - 1
@@ -76,23 +75,26 @@ def decode(df: DataFrame, raw: str = "raw", forms: bool = False) -> DataFrame:
     default) and ``user_form`` (string or scalar): how an accepted message
     wrote its fields, that is which lenient coercion applied.
 
-    The JSON text is parsed once per row: the parse results pass through a
+    The JSON text is parsed once per row: the parse result passes through a
     one-row generator, which stops the optimizer from copying the parse into
     later filters and projections.
     """
-    parsed = F.from_json(F.col(raw), _PARSE_SCHEMA, _JSON_OPTIONS)
-    keys = F.json_object_keys(F.col(raw))
-    staged = df.withColumn(
-        "__parse", F.explode(F.array(F.struct(parsed.alias("p"), keys.alias("k")))))
+    # The whole message parses once into a variant; an object becomes a map
+    # from field name to value (null for any other root).  Repeated fields
+    # keep their last occurrence, which the session must allow for variants.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    parsed = F.from_json(F.col(raw), "variant", _JSON_OPTIONS)
+    fields = F.try_variant_get(parsed, "$", "map<string,variant>")
+    staged = df.withColumn("__parse", F.explode(F.array(F.struct(fields.alias("m")))))
 
     # Stage 1: every variant inspection and cast once per row.
-    p = F.col("__parse.p")
-    k = F.col("__parse.k")
-    user_v, counter_v = p["user"], p["counter"]
+    m = F.col("__parse.m")
+    user_v = F.try_element_at(m, F.lit("user"))
+    counter_v = F.try_element_at(m, F.lit("counter"))
     staged = staged.withColumn("__f", F.struct(
-        (F.col(raw).isNull() | p.isNull() | p["_corrupt_record"].isNotNull()
-         | k.isNull()).alias("malformed"),
-        (F.size(F.array_except(k, F.array(*[F.lit(f) for f in EVENT_FIELDS]))) > 0).alias("unknown"),
+        (F.col(raw).isNull() | m.isNull()).alias("malformed"),
+        (F.size(F.array_except(F.map_keys(m), F.array(*[F.lit(f) for f in EVENT_FIELDS])))
+         > 0).alias("unknown"),
         _kind_of(F.schema_of_variant(user_v), user_v).alias("uk"),
         _kind_of(F.schema_of_variant(counter_v), counter_v).alias("ck"),
         F.try_variant_get(user_v, "$", "string").alias("u_text"),
