@@ -35,12 +35,19 @@ class RouteRun:
 
 
 def run_route_job(lines: DataFrame, output_root: str,
-                  counters_path: str | None = None) -> RouteRun:
+                  counters_path: str | None = None,
+                  cluster_files: bool = False) -> RouteRun:
     """Route ``lines`` (run_id, seq, emitted_ts, value) and write both folders.
 
     ``counters_path``, when given, receives one row per run with its
     success_counter and error_counter (Parquet, appended), the table the
     monitoring queries read.
+
+    By default the job is map-only: each input task writes the folders its
+    lines fall in, which suits input stored in time order (each task covers
+    a few hours).  ``cluster_files`` adds one shuffle that clusters lines by
+    folder (Spark's rebalance, which also splits an oversized folder), so
+    input in any order still yields few, well-sized files per folder.
     """
     rows = routed(lines).persist(StorageLevel.MEMORY_AND_DISK)
     obs = Observation("route_counters")
@@ -49,8 +56,10 @@ def run_route_job(lines: DataFrame, output_root: str,
             obs,
             F.count_if(F.col("route") == "data").alias("success_counter"),
             F.count_if(F.col("route") == "errors").alias("error_counter"))
-        (observed.select(F.col("line").alias("value"), "route", "bucket")
-         .write.mode("errorifexists").partitionBy("route", "bucket").text(output_root))
+        written = observed.select(F.col("line").alias("value"), "route", "bucket")
+        if cluster_files:
+            written = written.hint("rebalance", "route", "bucket")
+        written.write.mode("errorifexists").partitionBy("route", "bucket").text(output_root)
         if counters_path:
             (rows.groupBy("run_id")
              .agg(F.count_if(F.col("route") == "data").alias("success_counter"),

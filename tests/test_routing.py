@@ -63,3 +63,11 @@ def test_sinks_read_back_every_line(spark, odd_dir):
     total = queries.success_file_sink(spark, odd_dir).count() + \
         queries.dead_letter_sink(spark, odd_dir).count()
     assert total == expected
+
+
+def test_clustered_write_gives_the_same_lines(spark, scratch):
+    a = rjob.run_route_job(_lines(spark), f"{scratch}/a")
+    b = rjob.run_route_job(_lines(spark).repartition(3), f"{scratch}/b", cluster_files=True)
+    assert (b.success_counter, b.error_counter) == (a.success_counter, a.error_counter)
+    rows = lambda run: sorted(map(tuple, rjob.read_lines(spark, run.output_root).collect()))
+    assert rows(a) == rows(b)
