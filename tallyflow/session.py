@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -55,8 +54,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, never used sub-folder of the checkpoint root for one run."""
-    path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A new, never used sub-folder of the checkpoint root for one run.
+
+    Only the name is chosen here; Spark's writers and stream checkpoints
+    create the folder on whatever file system the root lives on.
+    """
+    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
