@@ -10,8 +10,7 @@ SUCCESS_PREFIX = "Processed: "
 ERROR_PREFIX = "Invalid Row: "
 # Log prefix of the aggregate job's output line.
 LOG_PREFIX = "Sending aggregated Request: "
-# Folder name format of the hourly output buckets.
-BUCKET_FORMAT = "yyyy-MM-dd--HH"
+# Folder names of the hourly output buckets follow yyyy-MM-dd--HH (UTC).
 
 TWO_32 = 2 ** 32
 TWO_31 = 2 ** 31
@@ -22,9 +21,33 @@ def null_as_text(value: Column) -> Column:
     return F.coalesce(value, F.lit("null"))
 
 
+_HOUR_US = 3_600_000_000
+_DAY_US = 86_400_000_000
+
+
+def utc_hour(ts: Column) -> Column:
+    """The timestamp truncated to its UTC hour, whatever the session time zone."""
+    us = F.unix_micros(ts)
+    return F.timestamp_micros(us - F.pmod(us, F.lit(_HOUR_US)))
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_DAY_US)).cast("int"))
+
+
+def utc_hour_of_day(ts: Column) -> Column:
+    return F.pmod(F.floor(F.unix_micros(ts) / F.lit(_HOUR_US)), F.lit(24)).cast("int")
+
+
 def hour_bucket(ts: Column) -> Column:
-    """The UTC hour folder name ``yyyy-MM-dd--HH`` of a timestamp."""
-    return F.date_format(ts, BUCKET_FORMAT)
+    """The UTC hour folder name ``yyyy-MM-dd--HH`` of a timestamp.
+
+    Built from the UTC date and hour, so it does not follow the session
+    time zone (formatting a DATE gives the same text in every zone).
+    """
+    return F.concat(F.date_format(utc_day(ts), "yyyy-MM-dd"), F.lit("--"),
+                    F.lpad(utc_hour_of_day(ts).cast("string"), 2, "0"))
 
 
 def epoch_millis(text: Column) -> Column:

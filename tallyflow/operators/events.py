@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.decode import decode
-from tallyflow.functions.text import event_display as display_text
+from tallyflow.functions.text import event_display as display_text, utc_hour
 from tallyflow.sources.tables import spread
 from tallyflow.sources.topic import DEFAULT_TOPIC, messages
 
@@ -61,7 +61,7 @@ def event_display(records: DataFrame, topic: str | None = None) -> DataFrame:
 def reject_reason_counts(records: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Messages per UTC hour and decode outcome (a reject reason or accepted)."""
     return (decoded(records, topic)
-            .groupBy(F.date_trunc("hour", "arrival_ts").alias("hour"),
+            .groupBy(utc_hour(F.col("arrival_ts")).alias("hour"),
                      F.coalesce("reject_reason", F.lit("accepted")).alias("outcome"))
             .agg(F.count(F.lit(1)).alias("messages")))
 

@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyflow.functions.text import utc_day, utc_hour, utc_hour_of_day
 from tallyflow.operators.routing import is_ok
 
+_HOUR_US = 3_600_000_000
+
 
 def hourly_volume(records: DataFrame) -> DataFrame:
     """Messages per topic, partition and UTC hour, with empty hours filled as 0.
@@ -19,12 +22,15 @@ def hourly_volume(records: DataFrame) -> DataFrame:
     The dense grid spans each partition's first to last hour, so its size is
     set by the time range, not by the message count.
     """
-    counts = (records.groupBy("topic", "partition", F.date_trunc("hour", "timestamp").alias("hour"))
+    counts = (records.groupBy("topic", "partition", utc_hour(F.col("timestamp")).alias("hour"))
               .agg(F.count(F.lit(1)).alias("messages")))
     spans = counts.groupBy("topic", "partition").agg(F.min("hour").alias("lo"),
                                                      F.max("hour").alias("hi"))
-    grid = spans.select("topic", "partition",
-                        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    hour_us = F.lit(_HOUR_US)
+    grid = (spans.select("topic", "partition",
+                         F.explode(F.sequence(F.unix_micros("lo"), F.unix_micros("hi"), hour_us))
+                         .alias("hour_us"))
+            .select("topic", "partition", F.timestamp_micros("hour_us").alias("hour")))
     return (grid.join(counts, ["topic", "partition", "hour"], "left")
             .select("topic", "partition", "hour",
                     F.coalesce("messages", F.lit(0)).cast("bigint").alias("messages")))
@@ -38,12 +44,12 @@ def volume_forecast(records: DataFrame, horizon_hours: int = 24) -> DataFrame:
     the mean daily volume (a level adjustment), with a band of two standard
     deviations of the same-hour history.
     """
-    vol = hourly_volume(records).withColumn("hod", F.hour("hour"))
+    vol = hourly_volume(records).withColumn("hod", utc_hour_of_day(F.col("hour")))
     profile = (vol.groupBy("topic", "partition", "hod")
                .agg(F.avg("messages").alias("mean"), F.stddev_pop("messages").alias("sd")))
     last = vol.groupBy("topic", "partition").agg(F.max("hour").alias("last_hour"))
     recent = (vol.join(last, ["topic", "partition"])
-              .where(F.col("hour") > F.col("last_hour") - F.expr("INTERVAL 24 HOURS"))
+              .where(F.unix_micros("hour") > F.unix_micros("last_hour") - F.lit(24 * _HOUR_US))
               .groupBy("topic", "partition").agg(F.sum("messages").alias("recent_day")))
     typical = (vol.groupBy("topic", "partition")
                .agg((F.avg("messages") * 24).alias("typical_day")))
@@ -53,8 +59,9 @@ def volume_forecast(records: DataFrame, horizon_hours: int = 24) -> DataFrame:
                      .otherwise(F.lit(1.0)).alias("level")))
     ahead = last.select("topic", "partition", F.explode(
         F.sequence(F.lit(1), F.lit(horizon_hours))).alias("h"), "last_hour") \
-        .withColumn("hour", F.col("last_hour") + F.make_dt_interval(hours=F.col("h"))) \
-        .withColumn("hod", F.hour("hour"))
+        .withColumn("hour", F.timestamp_micros(F.unix_micros("last_hour")
+                                               + F.col("h") * F.lit(_HOUR_US))) \
+        .withColumn("hod", utc_hour_of_day(F.col("hour")))
     fc = (ahead.join(profile, ["topic", "partition", "hod"], "left")
           .join(level, ["topic", "partition"], "left"))
     point = F.coalesce(F.col("mean"), F.lit(0.0)) * F.coalesce(F.col("level"), F.lit(1.0))
@@ -75,10 +82,10 @@ def error_share_anomalies(lines: DataFrame, z_threshold: float = 4.0) -> DataFra
     ``z_threshold`` binomial standard deviations from the profile's rate.
     """
     ok = is_ok(F.col("value"))
-    hourly = (lines.groupBy(F.date_trunc("hour", "emitted_ts").alias("hour"))
+    hourly = (lines.groupBy(utc_hour(F.col("emitted_ts")).alias("hour"))
               .agg(F.count(F.lit(1)).alias("lines"), F.count_if(~ok).alias("errors"))
-              .withColumn("weekday", F.dayofweek("hour"))
-              .withColumn("hod", F.hour("hour")))
+              .withColumn("weekday", F.dayofweek(utc_day(F.col("hour"))))
+              .withColumn("hod", utc_hour_of_day(F.col("hour"))))
     cell = (hourly.groupBy("weekday", "hod")
             .agg(F.sum("errors").alias("cell_errors"), F.sum("lines").alias("cell_lines"),
                  F.count(F.lit(1)).alias("cell_days")))

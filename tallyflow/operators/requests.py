@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyflow.functions.text import utc_hour
 from tallyflow.operators.ordered import previous_in_order
 
 
@@ -18,7 +19,7 @@ def duplicate_posts(posts: DataFrame, max_gap_seconds: float = 60.0) -> DataFram
     """
     rows = posts.where(F.col("body").isNotNull()).select("post_id", "received_ts", "topic", "body")
     prev = previous_in_order(rows, ["topic", "body"], ["received_ts", "post_id"], [],
-                             F.date_trunc("hour", "received_ts"))
+                             utc_hour(F.col("received_ts")))
     gap = (F.unix_micros("received_ts") - F.unix_micros("prev_received_ts")) / F.lit(1e6)
     return (prev.where(F.col("prev_post_id").isNotNull())
             .withColumn("gap_seconds", gap)

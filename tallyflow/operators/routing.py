@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyflow.functions.text import ERROR_PREFIX, SUCCESS_PREFIX, hour_bucket, null_as_text
+from tallyflow.functions.text import (ERROR_PREFIX, SUCCESS_PREFIX, hour_bucket, null_as_text,
+                                      utc_day)
 
 # The value the router rejects.
 INVALID_VALUE = "INVALID"
@@ -145,5 +146,5 @@ def as_metric_samples(samples: DataFrame, task_name: str = "line-router",
 
 def append_metric_samples(samples: DataFrame, table_path: str) -> None:
     """Append counter samples to a Parquet metrics table, partitioned by day."""
-    (as_metric_samples(samples).withColumn("day", F.to_date("sample_ts"))
+    (as_metric_samples(samples).withColumn("day", utc_day(F.col("sample_ts")))
      .write.mode("append").partitionBy("day").parquet(table_path))

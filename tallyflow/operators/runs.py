@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyflow.functions.text import epoch_millis
+from tallyflow.functions.text import epoch_millis, utc_hour
 from tallyflow.operators.metrics import _micros
 
 FINAL_STATES = ("FINISHED", "FAILED", "CANCELED")
@@ -165,12 +165,13 @@ def peak_running_per_hour(spark: SparkSession, status: DataFrame,
         F.struct(F.col("start_ts").alias("t"), F.lit(1).alias("d")),
         F.struct(F.col("end_ts").alias("t"), F.lit(-1).alias("d")))))
     per_instant = events.groupBy("t").agg(F.sum("d").alias("d")) \
-                        .withColumn("hour", F.date_trunc("hour", "t"))
+                        .withColumn("hour", utc_hour(F.col("t")))
     hourly = per_instant.groupBy("hour").agg(F.sum("d").alias("net"))
     bounds = events.agg(F.min("t").alias("lo"), F.max("t").alias("hi"))
-    hours = bounds.select(F.explode(F.sequence(F.date_trunc("hour", "lo"),
-                                               F.date_trunc("hour", "hi"),
-                                               F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    hours = (bounds.select(F.explode(F.sequence(
+                 F.unix_micros(utc_hour(F.col("lo"))), F.unix_micros(utc_hour(F.col("hi"))),
+                 F.lit(3_600_000_000))).alias("hour_us"))
+             .select(F.timestamp_micros("hour_us").alias("hour")))
     wh = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     before = (hours.join(hourly, "hour", "left")
               .withColumn("before", F.coalesce(F.sum(F.coalesce("net", F.lit(0))).over(wh),

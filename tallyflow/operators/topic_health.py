@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.decode import utf8_text
+from tallyflow.functions.text import utc_hour
 from tallyflow.operators.ordered import previous_row, prior_max
 
 PARTITION = ["topic", "partition"]
@@ -61,7 +62,7 @@ def late_records(records: DataFrame, max_lag_seconds: float = 60.0,
 def partition_throughput(records: DataFrame) -> DataFrame:
     """Messages, value bytes and keyed messages per partition and UTC hour."""
     return (records.groupBy("topic", "partition",
-                            F.date_trunc("hour", "timestamp").alias("hour"))
+                            utc_hour(F.col("timestamp")).alias("hour"))
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.sum(F.coalesce(F.octet_length("value"), F.lit(0))).cast("bigint").alias("bytes"),
                  F.count("key").alias("keyed")))

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyflow.functions.text import json_line, LOG_PREFIX, window_start, wrap_int32
+from tallyflow.functions.text import (LOG_PREFIX, json_line, utc_day, utc_hour,
+                                      window_start, wrap_int32)
 from tallyflow.operators.ordered import running_sum
 
 INT32_MIN = -(2 ** 31)
@@ -32,7 +33,8 @@ def window_sum(events: DataFrame, length_seconds: int = 5, ts: str = "arrival_ts
             .agg(F.sum(F.col("counter").cast("bigint")).alias("total"),
                  F.count(F.lit(1)).alias("messages"))
             .select("window_start",
-                    (F.col("window_start") + F.make_dt_interval(secs=F.lit(length_seconds)))
+                    F.timestamp_micros(F.unix_micros("window_start")
+                                       + F.lit(int(length_seconds * 1_000_000)))
                     .alias("window_end"),
                     "user", "total", "messages"))
 
@@ -60,7 +62,7 @@ def json_lines(totals: DataFrame) -> DataFrame:
 
 def daily_totals(events: DataFrame) -> DataFrame:
     """Per UTC day and user: counter total and message count."""
-    return (events.groupBy(F.to_date("arrival_ts").alias("day"), "user")
+    return (events.groupBy(utc_day(F.col("arrival_ts")).alias("day"), "user")
             .agg(F.sum(F.col("counter").cast("bigint")).alias("total"),
                  F.count(F.lit(1)).alias("messages")))
 
@@ -73,7 +75,7 @@ def running_totals(events: DataFrame, length_seconds: int = 5) -> DataFrame:
     """
     totals = window_sum(events, length_seconds).select("window_start", "user", "total")
     return running_sum(totals, ["user"], "window_start", "total", "running_total",
-                       segment=F.to_date("window_start"))
+                       segment=utc_day(F.col("window_start")))
 
 
 def top_users_per_hour(events: DataFrame, k: int = 10, buckets: int = 64) -> DataFrame:
@@ -84,7 +86,7 @@ def top_users_per_hour(events: DataFrame, k: int = 10, buckets: int = 64) -> Dat
     bucket of the user), keeping ``k`` per bucket, and only those winners are
     ranked per hour, so no task sorts all of an hour's users.
     """
-    hourly = (events.groupBy(F.date_trunc("hour", "arrival_ts").alias("hour"), "user")
+    hourly = (events.groupBy(utc_hour(F.col("arrival_ts")).alias("hour"), "user")
               .agg(F.sum(F.col("counter").cast("bigint")).alias("total")))
     order = [F.desc("total"), F.asc("user")]
     local = Window.partitionBy("hour", F.pmod(F.xxhash64("user"), F.lit(buckets))).orderBy(*order)
@@ -121,14 +123,14 @@ def heavy_hitters(events: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 def distinct_users_per_hour(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct users per UTC hour."""
-    return (events.groupBy(F.date_trunc("hour", "arrival_ts").alias("hour"))
+    return (events.groupBy(utc_hour(F.col("arrival_ts")).alias("hour"))
             .agg(F.approx_count_distinct("user", rsd).cast("double").alias("distinct_users")))
 
 
 def counter_quantiles_per_hour(events: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 99th percentile of counters per UTC hour."""
     q = F.percentile_approx("counter", [0.5, 0.99], accuracy)
-    return (events.groupBy(F.date_trunc("hour", "arrival_ts").alias("hour"))
+    return (events.groupBy(utc_hour(F.col("arrival_ts")).alias("hour"))
             .agg(q.alias("q"))
             .select("hour", F.col("q")[0].cast("int").alias("p50"),
                     F.col("q")[1].cast("int").alias("p99")))
