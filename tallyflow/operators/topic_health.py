@@ -81,3 +81,21 @@ def invalid_utf8(records: DataFrame) -> DataFrame:
             .where(F.col("value").isNotNull() & ~F.is_valid_utf8(F.col("value").cast("string")))
             .select(*KEY, F.octet_length("value").cast("int").alias("byte_length"),
                     utf8_text(F.col("value")).alias("raw")))
+
+
+def key_partition_spread(records: DataFrame) -> DataFrame:
+    """Message keys stored in more than one partition of a topic.
+
+    A keyed producer sends every message of a key to one partition, which
+    keeps that key's messages in order; a key found in several partitions
+    points at a producer or partition-count change.  Counted per
+    (topic, key, partition) first, so a hot key is pre-aggregated in every task.
+    Columns: topic, key_text, partitions (sorted), messages.
+    """
+    per_part = (records.where(F.col("key").isNotNull())
+                .groupBy("topic", "key", "partition").agg(F.count(F.lit(1)).alias("n")))
+    return (per_part.groupBy("topic", "key")
+            .agg(F.sort_array(F.collect_list("partition")).alias("partitions"),
+                 F.sum("n").alias("messages"))
+            .where(F.size("partitions") > 1)
+            .select("topic", utf8_text(F.col("key")).alias("key_text"), "partitions", "messages"))

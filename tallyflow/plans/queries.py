@@ -201,6 +201,11 @@ def late_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_health.late_records(_topic(spark, data_dir))
 
 
+def key_partition_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message keys found in more than one partition of a topic."""
+    return topic_health.key_partition_spread(_topic(spark, data_dir))
+
+
 def message_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected messages for the coming hours."""
     return forecast.volume_forecast(_topic(spark, data_dir))

@@ -38,3 +38,15 @@ def test_start_offsets(spark, odd_dir):
     assert kept.where(F.col("partition") == 0).count() == 0
     assert kept.where(F.col("partition") != 0).count() == \
         records.where(F.col("partition") != 0).count()
+
+
+def test_key_partition_spread(spark):
+    from tallyflow.operators.topic_health import key_partition_spread
+    from tallyflow.sources.tables import TOPIC_RECORDS
+    # Made-up records: key "a" lands in two partitions, "b" in one, nulls are unkeyed.
+    rows = [("t", 0, 1, b"a", b"x"), ("t", 3, 1, b"a", b"y"), ("t", 3, 2, b"a", b"y"),
+            ("t", 1, 1, b"b", b"z"), ("t", 2, 1, None, b"z"), ("u", 0, 1, b"a", b"q")]
+    df = spark.createDataFrame([r + (None, 0) for r in rows], TOPIC_RECORDS)
+    got = [(r.topic, r.key_text, list(r.partitions), r.messages)
+           for r in key_partition_spread(df).collect()]
+    assert got == [("t", "a", [0, 3], 3)]
