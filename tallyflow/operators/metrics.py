@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyflow.operators.ordered import previous_in_order, prior_max
 from tallyflow.sources.tables import SERIES_LABELS
 
 ERROR_COUNTER = "task_operator_linerouter_error_counter"
@@ -158,21 +159,27 @@ def alert_episodes(totals: DataFrame, start: dt.datetime = DEFAULT_FROM,
                    step_seconds: int = 5, threshold: float = 0.0) -> DataFrame:
     """Maximal runs of consecutive grid steps whose error total is above ``threshold``.
 
-    Gaps and islands on the step index: index minus rank is constant inside
-    a run.  The input has at most one row per grid step of the range, so it
-    is bounded by the range, not by the data volume.
+    A step starts an episode when the previous alerting step is not the grid
+    step right before it; every step then belongs to the latest start at or
+    before it.  Both are segmented ordered scans (per day of steps), so no
+    single task orders the whole range.
     """
     lo, step = _micros(start), step_seconds * 1_000_000
+    per_day = max(1, 86_400 // step_seconds)
     alerting = (totals.where(F.col("error_total").isNotNull()
                              & (F.col("error_total") > F.lit(threshold)))
                 .select("step_ts", "error_total",
                         ((F.unix_micros("step_ts") - F.lit(lo)) / F.lit(step)).cast("bigint").alias("k")))
-    island = F.col("k") - F.row_number().over(Window.orderBy("k"))
-    return (alerting.withColumn("island", island)
-            .groupBy("island")
+    day = F.floor(F.col("k") / F.lit(per_day))
+    flagged = (previous_in_order(alerting, [], ["k"], [], day)
+               .withColumn("start_k", F.when(F.col("prev_k").isNull()
+                                             | (F.col("prev_k") != F.col("k") - 1), F.col("k"))))
+    owned = prior_max(flagged, [], "k", "start_k", "earlier_start", segment_size=per_day)
+    episode = F.greatest(F.col("start_k"), F.col("earlier_start"))
+    return (owned.groupBy(episode.alias("episode"))
             .agg(F.min("step_ts").alias("episode_start"), F.max("step_ts").alias("episode_end"),
                  F.count(F.lit(1)).alias("steps"), F.max("error_total").alias("peak"))
-            .drop("island"))
+            .drop("episode"))
 
 
 def counter_finals(samples: DataFrame, replica: str = "prom-a") -> DataFrame:

@@ -14,8 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyflow.functions.text import epoch_millis, utc_hour
+from tallyflow.functions.text import epoch_millis, utc_day, utc_hour
 from tallyflow.operators.metrics import _micros
+from tallyflow.operators.ordered import running_sum
 
 FINAL_STATES = ("FINISHED", "FAILED", "CANCELED")
 ROUTER_PREFIX = "line-router-"
@@ -125,8 +126,8 @@ def running_per_step(spark: SparkSession, status: DataFrame, start: dt.datetime
 
     A run counts at t when start_ts <= t < end_ts, so it adds +1 at the first
     grid index at or after its start and -1 at the first at or after its end.
-    Deltas are summed per index, and a prefix sum over the grid (its size set
-    by the range and step, not by the data) gives the count.
+    Deltas are summed per index, and a segmented prefix sum over the grid
+    (its size set by the range and step, not by the data) gives the count.
     """
     lo, step = _micros(start), step_seconds * 1_000_000
     n = (_micros(end) - lo) // step
@@ -142,9 +143,12 @@ def running_per_step(spark: SparkSession, status: DataFrame, start: dt.datetime
               .where(F.col("k") <= n)
               .groupBy("k").agg(F.sum("d").alias("d")))
     grid = spark.range(0, n + 1).withColumnRenamed("id", "k")
-    w = Window.orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (grid.join(deltas, "k", "left")
-            .withColumn("running", F.sum(F.coalesce("d", F.lit(0))).over(w))
+    # Prefix sum over the grid, per day of grid steps, stitched across days.
+    per_day = max(1, 86_400 // step_seconds)
+    filled = (grid.join(deltas, "k", "left")
+              .select("k", F.coalesce("d", F.lit(0)).cast("bigint").alias("d")))
+    return (running_sum(filled, [], "k", "d", "running",
+                        segment=F.floor(F.col("k") / F.lit(per_day)))
             .where(F.col("running") > 0)
             .select(F.timestamp_micros(F.lit(lo) + F.col("k") * F.lit(step)).alias("step_ts"),
                     F.col("running").cast("bigint").alias("running")))
@@ -158,7 +162,7 @@ def peak_running_per_hour(spark: SparkSession, status: DataFrame,
     just before the hour plus the prefix sum of that hour's changes, checked
     at the hour's start and after every change inside it.  Hours are
     independent, so the sweep is partitioned by hour; the count before each
-    hour comes from a prefix sum over hourly net changes.
+    hour comes from a segmented prefix sum over hourly net changes.
     """
     runs = run_intervals(status, open_end).where(F.col("start_ts") < F.col("end_ts"))
     events = runs.select(F.inline(F.array(
@@ -172,11 +176,12 @@ def peak_running_per_hour(spark: SparkSession, status: DataFrame,
                  F.unix_micros(utc_hour(F.col("lo"))), F.unix_micros(utc_hour(F.col("hi"))),
                  F.lit(3_600_000_000))).alias("hour_us"))
              .select(F.timestamp_micros("hour_us").alias("hour")))
-    wh = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    before = (hours.join(hourly, "hour", "left")
-              .withColumn("before", F.coalesce(F.sum(F.coalesce("net", F.lit(0))).over(wh),
-                                               F.lit(0)))
-              .select("hour", "before"))
+    # Count just before each hour: an exclusive prefix sum of hourly net
+    # changes, per day of hours and stitched across days.
+    nets = (hours.join(hourly, "hour", "left")
+            .select("hour", F.coalesce("net", F.lit(0)).cast("bigint").alias("net")))
+    before = (running_sum(nets, [], "hour", "net", "upto", segment=utc_day(F.col("hour")))
+              .select("hour", (F.col("upto") - F.col("net")).alias("before")))
     wi = Window.partitionBy("hour").orderBy("t").rowsBetween(Window.unboundedPreceding,
                                                               Window.currentRow)
     inside = (per_instant.withColumn("cum", F.sum("d").over(wi))
