@@ -14,10 +14,10 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyflow.operators.ordered import previous_in_order, prior_max
+from tallyflow.operators.ordered import previous_in_order, running_sum
 from tallyflow.sources.tables import SERIES_LABELS
 
 ERROR_COUNTER = "task_operator_linerouter_error_counter"
@@ -35,6 +35,15 @@ def _micros(t: dt.datetime) -> int:
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
 
 
+_DAY_US = 86_400_000_000
+
+
+def series_id(*labels: str) -> Column:
+    """A non-null id for a series: its labels as JSON (a null label is left out,
+    so it stays distinct from the text "null")."""
+    return F.to_json(F.struct(*[F.col(c) for c in labels]))
+
+
 def distinct_samples(samples: DataFrame) -> DataFrame:
     """Collapse exact copies: rows equal in series, replica and time are copies."""
     return samples.dropDuplicates([*SERIES_LABELS, "replica", "sample_ts"])
@@ -59,9 +68,14 @@ def series_values(samples: DataFrame, replica: str = "prom-a",
     ts_us = F.unix_micros("sample_ts")
     rows = rows.where((ts_us > F.lit(lo - look)) & (ts_us <= F.lit(hi)))
     rows = distinct_samples(rows)
-    w = Window.partitionBy(*SERIES_LABELS).orderBy("ts_us")
-    held = (rows.select(*SERIES_LABELS, "value", ts_us.alias("ts_us"))
-            .withColumn("next_us", F.lead("ts_us").over(w))
+    # Next sample of the same series: the predecessor in descending time,
+    # from a segmented scan (per day), so one busy series is never one task.
+    keyed = rows.select(*SERIES_LABELS, "value", ts_us.alias("ts_us"),
+                        series_id(*SERIES_LABELS).alias("__series"),
+                        (-ts_us).alias("__neg_us"))
+    ordered = previous_in_order(keyed, ["__series"], ["__neg_us"], [],
+                                F.floor(F.col("__neg_us") / F.lit(_DAY_US)))
+    held = (ordered.withColumn("next_us", -F.col("prev___neg_us"))
             .where(F.col("value").isNotNull()))
     until = F.least(F.coalesce("next_us", F.lit(hi + look)), F.col("ts_us") + F.lit(look))
     # Grid index range of [ts, until): first k with t >= ts, last k with t < until.
@@ -159,27 +173,23 @@ def alert_episodes(totals: DataFrame, start: dt.datetime = DEFAULT_FROM,
                    step_seconds: int = 5, threshold: float = 0.0) -> DataFrame:
     """Maximal runs of consecutive grid steps whose error total is above ``threshold``.
 
-    A step starts an episode when the previous alerting step is not the grid
-    step right before it; every step then belongs to the latest start at or
-    before it.  Both are segmented ordered scans (per day of steps), so no
-    single task orders the whole range.
+    Gaps and islands: a step's index minus its rank among alerting steps is
+    constant inside a run.  The rank is a running count from a segmented
+    scan (per day of steps), so no single task orders the whole range.
     """
     lo, step = _micros(start), step_seconds * 1_000_000
     per_day = max(1, 86_400 // step_seconds)
     alerting = (totals.where(F.col("error_total").isNotNull()
                              & (F.col("error_total") > F.lit(threshold)))
                 .select("step_ts", "error_total",
-                        ((F.unix_micros("step_ts") - F.lit(lo)) / F.lit(step)).cast("bigint").alias("k")))
-    day = F.floor(F.col("k") / F.lit(per_day))
-    flagged = (previous_in_order(alerting, [], ["k"], [], day)
-               .withColumn("start_k", F.when(F.col("prev_k").isNull()
-                                             | (F.col("prev_k") != F.col("k") - 1), F.col("k"))))
-    owned = prior_max(flagged, [], "k", "start_k", "earlier_start", segment_size=per_day)
-    episode = F.greatest(F.col("start_k"), F.col("earlier_start"))
-    return (owned.groupBy(episode.alias("episode"))
+                        ((F.unix_micros("step_ts") - F.lit(lo)) / F.lit(step)).cast("bigint").alias("k"),
+                        F.lit(1).cast("bigint").alias("one")))
+    ranked = running_sum(alerting, [], "k", "one", "rank",
+                         segment=F.floor(F.col("k") / F.lit(per_day)))
+    return (ranked.groupBy((F.col("k") - F.col("rank")).alias("island"))
             .agg(F.min("step_ts").alias("episode_start"), F.max("step_ts").alias("episode_end"),
                  F.count(F.lit(1)).alias("steps"), F.max("error_total").alias("peak"))
-            .drop("episode"))
+            .drop("island"))
 
 
 def counter_finals(samples: DataFrame, replica: str = "prom-a") -> DataFrame:
@@ -202,32 +212,40 @@ def counter_finals(samples: DataFrame, replica: str = "prom-a") -> DataFrame:
 
 
 def stale_series(samples: DataFrame, replica: str = "prom-a") -> DataFrame:
-    """Per series: first sample, last value and when it was marked stale."""
-    rows = distinct_samples(samples.where(F.col("replica") == replica))
-    w = Window.partitionBy(*SERIES_LABELS)
-    with_last = rows.withColumn(
-        "last_value_ts", F.max(F.when(F.col("value").isNotNull(), F.col("sample_ts"))).over(w))
-    stale_after = F.col("value").isNull() & (F.col("sample_ts") > F.col("last_value_ts"))
-    return (with_last.where(F.col("last_value_ts").isNotNull())
-            .groupBy(*SERIES_LABELS)
-            .agg(F.min("sample_ts").alias("first_ts"),
-                 F.max("last_value_ts").alias("last_value_ts"),
-                 F.max_by("value", F.when(F.col("value").isNotNull(), F.col("sample_ts")))
-                 .alias("last_value"),
-                 F.min(F.when(stale_after, F.col("sample_ts"))).alias("stale_ts")))
+    """Per series: first sample, last value and when it was marked stale.
+
+    Two grouped aggregates and a join on the series id: partial aggregation
+    absorbs busy series, and AQE splits a skewed join partition.
+    """
+    rows = (distinct_samples(samples.where(F.col("replica") == replica))
+            .withColumn("__series", series_id(*SERIES_LABELS)))
+    with_value = F.when(F.col("value").isNotNull(), F.col("sample_ts"))
+    summary = (rows.groupBy("__series", *SERIES_LABELS)
+               .agg(F.min("sample_ts").alias("first_ts"),
+                    F.max(with_value).alias("last_value_ts"),
+                    F.max_by("value", with_value).alias("last_value"))
+               .where(F.col("last_value_ts").isNotNull()))
+    markers = rows.where(F.col("value").isNull()).select("__series", "sample_ts")
+    stale = (markers.join(summary.select("__series", "last_value_ts"), "__series")
+             .where(F.col("sample_ts") > F.col("last_value_ts"))
+             .groupBy("__series").agg(F.min("sample_ts").alias("stale_ts")))
+    return (summary.join(stale, "__series", "left")
+            .select(*SERIES_LABELS, "first_ts", "last_value_ts", "last_value", "stale_ts"))
 
 
 def scrape_gaps(samples: DataFrame, max_gap_seconds: float = 10.0) -> DataFrame:
     """Consecutive samples of a series and replica further apart than ``max_gap_seconds``."""
     rows = distinct_samples(samples)
     keys = [*SERIES_LABELS, "replica"]
-    w = Window.partitionBy(*keys).orderBy("sample_ts")
-    gap = (F.unix_micros("sample_ts") - F.unix_micros("gap_start")) / F.lit(1e6)
-    return (rows.select(*keys, "sample_ts")
-            .withColumn("gap_start", F.lag("sample_ts").over(w))
-            .withColumn("gap_seconds", gap)
+    keyed = rows.select(*keys, "sample_ts", F.unix_micros("sample_ts").alias("ts_us"),
+                        series_id(*keys).alias("__series"))
+    ordered = previous_in_order(keyed, ["__series"], ["ts_us"], [],
+                                F.floor(F.col("ts_us") / F.lit(_DAY_US)))
+    gap = (F.col("ts_us") - F.col("prev_ts_us")) / F.lit(1e6)
+    return (ordered.withColumn("gap_seconds", gap)
             .where(F.col("gap_seconds") > F.lit(float(max_gap_seconds)))
-            .select(*keys, "gap_start", F.col("sample_ts").alias("gap_end"), "gap_seconds"))
+            .select(*keys, F.timestamp_micros("prev_ts_us").alias("gap_start"),
+                    F.col("sample_ts").alias("gap_end"), "gap_seconds"))
 
 
 def merge_replicas(samples: DataFrame, primary: str = "prom-a", secondary: str = "prom-b",
