@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.text import epoch_millis, utc_day, utc_hour
 from tallyflow.operators.metrics import _micros
-from tallyflow.operators.ordered import running_sum
+from tallyflow.operators.ordered import previous_in_order, running_sum
 
 FINAL_STATES = ("FINISHED", "FAILED", "CANCELED")
 ROUTER_PREFIX = "line-router-"
@@ -79,17 +79,23 @@ def failed_runs(status: DataFrame) -> DataFrame:
 def state_history(status: DataFrame) -> DataFrame:
     """The states each resource went through, with when each was first seen.
 
-    A resource has a handful of snapshots per run (hourly for a long-lived
-    one), so the per-resource ordering is small.
+    The predecessor's state and the entry number come from segmented scans
+    (per day of observations), so a long-lived resource observed for months
+    is never ordered in one task.
     """
-    snaps = status.select("resource_name", "observed_ts", "state").dropDuplicates(
-        ["resource_name", "observed_ts"])
-    w = Window.partitionBy("resource_name").orderBy("observed_ts")
-    changed = F.lag("state").over(w).isNull() | (F.lag("state").over(w) != F.col("state"))
-    starts = snaps.withColumn("is_new", changed).where("is_new")
-    return starts.select("resource_name",
-                         F.row_number().over(w).cast("int").alias("seq"),
-                         "state", F.col("observed_ts").alias("since"))
+    snaps = (status.select("resource_name", "observed_ts", "state")
+             .dropDuplicates(["resource_name", "observed_ts"])
+             .withColumn("obs_us", F.unix_micros("observed_ts")))
+    day = F.floor(F.col("obs_us") / F.lit(86_400_000_000))
+    prev = previous_in_order(snaps, ["resource_name"], ["obs_us"], ["state"], day)
+    changed = F.col("prev_obs_us").isNull() | ~F.col("prev_state").eqNullSafe(F.col("state"))
+    entries = (prev.where(changed)
+               .select("resource_name", "obs_us", "observed_ts", "state",
+                       F.lit(1).cast("bigint").alias("one")))
+    numbered = running_sum(entries, ["resource_name"], "obs_us", "one", "seq",
+                           segment=F.floor(F.col("obs_us") / F.lit(86_400_000_000)))
+    return numbered.select("resource_name", F.col("seq").cast("int").alias("seq"), "state",
+                           F.col("observed_ts").alias("since"))
 
 
 def missed_schedules(spark: SparkSession, status: DataFrame,
