@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.text import epoch_millis, utc_day, utc_hour
@@ -188,9 +188,10 @@ def peak_running_per_hour(spark: SparkSession, status: DataFrame,
             .select("hour", F.coalesce("net", F.lit(0)).cast("bigint").alias("net")))
     before = (running_sum(nets, [], "hour", "net", "upto", segment=utc_day(F.col("hour")))
               .select("hour", (F.col("upto") - F.col("net")).alias("before")))
-    wi = Window.partitionBy("hour").orderBy("t").rowsBetween(Window.unboundedPreceding,
-                                                              Window.currentRow)
-    inside = (per_instant.withColumn("cum", F.sum("d").over(wi))
+    # Prefix sum of changes inside each hour, segmented per minute.
+    timed = per_instant.withColumn("t_us", F.unix_micros("t")).withColumn("d", F.col("d").cast("bigint"))
+    inside = (running_sum(timed, ["hour"], "t_us", "d", "cum",
+                          segment=F.floor(F.col("t_us") / F.lit(60_000_000)))
               .groupBy("hour").agg(F.max("cum").alias("max_cum"),
                                    F.max(F.col("t") == F.col("hour")).alias("at_start")))
     # The count just before the hour holds at its first instant unless a
