@@ -27,7 +27,10 @@ def start_route_stream(lines: DataFrame, output_root: str, checkpoint: str,
             (rows.select("run_id", "seq", "route", "bucket", "line", "batch_id")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id").parquet(f"{output_root}/routed"))
+            # A micro-batch is small: clustering it by folder costs little and
+            # gives each folder one file per batch, written in parallel.
             (rows.select(F.col("line").alias("value"), "route", "bucket", "batch_id")
+             .hint("rebalance", "route", "bucket")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("route", "bucket", "batch_id").text(f"{output_root}/lines"))
             (rows.groupBy("run_id", "batch_id")
