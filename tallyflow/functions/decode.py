@@ -7,7 +7,8 @@ follows the rules of the original mapper with default settings:
   integer with optional surrounding blanks, gives that value; any other JSON
   number is truncated toward zero; missing, null, a blank string or the string
   ``"null"`` give 0; the result must fit a 32-bit int.
-* ``user``: a string is kept exactly; a number or boolean becomes its text.
+* ``user``: a string is kept exactly; a number becomes its token as written
+  (``2.50`` stays ``2.50``) and a boolean its text.
 * A repeated field keeps its last occurrence; text after the object is
   ignored; unknown field names (case-sensitive) reject the message.
 
@@ -41,6 +42,11 @@ _JSON_OPTIONS = {
     "allowComments": "false",
 }
 
+# The last "user" key followed by a number token.  Inside JSON strings every
+# quote is escaped, so only a real key can match; a greedy prefix finds the
+# last occurrence, the one a repeated field keeps.
+_USER_NUMBER = r'(?s).*"user"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+
 INT32_MIN = -(2 ** 31)
 INT32_MAX = 2 ** 31 - 1
 
@@ -98,6 +104,8 @@ def decode(df: DataFrame, raw: str = "raw", forms: bool = False) -> DataFrame:
         _kind_of(F.schema_of_variant(user_v), user_v).alias("uk"),
         _kind_of(F.schema_of_variant(counter_v), counter_v).alias("ck"),
         F.try_variant_get(user_v, "$", "string").alias("u_text"),
+        F.when(F.schema_of_variant(user_v).rlike("^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"),
+               F.regexp_extract(F.col(raw), _USER_NUMBER, 1)).alias("u_token"),
         F.try_variant_get(counter_v, "$", "bigint").alias("c_long"),
         F.try_variant_get(counter_v, "$", "double").alias("c_double"),
         F.regexp_replace(F.try_variant_get(counter_v, "$", "string"),
@@ -127,8 +135,8 @@ def decode(df: DataFrame, raw: str = "raw", forms: bool = False) -> DataFrame:
               .when(user_kind == "nested", F.lit("bad_user"))
               .when(~counter_ok, F.lit("bad_counter"))
               .when(user_kind == "null", F.lit("null_key")))
-    # A number or boolean user becomes its JSON text.
-    user_text = f["u_text"]
+    # A number user becomes its JSON token as written; a boolean its text.
+    user_text = F.coalesce(F.nullif(f["u_token"], F.lit("")), f["u_text"])
     accepted = reason.isNull()
     outputs = [reason.alias("reject_reason"),
                F.when(accepted, user_text).alias("user"),

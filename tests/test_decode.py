@@ -24,6 +24,9 @@ CASES = [
     ('{"user":"a","counter":""}', "a", 0, None),
     ('{"user":"a","counter":"null"}', "a", 0, None),
     ('{"user":42,"counter":1}', "42", 1, None),
+    ('{"user":2.50,"counter":1}', "2.50", 1, None),
+    ('{"user":1e2,"counter":1}', "1e2", 1, None),
+    ('{"user":"x","user":-0}', "-0", 0, None),
     ('{"user":true,"counter":1}', "true", 1, None),
     ('{"user":"a","counter":1,"counter":5}', "a", 5, None),
     ('{"user":"a","counter":1} x', "a", 1, None),
@@ -82,7 +85,16 @@ def _const(_):
     raise ValueError("not a number")
 
 
-_DECODER = json.JSONDecoder(object_pairs_hook=lambda pairs: ("obj", pairs), parse_constant=_const)
+class _IntToken(str):
+    """An integer token, kept as written."""
+
+
+class _FloatToken(str):
+    """A fractional or exponent number token, kept as written."""
+
+
+_DECODER = json.JSONDecoder(object_pairs_hook=lambda pairs: ("obj", pairs), parse_constant=_const,
+                            parse_int=_IntToken, parse_float=_FloatToken)
 
 
 def brute_force(raw):
@@ -105,10 +117,11 @@ def brute_force(raw):
         n = 0
     elif isinstance(c, bool) or isinstance(c, (tuple, list)):
         n = None
-    elif isinstance(c, int):
-        n = c
-    elif isinstance(c, float):
-        n = None if math.isinf(c) else int(c)
+    elif isinstance(c, _IntToken):
+        n = int(c)
+    elif isinstance(c, _FloatToken):
+        f = float(c)
+        n = None if math.isinf(f) else int(f)
     else:
         t = re.sub(r"^[\x00-\x20]+|[\x00-\x20]+$", "", c)
         n = 0 if t in ("", "null") else (int(t) if re.fullmatch(r"[+-]?[0-9]+", t) else None)
@@ -118,7 +131,7 @@ def brute_force(raw):
         return None, None, "null_key"
     if isinstance(user, bool):
         user = "true" if user else "false"
-    return str(user), n, None
+    return str(user), n, None  # number tokens are kept as written
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
