@@ -500,7 +500,10 @@ def run_status_current(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- streaming aggregate ---------------------------------------------------------------
 
 def _cores(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:  # Spark Connect: fall back to the shuffle width
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:

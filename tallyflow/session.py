@@ -39,7 +39,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     deployment.  Only a local-mode session without the setting gets a fresh
     folder of its own, so that tests and single-machine runs work.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # Spark Connect: only the session configuration is visible
+        current = spark.conf.get("spark.checkpoint.dir", None)
+        if not current:
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder")
+        return current.rstrip("/")
     current = sc.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None) or None
