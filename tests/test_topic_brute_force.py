@@ -113,3 +113,40 @@ def test_top_users_and_running_totals(spark, odd_dir, topic_rows):
     got_running = {(r.window_start, r.user): (r.total, r.running_total)
                    for r in queries.user_running_total(spark, odd_dir).collect()}
     assert got_running == running
+
+
+def _window_start(ts):
+    ts = ts.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return ts - dt.timedelta(seconds=ts.second % 5, microseconds=ts.microsecond)
+
+
+def _wrap(total):
+    return (total + 2**31) % 2**32 - 2**31
+
+
+def test_deduplicated_and_wrapped_sums(spark, odd_dir, topic_rows):
+    by_part = collections.defaultdict(list)
+    for r in topic_rows:
+        by_part[(r.topic, r.partition)].append(r)
+    retries = set()
+    for rows in by_part.values():
+        rows.sort(key=lambda r: r.offset)
+        for prev, cur in zip(rows, rows[1:]):
+            if cur.value is not None and cur.value == prev.value and cur.key == prev.key:
+                retries.add((cur.topic, cur.partition, cur.offset))
+    dedup = collections.defaultdict(lambda: [0, 0])
+    full = collections.Counter()
+    for r, _, user, counter in _accepted(topic_rows):
+        full[(_window_start(r.timestamp), user)] += counter
+        if (r.topic, r.partition, r.offset) not in retries:
+            entry = dedup[(_window_start(r.timestamp), user)]
+            entry[0] += counter
+            entry[1] += 1
+    got = {(x.window_start, x.user): [x.total, x.messages]
+           for x in queries.deduplicated_window_sum(spark, odd_dir).collect()}
+    assert got == dict(dedup)
+    wrapped = {(x.window_start, x.user): x.total for x in queries.int32_wrap_sum(spark, odd_dir).collect()}
+    assert wrapped == {k: _wrap(v) for k, v in full.items()}
+    over = {(x.window_start, x.user): (x.total, x.wrapped)
+            for x in queries.counter_overflow_report(spark, odd_dir).collect()}
+    assert over == {k: (v, _wrap(v)) for k, v in full.items() if not -2**31 <= v < 2**31}
