@@ -150,3 +150,37 @@ def test_deduplicated_and_wrapped_sums(spark, odd_dir, topic_rows):
     over = {(x.window_start, x.user): (x.total, x.wrapped)
             for x in queries.counter_overflow_report(spark, odd_dir).collect()}
     assert over == {k: (v, _wrap(v)) for k, v in full.items() if not -2**31 <= v < 2**31}
+
+
+def test_outcome_counts_sums_and_renderings(spark, odd_dir, topic_rows):
+    import json
+    by_hour = collections.Counter()
+    by_part = collections.defaultdict(lambda: [0, 0])
+    for r in topic_rows:
+        raw = None if r.value is None else bytes(r.value).decode("utf-8", "replace")
+        reason = brute_force(raw)[2]
+        if r.topic == TOPIC:
+            by_hour[(_hour(r.timestamp), reason or "accepted")] += 1
+        by_part[(r.topic, r.partition)][0] += 1
+        by_part[(r.topic, r.partition)][1] += reason is not None
+    got = {(x.hour, x.outcome): x.messages for x in queries.reject_reason_counts(spark, odd_dir).collect()}
+    assert got == dict(by_hour)
+    got = {(x.topic, x.partition): [x.messages, x.rejected]
+           for x in queries.reject_rate_by_partition(spark, odd_dir).collect()}
+    assert got == {k: v for k, v in by_part.items()}
+
+    keyed = collections.Counter()
+    windows = collections.Counter()
+    displays = {}
+    for r, _, user, counter in _accepted(topic_rows):
+        keyed[user] += counter
+        windows[(_window_start(r.timestamp), user)] += counter
+        displays[(r.topic, r.partition, r.offset)] = f"User: {user} / counter: {counter}"
+    assert {x.user: x.total for x in queries.keyed_sum(spark, odd_dir).collect()} == dict(keyed)
+    lines = queries.json_line_sink(spark, odd_dir).collect()
+    assert {(x.window_start, x.user): json.loads(x.line) for x in lines} == \
+        {k: {"user": k[1], "total": v} for k, v in windows.items()}
+    assert all(x.log_line == "Sending aggregated Request: " + x.line for x in lines)
+    shown = {(x.topic, x.partition, x.offset): x.display
+             for x in queries.event_display(spark, odd_dir).collect() if x.topic == TOPIC}
+    assert shown == displays
