@@ -511,12 +511,15 @@ def _topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def aggregate_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the streaming aggregate over the topic table and return its final totals."""
+    """Run the streaming aggregate over the topic table, emitting each window's
+    JSON line once it closes, and return the final totals with their lines."""
     root = fresh_dir(spark, "aggregate-job")
-    q = sagg.start_window_totals(_topic_stream(spark, data_dir), f"{root}/out",
-                                 f"{root}/checkpoint", partitions=_cores(spark))
+    stream = sagg.spread_stream(_topic_stream(spark, data_dir), _cores(spark))
+    q = sagg.start_closing_totals(stream, f"{root}/out", f"{root}/checkpoint")
     q.awaitTermination()
-    return sagg.read_window_totals(spark, f"{root}/out")
+    # The replay is finite: windows still open at its end close now.
+    sagg.flush_open_windows(spark, f"{root}/out")
+    return sagg.read_emitted_totals(spark, f"{root}/out")
 
 
 def resumable_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:

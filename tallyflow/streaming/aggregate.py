@@ -23,6 +23,7 @@ a batch replayed after a failure replaces its own earlier attempt.
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -42,7 +43,7 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
-def _spread(records: DataFrame, partitions: int | None) -> DataFrame:
+def spread_stream(records: DataFrame, partitions: int | None) -> DataFrame:
     """Round-robin a stream whose source yields few partitions (a small file
     per trigger) before the CPU-heavy decode.  Kafka sources should use the
     ``minPartitions`` option instead and pass None here."""
@@ -63,7 +64,7 @@ def start_window_totals(records: DataFrame, output_root: str, checkpoint: str,
     for a long-running stream but drops rows that arrive later still; use
     ``start_merged_totals`` when unbounded lateness must be kept stateless.
     """
-    events = (decoded(_spread(records, partitions), topic).where(F.col("reject_reason").isNull())
+    events = (decoded(spread_stream(records, partitions), topic).where(F.col("reject_reason").isNull())
               .select("arrival_ts", "user", "counter"))
     if watermark_delay:
         events = events.withWatermark("arrival_ts", watermark_delay)
@@ -170,7 +171,7 @@ def start_watermarked_totals(records: DataFrame, output_path: str, checkpoint: s
     """Event-time window sums in append mode: a window is written once, when
     the watermark (newest producer time minus ``delay``) passes its end;
     rows older than the watermark are dropped, which bounds the state."""
-    events = (decoded(_spread(records, partitions), topic)
+    events = (decoded(spread_stream(records, partitions), topic)
               .where(F.col("reject_reason").isNull())
               .select("arrival_ts", "user", "counter")
               .withWatermark("arrival_ts", delay))
@@ -196,7 +197,7 @@ def start_live_aggregate(records: DataFrame, output_root: str, checkpoint: str,
     window and overwrites its own output.  A slow batch or a backlog widens
     the window, as it does for any processing-time window.
     """
-    events = (decoded(_spread(records, partitions), topic)
+    events = (decoded(spread_stream(records, partitions), topic)
               .where(F.col("reject_reason").isNull())
               .select(window_start(F.current_timestamp(), window_seconds).alias("window_start"),
                       "user", "counter"))
@@ -215,3 +216,128 @@ def start_live_aggregate(records: DataFrame, output_root: str, checkpoint: str,
 def read_live_windows(spark: SparkSession, output_root: str) -> DataFrame:
     return (spark.read.parquet(f"{output_root}/windows")
             .select("window_start", "user", "total", "line"))
+
+
+def start_closing_totals(records: DataFrame, output_root: str, checkpoint: str,
+                         topic: str = DEFAULT_TOPIC, length_seconds: int = 5,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Window totals whose JSON lines are emitted once each window closes.
+
+    Without keeping state, every micro-batch:
+
+    1. writes its partial sums under ``<root>/partials/hour_index=<h>/batch_id=<n>``;
+    2. advances the watermark, the newest message time seen so far (of the
+       chosen topic), recorded per batch under ``<root>/marks``; a window is
+       closed once the watermark reaches its end;
+    3. emits, under ``<root>/emitted/batch_id=<n>`` (Parquet) and
+       ``<root>/lines/batch_id=<n>`` (the JSON lines as text), the full totals
+       of every window that closed since the previous watermark, plus
+       corrections for closed windows that this batch's late rows changed.
+
+    No row is dropped: a late row re-emits its window with the corrected
+    total, and the last emission of a window is its full total.  Reads of the
+    partials are pruned to the hours involved.  Every output is keyed by batch
+    id, so a replayed batch replaces its own attempt.  Call
+    ``flush_open_windows`` when a finite replay ends.
+    """
+    length_us = int(length_seconds * 1_000_000)
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        # One decode of the batch feeds both the watermark and the sums.
+        rows = (decoded(batch, topic).select("arrival_ts", "user", "counter", "reject_reason")
+                .persist(StorageLevel.MEMORY_AND_DISK))
+        newest = rows.agg(F.max(F.unix_micros("arrival_ts"))).first()[0]
+        events = rows.where(F.col("reject_reason").isNull()).select("arrival_ts", "user", "counter")
+        partial = (_partials(events, length_seconds)
+                   .withColumn("hour_index", _hour_index(F.col("window_start")))
+                   .persist(StorageLevel.MEMORY_AND_DISK))
+        try:
+            # Clustered by hour so each hour folder gets few files per batch.
+            _overwrite_batch(partial.hint("rebalance", "hour_index"),
+                             f"{output_root}/partials", batch_id, "hour_index")
+            previous = _previous_mark(spark, output_root, batch_id)
+            mark = max([x for x in (previous, newest) if x is not None], default=None)
+            (spark.createDataFrame([(mark, batch_id)], "watermark_us BIGINT, batch_id BIGINT")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(f"{output_root}/marks"))
+            if mark is None:
+                return
+            lo = previous if previous is not None else -(2 ** 62)
+            end_us = F.unix_micros("window_start") + F.lit(length_us)
+            late = (partial.where(end_us <= F.lit(lo))
+                    .select("window_start", "user", "hour_index").distinct())
+            late_hours = [r.hour_index for r in late.select("hour_index").distinct().collect()]
+            _emit_windows(spark, output_root, batch_id, length_us, lo, mark,
+                          late.drop("hour_index"), late_hours)
+        finally:
+            partial.unpersist()
+            rows.unpersist()
+
+    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(emit)
+    return _trigger(writer, trigger).start()
+
+
+_HOUR_US = 3_600_000_000
+
+
+def _hour_index(ts):
+    return F.floor(F.unix_micros(ts) / F.lit(_HOUR_US)).cast("bigint")
+
+
+def _previous_mark(spark: SparkSession, output_root: str, batch_id: int) -> int | None:
+    try:
+        marks = spark.read.parquet(f"{output_root}/marks")
+    except AnalysisException:
+        return None
+    return marks.where(F.col("batch_id") < batch_id).agg(F.max("watermark_us")).first()[0]
+
+
+def _emit_windows(spark: SparkSession, output_root: str, batch_id: int, length_us: int,
+                  lo: int, hi: int, late: DataFrame | None = None,
+                  late_hours: list[int] | None = None) -> None:
+    """Emit full totals of windows ending in (lo, hi], plus the ``late`` windows."""
+    schema = ("window_start TIMESTAMP, user STRING, total BIGINT, messages BIGINT, "
+              "hour_index BIGINT, batch_id BIGINT")
+    partials = (spark.read.schema(schema).parquet(f"{output_root}/partials")
+                .where(F.col("batch_id") <= batch_id))
+    end_us = F.unix_micros("window_start") + F.lit(length_us)
+    first_hour = max(lo, -(2 ** 62)) // _HOUR_US - 1
+    last_hour = hi // _HOUR_US + 1
+    closing = (partials.where((F.col("hour_index") >= first_hour)
+                              & (F.col("hour_index") <= last_hour))
+               .where((end_us > F.lit(lo)) & (end_us <= F.lit(hi))))
+    if late is not None and late_hours:
+        corrected = (partials.where(F.col("hour_index").isin(late_hours))
+                     .join(late, ["window_start", "user"], "left_semi"))
+        closing = closing.unionByName(corrected).distinct()
+    totals = (closing.groupBy("window_start", "user").agg(F.sum("total").alias("total"))
+              .withColumn("line", json_line(F.col("user"), F.col("total")))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        _overwrite_batch(totals, f"{output_root}/emitted", batch_id)
+        # The JSON lines themselves, one text file set per emitting batch.
+        (totals.select(F.col("line").alias("value"),
+                       F.lit(batch_id).cast("bigint").alias("batch_id"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").text(f"{output_root}/lines"))
+    finally:
+        totals.unpersist()
+
+
+def flush_open_windows(spark: SparkSession, output_root: str, length_seconds: int = 5) -> None:
+    """Emit the windows still open when a finite replay has ended."""
+    last, mark = (spark.read.parquet(f"{output_root}/marks")
+                  .agg(F.max("batch_id"), F.max("watermark_us")).first())
+    if last is None or mark is None:
+        return
+    _emit_windows(spark, output_root, int(last) + 1, int(length_seconds * 1_000_000),
+                  int(mark), 2 ** 62)
+
+
+def read_emitted_totals(spark: SparkSession, output_root: str) -> DataFrame:
+    """The last emission of every window and user: its full total and line."""
+    emitted = spark.read.parquet(f"{output_root}/emitted")
+    return (emitted.groupBy("window_start", "user")
+            .agg(F.max_by(F.struct("total", "line"), "batch_id").alias("last"))
+            .select("window_start", "user", "last.total", "last.line"))

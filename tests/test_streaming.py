@@ -115,3 +115,24 @@ def test_live_windows_follow_the_trigger(spark, odd_dir, scratch):
     assert live.select("window_start").distinct().count() == 1
     keyed = _rows(windows.keyed_sum(events.accepted_events(read_table(spark, odd_dir, "topic_records"))))
     assert _rows(live.select("user", "total")) == keyed
+
+
+def test_closing_windows_emit_once_and_correct_late_rows(spark, odd_dir, scratch):
+    staged = _split(spark, odd_dir, "topic_records", scratch, 3)
+    src = f"{scratch}/source"
+    os.makedirs(src)
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    for i, folder in enumerate(staged):
+        _publish(folder, src, "topic_records", i)
+        sagg.start_closing_totals(stream_table(spark, src, "topic_records", 1), out,
+                                  ckpt).awaitTermination()
+    sagg.flush_open_windows(spark, out)
+    got = _rows(sagg.read_emitted_totals(spark, out).select("window_start", "user", "total"))
+    want = _rows(windows.window_sum(events.accepted_events(read_table(spark, odd_dir, "topic_records")))
+                 .select("window_start", "user", "total"))
+    assert got == want
+    emitted = spark.read.parquet(f"{out}/emitted")
+    # Each emission of a window carries a total at least as complete as before;
+    # windows are emitted again only when late rows changed them.
+    repeats = emitted.groupBy("window_start", "user").count().where("count > 1").count()
+    assert repeats < emitted.select("window_start", "user").distinct().count()
