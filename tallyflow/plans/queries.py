@@ -538,6 +538,7 @@ def aggregate_with_dead_letter(spark: SparkSession, data_dir: str) -> DataFrame:
     q = sagg.start_with_dead_letter(_topic_stream(spark, data_dir), f"{root}/out",
                                     f"{root}/checkpoint")
     q.awaitTermination()
+    sagg.flush_open_windows(spark, f"{root}/out/totals")
     return sagg.read_dead_letters(spark, f"{root}/out")
 
 

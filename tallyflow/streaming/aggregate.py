@@ -127,8 +127,9 @@ def read_merged_totals(spark: SparkSession, target: str) -> DataFrame:
 def start_with_dead_letter(records: DataFrame, output_root: str, checkpoint: str,
                            topic: str = DEFAULT_TOPIC, length_seconds: int = 5,
                            trigger: dict | None = None) -> StreamingQuery:
-    """Window partials to ``<root>/totals`` and rejects to ``<root>/dead_letter/bucket=<hour>``,
-    both from one read of each micro-batch."""
+    """Window totals as ``start_closing_totals`` writes them, under ``<root>/totals``,
+    and rejects to ``<root>/dead_letter/bucket=<hour>``, both from one read of
+    each micro-batch."""
     def route(batch: DataFrame, batch_id: int) -> None:
         # Cache only what the two outputs need; the text only for rejects.
         rows = (decoded(batch, topic)
@@ -137,10 +138,8 @@ def start_with_dead_letter(records: DataFrame, output_root: str, checkpoint: str
                         F.when(F.col("reject_reason").isNotNull(), F.col("raw")).alias("raw"))
                 .persist(StorageLevel.MEMORY_AND_DISK))
         try:
-            accepted = rows.where(F.col("reject_reason").isNull()) \
-                           .select("arrival_ts", "user", "counter")
-            _overwrite_batch(_partials(accepted, length_seconds), f"{output_root}/totals",
-                             batch_id)
+            close_windows(rows.select("arrival_ts", "user", "counter", "reject_reason"),
+                          f"{output_root}/totals", batch_id, length_seconds)
             # Rejects are a small share of the batch: cluster them by hour
             # (AQE splits an oversized hour) so each folder gets few files.
             rejects = (rows.where(F.col("reject_reason").isNotNull())
@@ -240,38 +239,13 @@ def start_closing_totals(records: DataFrame, output_root: str, checkpoint: str,
     id, so a replayed batch replaces its own attempt.  Call
     ``flush_open_windows`` when a finite replay ends.
     """
-    length_us = int(length_seconds * 1_000_000)
-
     def emit(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         # One decode of the batch feeds both the watermark and the sums.
         rows = (decoded(batch, topic).select("arrival_ts", "user", "counter", "reject_reason")
                 .persist(StorageLevel.MEMORY_AND_DISK))
-        newest = rows.agg(F.max(F.unix_micros("arrival_ts"))).first()[0]
-        events = rows.where(F.col("reject_reason").isNull()).select("arrival_ts", "user", "counter")
-        partial = (_partials(events, length_seconds)
-                   .withColumn("hour_index", _hour_index(F.col("window_start")))
-                   .persist(StorageLevel.MEMORY_AND_DISK))
         try:
-            # Clustered by hour so each hour folder gets few files per batch.
-            _overwrite_batch(partial.hint("rebalance", "hour_index"),
-                             f"{output_root}/partials", batch_id, "hour_index")
-            previous = _previous_mark(spark, output_root, batch_id)
-            mark = max([x for x in (previous, newest) if x is not None], default=None)
-            (spark.createDataFrame([(mark, batch_id)], "watermark_us BIGINT, batch_id BIGINT")
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(f"{output_root}/marks"))
-            if mark is None:
-                return
-            lo = previous if previous is not None else -(2 ** 62)
-            end_us = F.unix_micros("window_start") + F.lit(length_us)
-            late = (partial.where(end_us <= F.lit(lo))
-                    .select("window_start", "user", "hour_index").distinct())
-            late_hours = [r.hour_index for r in late.select("hour_index").distinct().collect()]
-            _emit_windows(spark, output_root, batch_id, length_us, lo, mark,
-                          late.drop("hour_index"), late_hours)
+            close_windows(rows, output_root, batch_id, length_seconds)
         finally:
-            partial.unpersist()
             rows.unpersist()
 
     writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(emit)
@@ -293,6 +267,40 @@ def _previous_mark(spark: SparkSession, output_root: str, batch_id: int) -> int
     return marks.where(F.col("batch_id") < batch_id).agg(F.max("watermark_us")).first()[0]
 
 
+def close_windows(rows: DataFrame, output_root: str, batch_id: int,
+                  length_seconds: int = 5) -> None:
+    """One micro-batch of decoded messages (arrival_ts, user, counter,
+    reject_reason): record its partial sums, advance the watermark, and emit
+    the windows that closed plus corrections for late rows."""
+    spark = rows.sparkSession
+    length_us = int(length_seconds * 1_000_000)
+    newest = rows.agg(F.max(F.unix_micros("arrival_ts"))).first()[0]
+    events = rows.where(F.col("reject_reason").isNull()).select("arrival_ts", "user", "counter")
+    partial = (_partials(events, length_seconds)
+               .withColumn("hour_index", _hour_index(F.col("window_start")))
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        # Clustered by hour so each hour folder gets few files per batch.
+        _overwrite_batch(partial.hint("rebalance", "hour_index"),
+                         f"{output_root}/partials", batch_id, "hour_index")
+        previous = _previous_mark(spark, output_root, batch_id)
+        mark = max([x for x in (previous, newest) if x is not None], default=None)
+        (spark.createDataFrame([(mark, batch_id)], "watermark_us BIGINT, batch_id BIGINT")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(f"{output_root}/marks"))
+        if mark is None:
+            return
+        lo = previous if previous is not None else -(2 ** 62)
+        end_us = F.unix_micros("window_start") + F.lit(length_us)
+        late = (partial.where(end_us <= F.lit(lo))
+                .select("window_start", "user", "hour_index").distinct())
+        late_hours = [r.hour_index for r in late.select("hour_index").distinct().collect()]
+        _emit_windows(spark, output_root, batch_id, length_us, lo, mark,
+                      late.drop("hour_index"), late_hours)
+    finally:
+        partial.unpersist()
+
+
 def _emit_windows(spark: SparkSession, output_root: str, batch_id: int, length_us: int,
                   lo: int, hi: int, late: DataFrame | None = None,
                   late_hours: list[int] | None = None) -> None:

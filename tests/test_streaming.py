@@ -64,6 +64,10 @@ def test_merge_and_dead_letter_streams(spark, odd_dir, scratch):
     want = _rows(windows.window_sum(events.accepted_events(records))
                  .select("window_start", "user", "total", "messages"))
     assert merged == want
+    sagg.flush_open_windows(spark, f"{scratch}/dl/totals")
+    closed = _rows(sagg.read_emitted_totals(spark, f"{scratch}/dl/totals")
+                   .select("window_start", "user", "total"))
+    assert closed == [row[:3] for row in want]
     dead = sagg.read_dead_letters(spark, f"{scratch}/dl")
     rejects = events.decode_rejects(records, "user-counter-events")
     assert dead.count() == rejects.count()
