@@ -86,3 +86,12 @@ def test_refresh_bundle_and_live_range(spark):
     assert [(x.value, x.colour) for x in r.indicator.collect()] == [(3.0, "red")]
     start, end = metrics.live_range(T0 + dt.timedelta(seconds=13, milliseconds=500))
     assert end == T0 + dt.timedelta(seconds=10) and start == end - dt.timedelta(minutes=5)
+
+
+def test_replica_merge_tolerance_is_inclusive(spark):
+    data = [(T0 + dt.timedelta(seconds=s), E, "j", "t", 0, 0, "i", rep, 1.0)
+            for s, rep in [(5, "prom-a"), (10, "prom-b"), (10.000001, "prom-b")]]
+    df = spark.createDataFrame(data, metrics_schema())
+    kept = sorted((round((r.sample_ts - T0.replace(tzinfo=None)).total_seconds(), 6), r.replica)
+                  for r in metrics.merge_replicas(df).collect())
+    assert kept == [(5.0, "prom-a"), (10.000001, "prom-b")]

@@ -71,3 +71,14 @@ def test_clustered_write_gives_the_same_lines(spark, scratch):
     assert (b.success_counter, b.error_counter) == (a.success_counter, a.error_counter)
     rows = lambda run: sorted(map(tuple, rjob.read_lines(spark, run.output_root).collect()))
     assert rows(a) == rows(b)
+
+
+def test_last_counter_samples_equal_outcome_counters(spark, odd_dir):
+    from pyspark.sql import functions as F
+    samples = routing.counter_samples(queries._lines(spark, odd_dir))
+    last = {(r.run_id, r.counter): r.value for r in
+            samples.groupBy("run_id", "counter").agg(F.max_by("value", "sample_ts").alias("value"))
+            .collect()}
+    for r in queries.outcome_counters(spark, odd_dir).collect():
+        assert last[(r.run_id, "success_counter")] == r.success_counter
+        assert last[(r.run_id, "error_counter")] == r.error_counter
