@@ -297,7 +297,8 @@ def error_rate_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _run_router(spark: SparkSession, data_dir: str) -> rjob.RouteRun:
     root = fresh_dir(spark, "route-job")
-    run = rjob.run_route_job(_lines(spark, data_dir), f"{root}/out", f"{root}/counters")
+    run = rjob.run_route_job(_lines(spark, data_dir), f"{root}/out", f"{root}/counters",
+                             metrics_table=f"{root}/metric_samples")
     if run.state != "FINISHED":
         raise RuntimeError(f"route job failed: {run.error}")
     return run

@@ -17,7 +17,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.operators.routing import routed
+from tallyflow.operators.routing import (append_metric_samples, counter_samples,
+                                        outcome_counters, routed)
 
 LINES_SCHEMA = "value STRING, route STRING, bucket STRING"
 
@@ -36,20 +37,28 @@ class RouteRun:
 
 def run_route_job(lines: DataFrame, output_root: str,
                   counters_path: str | None = None,
-                  cluster_files: bool = False) -> RouteRun:
+                  cluster_files: bool = False,
+                  metrics_table: str | None = None) -> RouteRun:
     """Route ``lines`` (run_id, seq, emitted_ts, value) and write both folders.
 
     ``counters_path``, when given, receives one row per run with its
     success_counter and error_counter (Parquet, appended), the table the
     monitoring queries read.
 
+    ``metrics_table``, when given, receives the counters as time-series
+    samples in the long metrics layout (appended), which the dashboard
+    queries read.
+
     By default the job is map-only: each input task writes the folders its
     lines fall in, which suits input stored in time order (each task covers
     a few hours).  ``cluster_files`` adds one shuffle that clusters lines by
     folder (Spark's rebalance, which also splits an oversized folder), so
     input in any order still yields few, well-sized files per folder.
     """
-    rows = routed(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    # The input is read once: every output below comes from this cache.
+    source = lines.select("run_id", "seq", "emitted_ts", "value") \
+                  .persist(StorageLevel.MEMORY_AND_DISK)
+    rows = routed(source)
     obs = Observation("route_counters")
     try:
         observed = rows.observe(
@@ -61,17 +70,16 @@ def run_route_job(lines: DataFrame, output_root: str,
             written = written.hint("rebalance", "route", "bucket")
         written.write.mode("errorifexists").partitionBy("route", "bucket").text(output_root)
         if counters_path:
-            (rows.groupBy("run_id")
-             .agg(F.count_if(F.col("route") == "data").alias("success_counter"),
-                  F.count_if(F.col("route") == "errors").alias("error_counter"))
-             .write.mode("append").parquet(counters_path))
+            outcome_counters(source).write.mode("append").parquet(counters_path)
+        if metrics_table:
+            append_metric_samples(counter_samples(source), metrics_table)
         metrics = obs.get
         return RouteRun(output_root, counters_path, int(metrics["success_counter"]),
                         int(metrics["error_counter"]), "FINISHED")
     except Exception as exc:  # the run's outcome is reported, not swallowed
         return RouteRun(output_root, counters_path, 0, 0, "FAILED", str(exc)[:2000])
     finally:
-        rows.unpersist()
+        source.unpersist()
 
 
 def read_lines(spark: SparkSession, output_root: str, route: str | None = None) -> DataFrame:

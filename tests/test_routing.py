@@ -82,3 +82,13 @@ def test_last_counter_samples_equal_outcome_counters(spark, odd_dir):
     for r in queries.outcome_counters(spark, odd_dir).collect():
         assert last[(r.run_id, "success_counter")] == r.success_counter
         assert last[(r.run_id, "error_counter")] == r.error_counter
+
+
+def test_job_appends_counter_samples(spark, scratch):
+    from tallyflow.operators import metrics
+    run = rjob.run_route_job(_lines(spark), f"{scratch}/out", metrics_table=f"{scratch}/metrics")
+    assert run.state == "FINISHED"
+    samples = spark.read.parquet(f"{scratch}/metrics")
+    finals = {(r.job_id, r.counter): r.final_value for r in metrics.counter_finals(samples).collect()}
+    assert finals == {("r1", "success_counter"): 3.0, ("r1", "error_counter"): 1.0,
+                      ("r2", "success_counter"): 5.0, ("r2", "error_counter"): 1.0}
