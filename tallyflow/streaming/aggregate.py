@@ -224,7 +224,7 @@ def start_closing_totals(records: DataFrame, output_root: str, checkpoint: str,
 
     Without keeping state, every micro-batch:
 
-    1. writes its partial sums under ``<root>/partials/hour_index=<h>/batch_id=<n>``;
+    1. writes its partial sums under ``<root>/partials/day_index=<d>/batch_id=<n>``;
     2. advances the watermark, the newest message time seen so far (of the
        chosen topic), recorded per batch under ``<root>/marks``; a window is
        closed once the watermark reaches its end;
@@ -235,7 +235,7 @@ def start_closing_totals(records: DataFrame, output_root: str, checkpoint: str,
 
     No row is dropped: a late row re-emits its window with the corrected
     total, and the last emission of a window is its full total.  Reads of the
-    partials are pruned to the hours involved.  Every output is keyed by batch
+    partials are pruned to the days involved.  Every output is keyed by batch
     id, so a replayed batch replaces its own attempt.  Call
     ``flush_open_windows`` when a finite replay ends.
     """
@@ -252,11 +252,11 @@ def start_closing_totals(records: DataFrame, output_root: str, checkpoint: str,
     return _trigger(writer, trigger).start()
 
 
-_HOUR_US = 3_600_000_000
+_DAY_US = 86_400_000_000
 
 
-def _hour_index(ts):
-    return F.floor(F.unix_micros(ts) / F.lit(_HOUR_US)).cast("bigint")
+def _day_index(ts):
+    return F.floor(F.unix_micros(ts) / F.lit(_DAY_US)).cast("bigint")
 
 
 def _previous_mark(spark: SparkSession, output_root: str, batch_id: int) -> int | None:
@@ -277,12 +277,12 @@ def close_windows(rows: DataFrame, output_root: str, batch_id: int,
     newest = rows.agg(F.max(F.unix_micros("arrival_ts"))).first()[0]
     events = rows.where(F.col("reject_reason").isNull()).select("arrival_ts", "user", "counter")
     partial = (_partials(events, length_seconds)
-               .withColumn("hour_index", _hour_index(F.col("window_start")))
+               .withColumn("day_index", _day_index(F.col("window_start")))
                .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        # Clustered by hour so each hour folder gets few files per batch.
-        _overwrite_batch(partial.hint("rebalance", "hour_index"),
-                         f"{output_root}/partials", batch_id, "hour_index")
+        # Clustered by day so each day folder gets few files per batch.
+        _overwrite_batch(partial.hint("rebalance", "day_index"),
+                         f"{output_root}/partials", batch_id, "day_index")
         previous = _previous_mark(spark, output_root, batch_id)
         mark = max([x for x in (previous, newest) if x is not None], default=None)
         (spark.createDataFrame([(mark, batch_id)], "watermark_us BIGINT, batch_id BIGINT")
@@ -293,30 +293,30 @@ def close_windows(rows: DataFrame, output_root: str, batch_id: int,
         lo = previous if previous is not None else -(2 ** 62)
         end_us = F.unix_micros("window_start") + F.lit(length_us)
         late = (partial.where(end_us <= F.lit(lo))
-                .select("window_start", "user", "hour_index").distinct())
-        late_hours = [r.hour_index for r in late.select("hour_index").distinct().collect()]
+                .select("window_start", "user", "day_index").distinct())
+        late_days = [r.day_index for r in late.select("day_index").distinct().collect()]
         _emit_windows(spark, output_root, batch_id, length_us, lo, mark,
-                      late.drop("hour_index"), late_hours)
+                      late.drop("day_index"), late_days)
     finally:
         partial.unpersist()
 
 
 def _emit_windows(spark: SparkSession, output_root: str, batch_id: int, length_us: int,
                   lo: int, hi: int, late: DataFrame | None = None,
-                  late_hours: list[int] | None = None) -> None:
+                  late_days: list[int] | None = None) -> None:
     """Emit full totals of windows ending in (lo, hi], plus the ``late`` windows."""
     schema = ("window_start TIMESTAMP, user STRING, total BIGINT, messages BIGINT, "
-              "hour_index BIGINT, batch_id BIGINT")
+              "day_index BIGINT, batch_id BIGINT")
     partials = (spark.read.schema(schema).parquet(f"{output_root}/partials")
                 .where(F.col("batch_id") <= batch_id))
     end_us = F.unix_micros("window_start") + F.lit(length_us)
-    first_hour = max(lo, -(2 ** 62)) // _HOUR_US - 1
-    last_hour = hi // _HOUR_US + 1
-    closing = (partials.where((F.col("hour_index") >= first_hour)
-                              & (F.col("hour_index") <= last_hour))
+    first_day = max(lo, -(2 ** 62)) // _DAY_US - 1
+    last_day = hi // _DAY_US + 1
+    closing = (partials.where((F.col("day_index") >= first_day)
+                              & (F.col("day_index") <= last_day))
                .where((end_us > F.lit(lo)) & (end_us <= F.lit(hi))))
-    if late is not None and late_hours:
-        corrected = (partials.where(F.col("hour_index").isin(late_hours))
+    if late is not None and late_days:
+        corrected = (partials.where(F.col("day_index").isin(late_days))
                      .join(late, ["window_start", "user"], "left_semi"))
         closing = closing.unionByName(corrected).distinct()
     totals = (closing.groupBy("window_start", "user").agg(F.sum("total").alias("total"))
