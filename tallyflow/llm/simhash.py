@@ -109,7 +109,8 @@ def _spanning(prints: np.ndarray, distance: int) -> Iterator[tuple[int, np.ndarr
 def _link(distance: int):
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in runs(batches, "anchor", "block"):
-            ids, prints = table["id"].to_numpy(), table["fingerprint"].to_numpy()
+            ids = table["id"].to_numpy()
+            prints = table["fingerprint"].to_numpy().view(np.uint64)
             edges = starts(table, "anchor", "block")
             sizes = np.diff(edges)
             until = np.repeat(edges[1:], sizes)
