@@ -6,20 +6,29 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyflow.session import fresh_dir
 
-def share_groups(rows: DataFrame, key: str, member: str, limit: int) -> DataFrame:
+
+def share_groups(rows: DataFrame, key: str, member: str, limit: int,
+                 maybe_large: Column | None = None) -> DataFrame:
     """Bring the rows of each ``key`` together, at most about ``2 * limit`` at a time.
 
     A group of more than ``limit`` rows is sliced by a hash of ``member``, and
     each pair of slices forms a block of its own, so every two rows still meet
     in one block.  Adds ``slice`` (a row's own slice) and ``block``; the result
-    is partitioned and sorted by ``key`` and ``block``.
+    is partitioned and sorted by ``key`` and ``block``.  ``maybe_large`` may
+    name the only rows whose groups can be that large, which saves counting.
     """
-    large = (rows.groupBy(key).count().where(F.col("count") > limit)
-             .select(key, F.ceil(F.col("count") / limit).cast("int").alias("slices")))
+    counted = rows if maybe_large is None else rows.where(maybe_large)
+    path = f"{fresh_dir(rows.sparkSession, 'large-groups')}/sizes"
+    # Written first, so that Spark knows the size of this list when it plans the join.
+    (counted.groupBy(key).count().where(F.col("count") > limit)
+     .select(key, F.ceil(F.col("count") / limit).cast("int").alias("slices")).write.parquet(path))
+    large = rows.sparkSession.read.schema(
+        f"{key} {rows.schema[key].dataType.simpleString()}, slices INT").parquet(path)
     sliced = rows.join(large, key, "left").withColumn(
         "slice", F.when(F.col("slices").isNull(), 0)
         .otherwise(F.pmod(F.xxhash64(member), F.col("slices"))).cast("int"))

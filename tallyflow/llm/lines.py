@@ -26,6 +26,7 @@ from tallyflow.session import fresh_dir
 FEWEST_WORDS = 5
 BITMAP = 1 << 25
 SHORT_GROUP = 32
+ROWS_AT_ONCE = 64
 _KEY = "doc_id BIGINT, text_mark BIGINT, line INT, mark BIGINT, parity BIGINT"
 _MARKS = ["mark", "parity"]
 
@@ -65,41 +66,44 @@ def word_rarity(rows: DataFrame) -> np.ndarray:
     return rarity_classes(counts)
 
 
-def _lines(rows: DataFrame, classes: np.ndarray, wanted: np.ndarray | None) -> DataFrame:
-    """A row per line with its marks and its rarest words, or with all words if ``wanted``.
+def _lines(rows: DataFrame, classes: np.ndarray, wanted: np.ndarray | None = None) -> DataFrame:
+    """A row per line with its marks and its rarest words (``prefix``).
 
-    ``wanted`` is a bitmap of first marks; other lines are left out.  Without it, a task
-    gives the words of a repeated line only once.
+    ``wanted`` is a bitmap of marks: only its lines are returned, with all their
+    ``words`` as 32-bit hashes.
     """
-    spark = rows.sparkSession
-    shared = spark.sparkContext.broadcast((classes, wanted))
+    shared = rows.sparkSession.sparkContext.broadcast((classes, wanted))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes, wanted = shared.value
-        seen = np.zeros(BITMAP, bool)
         for batch in batches:
             ids, text_marks = batch["doc_id"].to_numpy(), batch["text_mark"].to_numpy()
             for sets in line_sets(_texts(batch), classes, FEWEST_WORDS):
                 mark, parity = sets.marks()
-                slot = mark & (BITMAP - 1)
                 sizes = sets.sizes
-                if wanted is None:
-                    kept = np.ones(len(mark), bool)
-                    taken = _prefixes(sizes)
-                else:
+                kept = np.ones(len(mark), bool)
+                if wanted is not None:
+                    slot = mark & (BITMAP - 1)
                     kept = (wanted[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
-                    taken = np.where(kept, sizes, 0)
+                taken = np.where(kept, _prefixes(sizes), 0)
                 place = np.arange(len(sets.words)) - np.repeat(sets.edges[:-1], sizes)
-                words = sets.words[place < np.repeat(taken, sizes)].view(np.int64)
+                prefix = sets.words[place < np.repeat(taken, sizes)].view(np.int64)
                 offsets = np.concatenate(([0], np.cumsum(taken[kept]))).astype(np.int32)
                 text = sets.text[kept]
-                yield pa.RecordBatch.from_pydict({
+                columns = {
                     "doc_id": ids[text], "text_mark": text_marks[text],
                     "line": sets.number[kept].astype(np.int32), "mark": mark[kept],
                     "parity": parity[kept], "size": sizes[kept].astype(np.int32),
-                    "words": pa.ListArray.from_arrays(offsets, words)})
+                    "prefix": pa.ListArray.from_arrays(offsets, prefix)}
+                if wanted is not None:
+                    short = sets.words.astype("<u4")
+                    columns["words"] = pa.array(
+                        [short[a:b].tobytes() for a, b in
+                         zip(sets.edges[:-1][kept], sets.edges[1:][kept])], pa.binary())
+                yield pa.RecordBatch.from_pydict(columns)
 
-    return rows.mapInArrow(read, f"{_KEY}, size INT, words ARRAY<BIGINT>")
+    more = "" if wanted is None else ", words BINARY"
+    return rows.mapInArrow(read, f"{_KEY}, size INT, prefix ARRAY<BIGINT>{more}")
 
 
 def _possible(sizes, places, parity, a, b) -> np.ndarray:
@@ -112,52 +116,71 @@ def _possible(sizes, places, parity, a, b) -> np.ndarray:
     return _enough(most, total)
 
 
-def _match(batches: Iterator[pa.RecordBatch], compare: bool) -> Iterator[pa.RecordBatch]:
-    """The lines of each word's group that have a possible partner there.
+def _maybe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines of each word's group that have a possible partner there."""
+    for table in runs(batches, "word", "block"):
+        mark, sizes, places = (table[c].to_numpy() for c in ("mark", "size", "place"))
+        parity = table["parity"].to_numpy().view(np.uint64)
+        edges = starts(table, "word", "block")
+        length = np.diff(edges)
+        found = np.zeros(len(table), bool)
 
-    With ``compare``, only lines with an earlier partner that is similar in full.
-    """
+        def check(a: np.ndarray, b: np.ndarray) -> None:
+            near = _possible(sizes, places, parity, a, b) & (
+                (mark[a] != mark[b]) | (parity[a] != parity[b]))
+            found[a[near]] = found[b[near]] = True
+
+        # Short groups are compared all at once: each row with the next, then the one after.
+        until = np.repeat(np.where(length <= SHORT_GROUP, edges[1:], 0), length)
+        rows = np.arange(len(table))
+        for lag in range(1, SHORT_GROUP):
+            rows = rows[rows + lag < until[rows]]
+            if not len(rows):
+                break
+            check(rows, rows + lag)
+        for k in np.flatnonzero(length > SHORT_GROUP):
+            # By size, so that each row's possible partners follow it closely.
+            group = edges[k] + np.argsort(sizes[edges[k]:edges[k + 1]], kind="stable")
+            size, odd = sizes[group], parity[group]
+            ends = np.searchsorted(size, size * 5 // 4, "right")
+            for at in range(0, len(group), ROWS_AT_ONCE):
+                own = np.arange(at, min(at + ROWS_AT_ONCE, len(group)))
+                later = np.arange(at, ends[own[-1]])
+                known = found[group[own]], found[group[later]]
+                for a, b in ((own[~known[0]], later), (own[known[0]], later[~known[1]])):
+                    # Similar sets differ in at most a ninth of their summed sizes.
+                    i, j = np.nonzero(np.bitwise_count(odd[a, None] ^ odd[b])
+                                      <= (size[a] // 4)[:, None])
+                    check(group[a[i]], group[b[j]])
+        yield pa.RecordBatch.from_pydict({"slot": np.unique(mark[found] & (BITMAP - 1))})
+
+
+def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines of each word's group that are similar to an earlier line there."""
     for table in runs(batches, "word", "block"):
+        sizes, places, lines, ids, texts = (
+            table[c].to_numpy() for c in ("size", "place", "line", "doc_id", "text_mark"))
+        parity = table["parity"].to_numpy().view(np.uint64)
+        words = table["words"]
         edges = starts(table, "word", "block")
-        mark, parity, sizes, places = (table[c].to_numpy() for c in
-                                       ("mark", "parity", "size", "place"))
-        odd = parity.view(np.uint64)
         found = np.zeros(len(table), bool)
-        if compare:
-            ids, texts, lines = (table[c].to_numpy() for c in ("doc_id", "text_mark", "line"))
-            words = table["words"].combine_chunks()
-            offsets, values = words.offsets.to_numpy(), words.values.to_numpy()
-        length = np.diff(edges)
-        if not compare:
-            # Short groups are compared all at once, each row with the next, then the second next.
-            until = np.repeat(np.where(length <= SHORT_GROUP, edges[1:], 0), length)
-            rows = np.arange(len(table))
-            for lag in range(1, SHORT_GROUP):
-                rows = rows[rows + lag < until[rows]]
-                if not len(rows):
-                    break
-                near = rows[_possible(sizes, places, odd, rows, rows + lag)]
-                near = near[(mark[near] != mark[near + lag]) | (odd[near] != odd[near + lag])]
-                found[near] = found[near + lag] = True
-        for k in np.flatnonzero(length > (1 if compare else SHORT_GROUP)):
-            order = np.arange(edges[k], edges[k + 1])
-            if compare:
-                order = order[np.lexsort((lines[order], texts[order], ids[order]))]
-            left = order
-            for i, row in enumerate(order.tolist()):
-                left = order[i + 1:][~found[order[i + 1:]]] if compare else left[~found[left]]
+        for k in np.flatnonzero(np.diff(edges) > 1):
+            left = np.arange(edges[k], edges[k + 1])
+            order = left[np.lexsort((lines[left], texts[left], ids[left]))]
+            sets = {}
+            for i, row in enumerate(order[:-1].tolist()):
+                left = order[i + 1:][~found[order[i + 1:]]]
                 if not len(left):
                     break
-                near = left[_possible(sizes, places, odd, row, left)]
-                if compare:
-                    own = values[offsets[row]:offsets[row + 1]]
-                    near = [r for r in near.tolist() if _enough(
-                        len(np.intersect1d(own, values[offsets[r]:offsets[r + 1]], True)),
-                        len(own) + sizes[r])]
-                    found[near] = True
-                elif ((mark[near] != mark[row]) | (parity[near] != parity[row])).any():
-                    found[near] = True
-        yield pa.RecordBatch.from_pydict({"mark": mark[found], "parity": parity[found]})
+                for other in left[_possible(sizes, places, parity, row, left)].tolist():
+                    for r in (row, other):
+                        if r not in sets:
+                            sets[r] = set(np.frombuffer(words[r].as_py(), "<u4").tolist())
+                    found[other] = _enough(len(sets[row] & sets[other]),
+                                           len(sets[row]) + len(sets[other]))
+        yield table.filter(pa.array(found)).select(_MARKS).combine_chunks().to_batches()[0] \
+            if found.any() else pa.RecordBatch.from_pydict({m: pa.array([], pa.int64())
+                                                            for m in _MARKS})
 
 
 def repeated_lines(docs: DataFrame, at_once: int = 20_000) -> DataFrame:
@@ -175,29 +198,29 @@ def repeated_lines(docs: DataFrame, at_once: int = 20_000) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
         F.xxhash64(F.col("text").cast("string")).alias("text_mark"))
     classes = word_rarity(rows)
-    _lines(rows, classes, None).write.parquet(f"{folder}/lines")
+    _lines(rows, classes).write.parquet(f"{folder}/lines")
     lines = spark.read.parquet(f"{folder}/lines")
+    # A word's class is above 40 bits of hash and never below that of its own count.
+    common = int(rarity_classes(np.array([at_once]))[0]) << 40
 
     def groups(sets: DataFrame, *more: str) -> DataFrame:
-        prefix = F.expr("slice(words, 1, size - CAST(ceil(size * 4 / 5) AS INT) + 1)")
-        spread = sets.select(*_MARKS, "size", *more, F.posexplode(prefix).alias("place", "word"))
-        return share_groups(spread, "word", "mark", at_once)
+        spread = sets.select(*_MARKS, "size", *more, F.posexplode("prefix").alias("place", "word"))
+        return share_groups(spread, "word", "mark", at_once, F.col("word") >= common)
 
-    maybe = (groups(lines).mapInArrow(lambda b: _match(b, False), "mark BIGINT, parity BIGINT")
-             .select(F.col("mark").bitwiseAND(F.lit(BITMAP - 1)).alias("slot")))
     # A bitmap of fixed size tells the next pass which lines to compare in full.
-    bits = (maybe.groupBy(F.shiftright("slot", 3).alias("byte"))
-            .agg(F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("slot").bitwiseAND(F.lit(7))
-                                          .cast("int"))).alias("bits")).toArrow())
+    bit = F.call_function("shiftleft", F.lit(1), F.col("slot").bitwiseAND(F.lit(7)).cast("int"))
+    bits = (groups(lines).mapInArrow(_maybe, "slot BIGINT")
+            .groupBy(F.shiftright("slot", 3).alias("byte")).agg(F.bit_or(bit).alias("bits"))
+            .toArrow())
     wanted = np.zeros(BITMAP // 8, np.uint8)
     wanted[bits["byte"].to_numpy()] = bits["bits"].to_numpy()
     _lines(rows, classes, wanted).write.parquet(f"{folder}/compared")
     place = F.struct("doc_id", "text_mark", "line")
     compared = (spark.read.parquet(f"{folder}/compared").groupBy(*_MARKS)
-                .agg(F.min(place).alias("at"), F.max("words").alias("words"),
-                     F.max("size").alias("size")).select(*_MARKS, "at.*", "words", "size"))
+                .agg(F.min(F.struct("doc_id", "text_mark", "line", "size", "prefix", "words"))
+                     .alias("at")).select(*_MARKS, "at.*"))
     similar = (groups(compared, "doc_id", "text_mark", "line", "words")
-               .mapInArrow(lambda b: _match(b, True), "mark BIGINT, parity BIGINT")
+               .mapInArrow(_similar, "mark BIGINT, parity BIGINT")
                .distinct().withColumn("similar", F.lit(True)))
     same = lines.groupBy(*_MARKS).agg(F.min(place).alias("at"), F.count("*").alias("lines"))
     needless = same.join(similar, _MARKS, "left").where("similar OR lines > 1")
