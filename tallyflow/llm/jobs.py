@@ -16,6 +16,7 @@ from tallyflow.llm.decontaminate import search_benchmark
 from tallyflow.llm.embeddings import near_duplicate_vectors
 from tallyflow.llm.lines import deduplicate_lines
 from tallyflow.llm.packing import pack_documents
+from tallyflow.llm.pii import find_personal_data
 from tallyflow.llm.quality import Network, score_documents, train_classifier
 from tallyflow.llm.records import read_records, record_digests, write_records
 from tallyflow.llm.simhash import near_duplicates
@@ -84,3 +85,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     network = quality_network(docs, read(spark, data_dir, "labels"))
     return score_documents(docs, network, threshold=0.3).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document, disguised or not."""
+    return find_personal_data(read(spark, data_dir, "documents"))

@@ -24,6 +24,7 @@ FILTERS = 48
 HIDDEN = 24
 SPOTS = HALF // STEP
 BATCH_BYTES = 1 << 20
+TRAINING_BYTES = 1 << 18
 
 
 def _byte_codes() -> np.ndarray:
@@ -118,8 +119,13 @@ def fit(texts: list[bytes], good: np.ndarray, epochs: int = 6, batch: int = 64,
         raise ValueError("training needs documents of both labels")
     network, rng = Network.fresh(seed), np.random.default_rng(seed)
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in network.weights()]
-    order = np.argsort([len(t) for t in texts], kind="stable")
-    batches = [order[i:i + batch] for i in range(0, len(order), batch)]
+    batches, size = [[]], 0
+    for i in np.argsort([len(t) for t in texts], kind="stable").tolist():
+        size += len(texts[i])
+        if len(batches[-1]) == batch or batches[-1] and size > TRAINING_BYTES:
+            batches.append([])
+            size = len(texts[i])
+        batches[-1].append(i)
     step, steps = 0, epochs * len(batches)
     for _ in range(epochs):
         for rows in (batches[i] for i in rng.permutation(len(batches))):
