@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of node ids, in any order and number; nulls and
     links of a node to itself are ignored.  Returns ``node`` and ``component``
-    for every node with a link.
+    for every node with a link, except the smallest of each component itself.
 
     Each round hangs a node's larger neighbours, then its smaller ones, below
     the smallest of them, until every component is a star.  Nothing but two

@@ -4,10 +4,9 @@ An exact set-similarity join on the words of lines.  Words are ordered by how
 rare they are in all documents.  Two sets with a Jaccard similarity of at least
 0.8 share a word among the first fifth or so of either, so lines meet only in
 the groups of those words.  There the lengths, the places of the shared word
-and a bitmap of the words' parities rule out most pairs.  Lines that are left
-with a partner are read again and compared in full, in the order of the corpus.
-Each group reports lines, never pairs, so a large group of near copies costs
-no more than its size.
+and a bitmap of the words' parities rule out most pairs.  The lines that the
+rest connect are read again and compared in full, in the order of the corpus.
+A large group reports no more pairs than it takes to connect it.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.llm.blocks import runs, share_groups, starts
+from tallyflow.llm.components import connected_components
 from tallyflow.llm.linesets import SLOTS, line_sets, rarity_classes, word_hashes
 from tallyflow.session import fresh_dir
 
@@ -27,6 +27,7 @@ FEWEST_WORDS = 5
 BITMAP = 1 << 25
 SHORT_GROUP = 32
 ROWS_AT_ONCE = 64
+WIDE = 16  # 64-bit words of the second bitmap, for lines that are compared in full
 _KEY = "doc_id BIGINT, text_mark BIGINT, line INT, mark BIGINT, parity BIGINT"
 _MARKS = ["mark", "parity"]
 
@@ -67,10 +68,10 @@ def word_rarity(rows: DataFrame) -> np.ndarray:
 
 
 def _lines(rows: DataFrame, classes: np.ndarray, wanted: np.ndarray | None = None) -> DataFrame:
-    """A row per line with its marks and its rarest words (``prefix``).
+    """A row per line with its marks and the numbers of its rarest words (``prefix``).
 
-    ``wanted`` is a bitmap of marks: only its lines are returned, with all their
-    ``words`` as 32-bit hashes.
+    ``wanted`` is a bitmap of marks: only its lines are returned, with 32-bit
+    hashes of all their ``words`` instead.
     """
     shared = rows.sparkSession.sparkContext.broadcast((classes, wanted))
 
@@ -81,55 +82,54 @@ def _lines(rows: DataFrame, classes: np.ndarray, wanted: np.ndarray | None = Non
             for sets in line_sets(_texts(batch), classes, FEWEST_WORDS):
                 mark, parity = sets.marks()
                 sizes = sets.sizes
-                kept = np.ones(len(mark), bool)
-                if wanted is not None:
+                kept = slice(None)
+                if wanted is None:
+                    taken = _prefixes(sizes)
+                    place = np.arange(len(sets.words)) - np.repeat(sets.edges[:-1], sizes)
+                    offsets = np.concatenate(([0], np.cumsum(taken))).astype(np.int32)
+                    words = pa.ListArray.from_arrays(
+                        offsets, sets.words[place < np.repeat(taken, sizes)].view(np.int64))
+                else:
                     slot = mark & (BITMAP - 1)
-                    kept = (wanted[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
-                taken = np.where(kept, _prefixes(sizes), 0)
-                place = np.arange(len(sets.words)) - np.repeat(sets.edges[:-1], sizes)
-                prefix = sets.words[place < np.repeat(taken, sizes)].view(np.int64)
-                offsets = np.concatenate(([0], np.cumsum(taken[kept]))).astype(np.int32)
+                    kept = wanted[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1
+                    short = sets.words.astype("<u4")
+                    words = pa.array([short[a:b].tobytes() for a, b in
+                                      zip(sets.edges[:-1][kept], sets.edges[1:][kept])], pa.binary())
                 text = sets.text[kept]
-                columns = {
+                yield pa.RecordBatch.from_pydict({
                     "doc_id": ids[text], "text_mark": text_marks[text],
                     "line": sets.number[kept].astype(np.int32), "mark": mark[kept],
                     "parity": parity[kept], "size": sizes[kept].astype(np.int32),
-                    "prefix": pa.ListArray.from_arrays(offsets, prefix)}
-                if wanted is not None:
-                    short = sets.words.astype("<u4")
-                    columns["words"] = pa.array(
-                        [short[a:b].tobytes() for a, b in
-                         zip(sets.edges[:-1][kept], sets.edges[1:][kept])], pa.binary())
-                yield pa.RecordBatch.from_pydict(columns)
+                    "prefix" if wanted is None else "words": words})
 
-    more = "" if wanted is None else ", words BINARY"
-    return rows.mapInArrow(read, f"{_KEY}, size INT, prefix ARRAY<BIGINT>{more}")
+    last = "prefix ARRAY<BIGINT>" if wanted is None else "words BINARY"
+    return rows.mapInArrow(read, f"{_KEY}, size INT, {last}")
 
 
-def _possible(sizes, places, parity, a, b) -> np.ndarray:
-    """Whether rows ``a`` and ``b`` of a group may be similar, by length, place and bitmap."""
+def _possible(sizes, parity, a, b, places=None) -> np.ndarray:
+    """Whether rows ``a`` and ``b`` may be similar, by bitmap, length and place of a shared word."""
     total = sizes[a] + sizes[b]
-    # Words before and after the shared one bound what else is shared.
-    most = (np.minimum(places[a], places[b]) + 1
-            + np.minimum(sizes[a] - places[a], sizes[b] - places[b]) - 1)
-    most = np.minimum(most, (total - np.bitwise_count(parity[a] ^ parity[b])) // 2)
-    return _enough(most, total)
+    # Similar sets differ in at most a ninth of their summed sizes.
+    near = np.bitwise_count(parity[a] ^ parity[b]) <= total // 9
+    left = np.flatnonzero(near)
+    a, b, total = a[left] if np.ndim(a) else a, b[left], total[left]
+    most = np.minimum(sizes[a], sizes[b])
+    if places is not None:
+        # Words before and after the shared one bound what else is shared.
+        most = np.minimum(most, np.minimum(places[a], places[b])
+                          + np.minimum(sizes[a] - places[a], sizes[b] - places[b]))
+    near[left] = _enough(most, total)
+    return near
 
 
 def _maybe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The lines of each word's group that have a possible partner there."""
+    """Links that connect the lines of each word's group that may be similar."""
     for table in runs(batches, "word", "block"):
         mark, sizes, places = (table[c].to_numpy() for c in ("mark", "size", "place"))
         parity = table["parity"].to_numpy().view(np.uint64)
         edges = starts(table, "word", "block")
         length = np.diff(edges)
-        found = np.zeros(len(table), bool)
-
-        def check(a: np.ndarray, b: np.ndarray) -> None:
-            near = _possible(sizes, places, parity, a, b) & (
-                (mark[a] != mark[b]) | (parity[a] != parity[b]))
-            found[a[near]] = found[b[near]] = True
-
+        links = []
         # Short groups are compared all at once: each row with the next, then the one after.
         until = np.repeat(np.where(length <= SHORT_GROUP, edges[1:], 0), length)
         rows = np.arange(len(table))
@@ -137,50 +137,68 @@ def _maybe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = rows[rows + lag < until[rows]]
             if not len(rows):
                 break
-            check(rows, rows + lag)
+            near = rows[_possible(sizes, parity, rows, rows + lag, places)]
+            links.append((mark[near], mark[near + lag]))
         for k in np.flatnonzero(length > SHORT_GROUP):
             # By size, so that each row's possible partners follow it closely.
             group = edges[k] + np.argsort(sizes[edges[k]:edges[k + 1]], kind="stable")
-            size, odd = sizes[group], parity[group]
-            ends = np.searchsorted(size, size * 5 // 4, "right")
-            for at in range(0, len(group), ROWS_AT_ONCE):
-                own = np.arange(at, min(at + ROWS_AT_ONCE, len(group)))
-                later = np.arange(at, ends[own[-1]])
-                known = found[group[own]], found[group[later]]
-                for a, b in ((own[~known[0]], later), (own[known[0]], later[~known[1]])):
-                    # Similar sets differ in at most a ninth of their summed sizes.
-                    i, j = np.nonzero(np.bitwise_count(odd[a, None] ^ odd[b])
-                                      <= (size[a] // 4)[:, None])
-                    check(group[a[i]], group[b[j]])
-        yield pa.RecordBatch.from_pydict({"slot": np.unique(mark[found] & (BITMAP - 1))})
+            links += [(mark[group[a:a + 1]], mark[group[b:b + 1]])
+                      for a, b in _spanning(sizes[group], parity[group], places[group])]
+        if links:
+            a, b = (np.concatenate(side) for side in zip(*links))
+            pairs = np.unique(np.stack([a, b], 1)[a != b], axis=0)
+            yield pa.RecordBatch.from_pydict({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+
+def _spanning(sizes, parity, places) -> Iterator[tuple[int, int]]:
+    """Few pairs that connect all rows, sorted by size, which possible pairs connect."""
+    part = np.arange(len(sizes))
+    ends = np.searchsorted(sizes, sizes * 5 // 4, "right")
+    for at in range(0, len(sizes), ROWS_AT_ONCE):
+        own = np.arange(at, min(at + ROWS_AT_ONCE, len(sizes)))
+        later = np.arange(at, ends[own[-1]])
+        i, j = np.nonzero((np.bitwise_count(parity[own, None] ^ parity[later])
+                           <= (sizes[own] // 4)[:, None]) & (part[own, None] != part[later]))
+        near = _possible(sizes, parity, own[i], later[j], places)
+        i, j = own[i[near]], later[j[near]]
+        for row in np.unique(i).tolist():
+            parts, first = np.unique(part[j[i == row]], return_index=True)
+            new = parts != part[row]
+            if new.any():
+                yield from ((row, b) for b in j[i == row][first[new]].tolist())
+                part[np.isin(part, parts[new])] = part[row]
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The lines of each word's group that are similar to an earlier line there."""
-    for table in runs(batches, "word", "block"):
-        sizes, places, lines, ids, texts = (
-            table[c].to_numpy() for c in ("size", "place", "line", "doc_id", "text_mark"))
+    """The lines of each group that are similar to an earlier line there."""
+    for table in runs(batches, "component", "block"):
+        sizes, lines, ids, texts = (
+            table[c].to_numpy() for c in ("size", "line", "doc_id", "text_mark"))
         parity = table["parity"].to_numpy().view(np.uint64)
-        words = table["words"]
-        edges = starts(table, "word", "block")
+        words = table["words"].to_pylist()
+        hashes = np.frombuffer(b"".join(words), "<u4")
+        wide = np.zeros((len(table), WIDE), np.uint64)
+        np.bitwise_xor.at(wide, (np.repeat(np.arange(len(table)), sizes), hashes // 64 % WIDE),
+                          np.uint64(1) << (hashes % 64).astype(np.uint64))
+        edges = starts(table, "component", "block")
         found = np.zeros(len(table), bool)
         for k in np.flatnonzero(np.diff(edges) > 1):
-            left = np.arange(edges[k], edges[k + 1])
-            order = left[np.lexsort((lines[left], texts[left], ids[left]))]
-            sets = {}
+            order = np.arange(edges[k], edges[k + 1])
+            order = order[np.lexsort((lines[order], texts[order], ids[order]))]
+            sets: dict[int, set[int]] = {}
             for i, row in enumerate(order[:-1].tolist()):
                 left = order[i + 1:][~found[order[i + 1:]]]
                 if not len(left):
                     break
-                for other in left[_possible(sizes, places, parity, row, left)].tolist():
+                near = left[_possible(sizes, parity, row, left)]
+                apart = np.bitwise_count(wide[near] ^ wide[row]).sum(axis=1, dtype=np.int64)
+                for other in near[apart <= (sizes[near] + sizes[row]) // 9].tolist():
                     for r in (row, other):
                         if r not in sets:
-                            sets[r] = set(np.frombuffer(words[r].as_py(), "<u4").tolist())
+                            sets[r] = set(np.frombuffer(words[r], "<u4").tolist())
                     found[other] = _enough(len(sets[row] & sets[other]),
                                            len(sets[row]) + len(sets[other]))
-        yield table.filter(pa.array(found)).select(_MARKS).combine_chunks().to_batches()[0] \
-            if found.any() else pa.RecordBatch.from_pydict({m: pa.array([], pa.int64())
-                                                            for m in _MARKS})
+        yield pa.RecordBatch.from_pydict({m: table[m].to_numpy()[found] for m in _MARKS})
 
 
 def repeated_lines(docs: DataFrame, at_once: int = 20_000) -> DataFrame:
@@ -203,23 +221,27 @@ def repeated_lines(docs: DataFrame, at_once: int = 20_000) -> DataFrame:
     # A word's class is above 40 bits of hash and never below that of its own count.
     common = int(rarity_classes(np.array([at_once]))[0]) << 40
 
-    def groups(sets: DataFrame, *more: str) -> DataFrame:
-        spread = sets.select(*_MARKS, "size", *more, F.posexplode("prefix").alias("place", "word"))
-        return share_groups(spread, "word", "mark", at_once, F.col("word") >= common)
-
+    words = lines.select(*_MARKS, "size", F.posexplode("prefix").alias("place", "word"))
+    groups = connected_components(
+        share_groups(words, "word", "mark", at_once, F.col("word") >= common)
+        .mapInArrow(_maybe, "a BIGINT, b BIGINT"))
     # A bitmap of fixed size tells the next pass which lines to compare in full.
-    bit = F.call_function("shiftleft", F.lit(1), F.col("slot").bitwiseAND(F.lit(7)).cast("int"))
-    bits = (groups(lines).mapInArrow(_maybe, "slot BIGINT")
-            .groupBy(F.shiftright("slot", 3).alias("byte")).agg(F.bit_or(bit).alias("bits"))
-            .toArrow())
+    slot = F.col("mark").bitwiseAND(F.lit(BITMAP - 1))
+    bit = F.call_function("shiftleft", F.lit(1), slot.bitwiseAND(F.lit(7)).cast("int"))
+    marks = groups.select(F.col("node").alias("mark"), "component")
+    linked = marks.select("mark").union(marks.select("component"))
+    bits = (linked.groupBy(F.shiftright(slot, 3).alias("byte"))
+            .agg(F.bit_or(bit).alias("bits")).toArrow())
     wanted = np.zeros(BITMAP // 8, np.uint8)
     wanted[bits["byte"].to_numpy()] = bits["bits"].to_numpy()
     _lines(rows, classes, wanted).write.parquet(f"{folder}/compared")
     place = F.struct("doc_id", "text_mark", "line")
-    compared = (spark.read.parquet(f"{folder}/compared").groupBy(*_MARKS)
-                .agg(F.min(F.struct("doc_id", "text_mark", "line", "size", "prefix", "words"))
-                     .alias("at")).select(*_MARKS, "at.*"))
-    similar = (groups(compared, "doc_id", "text_mark", "line", "words")
+    marks = marks.union(marks.select("component", "component")).distinct()
+    compared = (spark.read.parquet(f"{folder}/compared").join(marks, "mark")
+                .groupBy("component", *_MARKS)
+                .agg(F.min(F.struct("doc_id", "text_mark", "line", "size", "words")).alias("at"))
+                .select("component", *_MARKS, "at.*"))
+    similar = (share_groups(compared, "component", "mark", at_once)
                .mapInArrow(_similar, "mark BIGINT, parity BIGINT")
                .distinct().withColumn("similar", F.lit(True)))
     same = lines.groupBy(*_MARKS).agg(F.min(place).alias("at"), F.count("*").alias("lines"))

@@ -13,7 +13,7 @@ from itertools import chain
 import numpy as np
 
 SLOTS = 1 << 16
-MOST_LINES = 1 << 16
+MOST_LINES = 1 << 13
 
 
 def word_hashes(words: Iterable[bytes], count: int) -> np.ndarray:

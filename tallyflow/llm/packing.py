@@ -121,9 +121,10 @@ def _pack(capacity: int, round_no: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        table = pa.Table.from_batches(list(batches))
-        if not len(table):
+        held = [batch for batch in batches if len(batch)]
+        if not held:
             return
+        table = pa.Table.from_batches(held)
         lengths = table["length"].to_numpy()
         bins = best_fit_decreasing(lengths, capacity)
         order = np.argsort(bins, kind="stable")

@@ -174,10 +174,10 @@ def disguised(text: str) -> list[Span]:
 
 
 def personal_data(text: str | None) -> tuple[list[Span], list[Span]]:
-    """The plain identifiers, and all: disguised ones are added where no plain one lies."""
+    """The plain identifiers, and all: disguised ones are added unless a plain one covers them."""
     plain = identifiers(text or "")
     more = [s for s in disguised(text or "")
-            if not any(s[1] < p[2] and p[1] < s[2] for p in plain)]
+            if not any(p[1] <= s[1] and s[2] <= p[2] for p in plain)]
     return plain, sorted([*plain, *more], key=lambda s: (KINDS.index(s[0]), s[1]))
 
 

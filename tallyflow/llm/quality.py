@@ -23,7 +23,7 @@ HALF = 128       # half a chunk: neighbouring chunks share one half
 FILTERS = 48
 HIDDEN = 24
 SPOTS = HALF // STEP
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 18
 TRAINING_BYTES = 1 << 18
 
 
@@ -67,8 +67,9 @@ class Network:
         for text, first in zip(texts, ((ends - halves) * HALF).tolist()):
             raw[first:first + len(text)] = np.frombuffer(text, np.uint8)
         coded = _CODES.take(raw, axis=0).reshape(-1, STEP * CODE)
-        response = coded @ self.filters[:STEP * CODE]
-        response[:-1] += coded[1:] @ self.filters[STEP * CODE:]
+        after = np.concatenate([coded[1:], np.zeros((1, STEP * CODE), np.float32)])
+        after[ends * SPOTS - 1] = 0  # no filter reaches into the next text
+        response = coded @ self.filters[:STEP * CODE] + after @ self.filters[STEP * CODE:]
         response = response.reshape(-1, SPOTS, FILTERS)
         best = response.max(axis=1)
         # A chunk is two neighbouring halves of one text; a short text is one half.
@@ -83,7 +84,7 @@ class Network:
         mean = np.add.reduceat(hidden, first) / chunks[:, None].astype(np.float32)
         logits = np.concatenate([top, mean], 1) @ self.out + self.out_bias
         return 1 / (1 + np.exp(-np.clip(logits, -30, 30))), {
-            "coded": coded, "response": response, "best": best, "left": left, "right": right,
+            "coded": coded, "after": after, "response": response, "best": best, "left": left, "right": right,
             "pooled": pooled, "hidden": hidden, "top": top, "mean": mean, "chunks": chunks}
 
     def gradients(self, error: np.ndarray, seen: dict) -> list[np.ndarray]:
@@ -99,9 +100,8 @@ class Network:
         np.add.at(d_best, seen["left"], d_pooled * from_left)
         np.add.at(d_best, seen["right"], d_pooled * ~from_left)
         spot = seen["response"].argmax(axis=1) + np.arange(len(d_best))[:, None] * SPOTS
-        coded = np.concatenate([seen["coded"], np.zeros((1, STEP * CODE), np.float32)])
-        d_filters = np.concatenate([np.einsum("hf,hfc->cf", d_best, coded[spot]),
-                                    np.einsum("hf,hfc->cf", d_best, coded[spot + 1])])
+        d_filters = np.concatenate([np.einsum("hf,hfc->cf", d_best, seen[part][spot])
+                                    for part in ("coded", "after")])
         return [d_filters, seen["pooled"].T @ d_hidden, d_hidden.sum(0),
                 np.concatenate([top, seen["mean"]], 1).T @ error, error.sum(keepdims=True)]
 
