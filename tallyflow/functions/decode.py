@@ -42,10 +42,13 @@ _JSON_OPTIONS = {
     "allowComments": "false",
 }
 
-# The last "user" key followed by a number token.  Inside JSON strings every
-# quote is escaped, so only a real key can match; a greedy prefix finds the
-# last occurrence, the one a repeated field keeps.
-_USER_NUMBER = r'(?s).*"user"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+# The first object of a message whose fields hold no objects; braces in strings do not end it.
+_FIRST_OBJECT = r'(?s)\A\s*\{(?:[^"}]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+\}'
+# Its last "user" key followed by a number token, whose letters may be escaped.
+# Inside JSON strings every quote is escaped, so only a real key can match; a
+# greedy prefix finds the last occurrence, the one a repeated field keeps.
+_USER_KEY = "".join(rf"(?:{c}|\\u00{ord(c):x})" for c in "user")
+_USER_NUMBER = rf'(?s).*"{_USER_KEY}"\s*:\s*(-?[0-9][0-9.eE+-]*)'
 
 INT32_MIN = -(2 ** 31)
 INT32_MAX = 2 ** 31 - 1
@@ -105,7 +108,8 @@ def decode(df: DataFrame, raw: str = "raw", forms: bool = False) -> DataFrame:
         _kind_of(F.schema_of_variant(counter_v), counter_v).alias("ck"),
         F.try_variant_get(user_v, "$", "string").alias("u_text"),
         F.when(F.schema_of_variant(user_v).rlike("^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"),
-               F.regexp_extract(F.col(raw), _USER_NUMBER, 1)).alias("u_token"),
+               F.regexp_extract(F.regexp_extract(F.col(raw), _FIRST_OBJECT, 0),
+                                _USER_NUMBER, 1)).alias("u_token"),
         F.try_variant_get(counter_v, "$", "bigint").alias("c_long"),
         F.try_variant_get(counter_v, "$", "double").alias("c_double"),
         F.regexp_replace(F.try_variant_get(counter_v, "$", "string"),

@@ -7,7 +7,7 @@ scoring is a join against it; nothing is fitted on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.text import utc_day, utc_hour, utc_hour_of_day
@@ -76,9 +76,9 @@ def error_share_anomalies(lines: DataFrame, z_threshold: float = 4.0) -> DataFra
     """Hours whose routed-line error share departs from the usual share for
     that weekday and hour of day.
 
-    The profile pools the history of one (weekday, hour) cell; with fewer
-    than two past days in a cell it pools the same hour of day over all
-    weekdays.  An hour is flagged when its error count is more than
+    The profile pools the other days of one (weekday, hour) cell; with fewer
+    than two of them it pools the same hour of day over all weekdays.  The
+    judged hour is never part of its own profile.  An hour is flagged when its error count is more than
     ``z_threshold`` binomial standard deviations from the profile's rate.
     """
     ok = is_ok(F.col("value"))
@@ -92,8 +92,12 @@ def error_share_anomalies(lines: DataFrame, z_threshold: float = 4.0) -> DataFra
     by_hod = (hourly.groupBy("hod")
               .agg(F.sum("errors").alias("hod_errors"), F.sum("lines").alias("hod_lines")))
     scored = hourly.join(cell, ["weekday", "hod"]).join(by_hod, ["hod"])
-    rate = F.when(F.col("cell_days") >= 2, F.col("cell_errors") / F.col("cell_lines")) \
-            .otherwise(F.col("hod_errors") / F.col("hod_lines"))
+
+    def others(prefix: str) -> Column:
+        return F.try_divide(F.col(f"{prefix}_errors") - F.col("errors"),
+                            F.col(f"{prefix}_lines") - F.col("lines"))
+
+    rate = F.when(F.col("cell_days") > 2, others("cell")).otherwise(others("hod"))
     expected = F.col("lines") * F.col("expected_share")
     sd = F.sqrt(F.col("lines") * F.col("expected_share") * (1 - F.col("expected_share")))
     return (scored.withColumn("expected_share", rate)

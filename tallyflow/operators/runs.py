@@ -137,7 +137,8 @@ def running_per_step(spark: SparkSession, status: DataFrame, start: dt.datetime
     """
     lo, step = _micros(start), step_seconds * 1_000_000
     n = (_micros(end) - lo) // step
-    runs = run_intervals(status, open_end)
+    # A run that starts after the end given to open runs has no time in range.
+    runs = run_intervals(status, open_end).where(F.col("start_ts") < F.col("end_ts"))
 
     def first_index(ts):
         return F.greatest(F.ceil((F.unix_micros(ts) - F.lit(lo)) / F.lit(step)), F.lit(0)) \

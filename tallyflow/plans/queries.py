@@ -500,13 +500,6 @@ def run_status_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- streaming aggregate ---------------------------------------------------------------
 
-def _cores(spark: SparkSession) -> int:
-    try:
-        return spark.sparkContext.defaultParallelism
-    except Exception:  # Spark Connect: fall back to the shuffle width
-        return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "topic_records")
 
@@ -515,8 +508,7 @@ def aggregate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the streaming aggregate over the topic table, emitting each window's
     JSON line once it closes, and return the final totals with their lines."""
     root = fresh_dir(spark, "aggregate-job")
-    stream = sagg.spread_stream(_topic_stream(spark, data_dir), _cores(spark))
-    q = sagg.start_closing_totals(stream, f"{root}/out", f"{root}/checkpoint")
+    q = sagg.start_closing_totals(_topic_stream(spark, data_dir), f"{root}/out", f"{root}/checkpoint")
     q.awaitTermination()
     # The replay is finite: windows still open at its end close now.
     sagg.flush_open_windows(spark, f"{root}/out")
@@ -528,7 +520,7 @@ def resumable_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_dir(spark, "resumable")
     for _ in range(2):
         q = sagg.start_window_totals(_topic_stream(spark, data_dir), f"{root}/out",
-                                     f"{root}/checkpoint", partitions=_cores(spark))
+                                     f"{root}/checkpoint")
         q.awaitTermination()
     return sagg.read_window_totals(spark, f"{root}/out").select("window_start", "user", "total")
 
@@ -556,6 +548,6 @@ def watermarked_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-time windows whose watermark drops late rows."""
     root = fresh_dir(spark, "watermarked")
     q = sagg.start_watermarked_totals(_topic_stream(spark, data_dir), f"{root}/out",
-                                      f"{root}/checkpoint", partitions=_cores(spark))
+                                      f"{root}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{root}/out")

@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_ENVELOPE_SCHEMA = "records variant, _corrupt_record string"
+# Parsed after the body in one array: anything between the two voids the body.
+_END = "end of body"
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowNumericLeadingZeros": "false",
-    "columnNameOfCorruptRecord": "_corrupt_record",
 }
 _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
@@ -30,9 +30,16 @@ def _parse(posts: DataFrame) -> DataFrame:
     # Variant values must tolerate repeated keys (last wins), as the
     # message decoder does; otherwise one repeated field voids a whole body.
     posts.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = F.from_json(F.col("body"), _ENVELOPE_SCHEMA, _JSON_OPTIONS)
-    return posts.withColumn(
-        "__env", F.explode(F.array(parsed)))  # one-row generator: parse once
+    parsed = F.from_json(F.concat(F.lit("["), "body", F.lit(f', "{_END}"]')), "array<variant>",
+                         _JSON_OPTIONS)
+    parts = posts.withColumn("__parts", F.explode(F.array(parsed)))  # one-row generator: parse once
+    body = F.try_element_at("__parts", F.lit(1))
+    whole = F.coalesce((F.size("__parts") == 2) & _kind(body).startswith("OBJECT")
+                       & (F.try_variant_get(F.try_element_at("__parts", F.lit(2)), "$", "string")
+                          == _END), F.lit(False))
+    return parts.withColumn("__env", F.struct(
+        F.when(whole, F.try_variant_get(body, "$.records", "variant")).alias("records"),
+        whole.alias("whole"))).drop("__parts")
 
 
 def _reason(posts_parsed: DataFrame) -> Column:
@@ -41,7 +48,7 @@ def _reason(posts_parsed: DataFrame) -> Column:
     elements = F.try_variant_get(records, "$", "array<variant>")
     has_object = F.exists(elements, lambda e: F.schema_of_variant(e).startswith("OBJECT"))
     return (F.when(F.col("body").isNull() | F.col("body").rlike(r"^\s*\z"), F.lit("no_body"))
-            .when(env.isNull() | env["_corrupt_record"].isNotNull(), F.lit("malformed"))
+            .when(~env["whole"], F.lit("malformed"))
             .when(records.isNull() | ~_kind(records).startswith("ARRAY"), F.lit("no_records"))
             .when(~has_object, F.lit("empty")))
 

@@ -55,32 +55,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str,
                  files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table folder as a file stream with the table's schema.
+    """Read one table of ``folder`` as a file stream with the table's schema.
 
-    ``folder`` holds the table as one or more Parquet files whose names start
-    with ``name``; new files appended later are picked up by the stream.
+    The table may be one Parquet file or a folder of part files; files that
+    are appended to the folder later are picked up by the stream.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy per-row work at least one input partition per core.
-
-    A large input already scans as many splits, and is returned unchanged;
-    only an input with fewer partitions than the default parallelism (a
-    small file with a single row group) is spread round-robin first.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as is
-        return df
-    if partitions >= cores:
-        return df
-    return df.repartition(cores)
+    # As a pattern, the path may name a single file, which a stream otherwise refuses.
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")

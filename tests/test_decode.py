@@ -157,3 +157,13 @@ def test_parse_runs_once_in_aggregate_plan(spark, odd_dir):
     assert plan.count("from_json") == 1
     assert "schemaOfVariant" not in plan.split("Generate")[-1]
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_text_after_the_object_never_changes_the_user(spark):
+    # Made-up messages with text after the object or an escaped field name.
+    cases = {'{"user":1,"counter":1}{"user":2,"counter":2}': "1",
+             '{"user":"a}b","counter":1} {"user":7}': "a}b",
+             '{"counter":1,"user":2.50} "user":9': "2.50",
+             '{"\\u0075ser":2.50,"counter":1}': "2.50"}
+    rows = decode(spark.createDataFrame([(m,) for m in cases], "raw string")).collect()
+    assert {r.raw: r.user for r in rows} == cases

@@ -5,13 +5,14 @@ import json
 
 from tallyflow.functions.decode import decode
 from tallyflow.sources import bridge
+from tallyflow.sources.tables import BRIDGE_POSTS
 from tallyflow.operators.requests import duplicate_posts
 
 T = dt.datetime(2024, 3, 4, 10, 0, tzinfo=dt.timezone.utc)
 
 # Made-up request bodies covering each unpacking rule.
 BODIES = [
-    (1, '{"records":[{"value":{"user":"Marco","counter":"2"}}]}'),
+    (1, '{"records":[{"value":{"user":"odile","counter":"31"}}]}'),
     (2, '{"records":[{"key":"k","partition":3,"value":{"user":"a","counter":1,"counter":4}},'
         ' 7, {"value":null}, {"key":5,"partition":"x"}, {"value":"{\\"user\\":\\"b\\"}"}],'
         ' "extra":true}'),
@@ -19,7 +20,6 @@ BODIES = [
     (8, '{"records":{"value":1}}'), (9, '{"records":[]}'), (10, '{"records":[1, "x"]}'),
 ]
 
-
 def _posts(spark, bodies=BODIES):
     return spark.createDataFrame([(i, T, "user-counter-events", "application/json", b)
                                   for i, b in bodies],
@@ -30,7 +30,7 @@ def _posts(spark, bodies=BODIES):
 def test_unpack(spark):
     rows = {(r.post_id, r.record_index): r for r in bridge.unpack(_posts(spark)).collect()}
     assert set(rows) == {(1, 0), (2, 0), (2, 2), (2, 3), (2, 4)}
-    assert json.loads(rows[(1, 0)].value) == {"user": "Marco", "counter": "2"}
+    assert json.loads(rows[(1, 0)].value) == {"user": "odile", "counter": "31"}
     r = rows[(2, 0)]
     assert (r.key, r.partition) == ("k", 3)
     assert json.loads(r.value) == {"user": "a", "counter": 4}
@@ -105,3 +105,13 @@ def test_unpack_matches_brute_force(spark, data_root, folder):
         want, reason = _brute_unpack(body)
         assert sorted(got.get(pid, []), key=lambda x: x[0]) == want, pid
         assert reasons.get(pid) == reason, pid
+
+
+def test_text_after_the_envelope_is_malformed(spark):
+    # Made-up bodies: only the first and last are one JSON object.
+    bodies = ['{"records":[{"value":1}]}', '{"records":[{"value":1}]} x', '{"records":[{"value":1}]}]',
+              '{"records":[{"value":1}]},{}', '[{"records":[]}]', ' {"records":[{"value":1}]}\n']
+    posts = spark.createDataFrame([(i, None, "t", None, b) for i, b in enumerate(bodies)], BRIDGE_POSTS)
+    assert {r.post_id: r.reason for r in bridge.rejects(posts).collect()} == dict.fromkeys(
+        range(1, 5), "malformed")
+    assert sorted(r.post_id for r in bridge.unpack(posts).collect()) == [0, 5]

@@ -54,3 +54,19 @@ def test_state_history_collapses_repeats(spark):
     got = [(r.seq, r.state, r.since.minute) for r in
            runs.state_history(df).orderBy("seq").collect()]
     assert got == [(1, "RUNNING", 0), (2, "RESTARTING", 2), (3, "RUNNING", 3)]
+
+
+def test_a_run_that_starts_after_the_open_end_changes_no_count(spark):
+    # Made-up snapshots: one run lasts to the end, the other starts a minute after it.
+    from tallyflow.operators.runs import WEEK_END, WEEK_START, running_per_step
+    from tallyflow.sources.tables import JOB_STATUS
+
+    def snapshot(name, start):
+        ms = str(int(start.replace(tzinfo=dt.timezone.utc).timestamp() * 1000))
+        return (name, start, start, name, name, "RUNNING", ms, ms, None)
+
+    status = spark.createDataFrame([snapshot("a", WEEK_START.replace(tzinfo=None)),
+                                    snapshot("b", WEEK_END.replace(tzinfo=None) + dt.timedelta(minutes=1))],
+                                   JOB_STATUS)
+    counts = running_per_step(spark, status, open_end=WEEK_END + dt.timedelta(seconds=30)).collect()
+    assert {r.running for r in counts} == {1} and len(counts) == 7 * 24 * 60 + 1

@@ -10,6 +10,7 @@ from tallyflow.streaming import aggregate as sagg
 from tallyflow.streaming import routing as sroute
 from tallyflow.streaming import status as sstatus
 from tallyflow.operators import runs
+from tallyflow.plans import queries
 
 
 def _split(spark, src_dir, name, dest, parts):
@@ -23,9 +24,10 @@ def _split(spark, src_dir, name, dest, parts):
 
 
 def _publish(src_folder, dest_folder, name, i):
+    os.makedirs(os.path.join(dest_folder, f"{name}.parquet"), exist_ok=True)
     files = [f for f in os.listdir(src_folder) if f.endswith(".parquet")]
     for j, f in enumerate(files):
-        os.link(os.path.join(src_folder, f), os.path.join(dest_folder, f"{name}-{i}-{j}.parquet"))
+        os.link(os.path.join(src_folder, f), os.path.join(dest_folder, f"{name}.parquet", f"{i}-{j}.parquet"))
 
 
 def _rows(df):
@@ -98,7 +100,7 @@ def test_status_upserts_ignore_order_and_repeats(spark, odd_dir, scratch):
     # Batches arrive newest-first, and the first batch arrives twice.
     order = [2, 1, 0, 2]
     for n, i in enumerate(order):
-        _publish(staged[i], src, f"job_status_{n}", n)
+        _publish(staged[i], src, "job_status", n)
         sstatus.start_status_upserts(stream_table(spark, src, "job_status", 1),
                                      f"{scratch}/table", f"{scratch}/ckpt").awaitTermination()
     got = _rows(runs.current_status(sstatus.read_current(spark, f"{scratch}/table")))
@@ -140,3 +142,13 @@ def test_closing_windows_emit_once_and_correct_late_rows(spark, odd_dir, scratch
     # windows are emitted again only when late rows changed them.
     repeats = emitted.groupBy("window_start", "user").count().where("count > 1").count()
     assert repeats < emitted.select("window_start", "user").distinct().count()
+
+
+def test_streams_read_a_table_stored_as_part_files(spark, odd_dir, scratch):
+    names = {"topic_records": queries.resumable_window_sum, "job_status": queries.run_status_current}
+    for name in names:
+        read_table(spark, odd_dir, name).repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for name, query in names.items():
+        parts, single = query(spark, scratch), query(spark, odd_dir)
+        assert parts.count() == single.count() > 0
+        assert parts.exceptAll(single).isEmpty()
