@@ -4,7 +4,7 @@ An exact set-similarity join on the words of lines.  Words are ordered by how
 rare they are in all documents.  Two sets with a Jaccard similarity of at least
 0.8 share a word among the first fifth or so of either, so lines meet only in
 the groups of those words.  There the lengths, the places of the shared word
-and a bitmap of the words' parities rule out most pairs.  The lines that the
+and bitmaps of the words' parities rule out most pairs.  The lines that the
 rest connect are read again and compared in full, in the order of the corpus.
 A large group reports no more pairs than it takes to connect it.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.llm.blocks import runs, share_groups, starts
 from tallyflow.llm.components import connected_components
-from tallyflow.llm.linesets import SLOTS, line_sets, rarity_classes, word_hashes
+from tallyflow.llm.linesets import LONG, SLOTS, line_sets, rarity_classes, words_of
 from tallyflow.session import fresh_dir
 
 FEWEST_WORDS = 5
@@ -42,20 +42,15 @@ def _prefixes(sizes: np.ndarray) -> np.ndarray:
     return sizes - -(-4 * sizes // 5) + 1
 
 
-def _texts(batch: pa.RecordBatch) -> list[bytes]:
-    return [(t.as_py() or "").encode("utf-8", "replace") for t in batch["text"]]
-
-
 def word_rarity(rows: DataFrame) -> np.ndarray:
     """The rarity class of each of ``SLOTS`` hash slots, from all words of all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(SLOTS, np.int64)
         for batch in batches:
-            for text in _texts(batch):
-                words = text.lower().split()
-                slots = word_hashes(words, len(words)) & np.uint64(SLOTS - 1)
-                np.add.at(counts, slots.astype(np.int64), 1)
+            for words in words_of(batch["text"]):
+                slots = words.hashes() & np.uint64(SLOTS - 1)
+                counts += np.bincount(slots.astype(np.int64), minlength=SLOTS)
         slot = np.flatnonzero(counts)
         yield pa.RecordBatch.from_pydict({"slot": slot, "words": counts[slot]})
 
@@ -79,7 +74,7 @@ def _lines(rows: DataFrame, classes: np.ndarray, wanted: np.ndarray | None = Non
         classes, wanted = shared.value
         for batch in batches:
             ids, text_marks = batch["doc_id"].to_numpy(), batch["text_mark"].to_numpy()
-            for sets in line_sets(_texts(batch), classes, FEWEST_WORDS):
+            for sets in line_sets(batch["text"], classes, FEWEST_WORDS):
                 mark, parity = sets.marks()
                 sizes = sets.sizes
                 kept = slice(None)
@@ -96,18 +91,19 @@ def _lines(rows: DataFrame, classes: np.ndarray, wanted: np.ndarray | None = Non
                     words = pa.array([short[a:b].tobytes() for a, b in
                                       zip(sets.edges[:-1][kept], sets.edges[1:][kept])], pa.binary())
                 text = sets.text[kept]
+                last = {"words": words} if wanted is not None else {
+                    "wide": sets.wide_parities(), "prefix": words}
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": ids[text], "text_mark": text_marks[text],
                     "line": sets.number[kept].astype(np.int32), "mark": mark[kept],
-                    "parity": parity[kept], "size": sizes[kept].astype(np.int32),
-                    "prefix" if wanted is None else "words": words})
+                    "parity": parity[kept], "size": sizes[kept].astype(np.int32), **last})
 
-    last = "prefix ARRAY<BIGINT>" if wanted is None else "words BINARY"
+    last = "wide BINARY, prefix ARRAY<BIGINT>" if wanted is None else "words BINARY"
     return rows.mapInArrow(read, f"{_KEY}, size INT, {last}")
 
 
-def _possible(sizes, parity, a, b, places=None) -> np.ndarray:
-    """Whether rows ``a`` and ``b`` may be similar, by bitmap, length and place of a shared word."""
+def _possible(sizes, parity, a, b, places=None, wide=None) -> np.ndarray:
+    """Whether rows ``a`` and ``b`` may be similar, by bitmaps, length and place of a shared word."""
     total = sizes[a] + sizes[b]
     # Similar sets differ in at most a ninth of their summed sizes.
     near = np.bitwise_count(parity[a] ^ parity[b]) <= total // 9
@@ -118,7 +114,12 @@ def _possible(sizes, parity, a, b, places=None) -> np.ndarray:
         # Words before and after the shared one bound what else is shared.
         most = np.minimum(most, np.minimum(places[a], places[b])
                           + np.minimum(sizes[a] - places[a], sizes[b] - places[b]))
-    near[left] = _enough(most, total)
+    enough = _enough(most, total)
+    if wide is not None:
+        both = np.flatnonzero(enough & (np.minimum(sizes[a], sizes[b]) >= LONG))
+        apart = np.bitwise_count(wide[a[both]] ^ wide[b[both]]).sum(axis=1, dtype=np.int64)
+        enough[both] = apart <= total[both] // 9
+    near[left] = enough
     return near
 
 
@@ -127,6 +128,9 @@ def _maybe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in runs(batches, "word", "block"):
         mark, sizes, places = (table[c].to_numpy() for c in ("mark", "size", "place"))
         parity = table["parity"].to_numpy().view(np.uint64)
+        wide = np.zeros((len(table), 4), np.uint64)
+        wide[sizes >= LONG] = np.frombuffer(
+            b"".join(table["wide"].to_pylist()), np.uint64).reshape(-1, 4)
         edges = starts(table, "word", "block")
         length = np.diff(edges)
         links = []
@@ -137,20 +141,20 @@ def _maybe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = rows[rows + lag < until[rows]]
             if not len(rows):
                 break
-            near = rows[_possible(sizes, parity, rows, rows + lag, places)]
+            near = rows[_possible(sizes, parity, rows, rows + lag, places, wide)]
             links.append((mark[near], mark[near + lag]))
         for k in np.flatnonzero(length > SHORT_GROUP):
             # By size, so that each row's possible partners follow it closely.
             group = edges[k] + np.argsort(sizes[edges[k]:edges[k + 1]], kind="stable")
             links += [(mark[group[a:a + 1]], mark[group[b:b + 1]])
-                      for a, b in _spanning(sizes[group], parity[group], places[group])]
+                      for a, b in _spanning(sizes[group], parity[group], places[group], wide[group])]
         if links:
             a, b = (np.concatenate(side) for side in zip(*links))
             pairs = np.unique(np.stack([a, b], 1)[a != b], axis=0)
             yield pa.RecordBatch.from_pydict({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
-def _spanning(sizes, parity, places) -> Iterator[tuple[int, int]]:
+def _spanning(sizes, parity, places, wide) -> Iterator[tuple[int, int]]:
     """Few pairs that connect all rows, sorted by size, which possible pairs connect."""
     part = np.arange(len(sizes))
     ends = np.searchsorted(sizes, sizes * 5 // 4, "right")
@@ -159,14 +163,24 @@ def _spanning(sizes, parity, places) -> Iterator[tuple[int, int]]:
         later = np.arange(at, ends[own[-1]])
         i, j = np.nonzero((np.bitwise_count(parity[own, None] ^ parity[later])
                            <= (sizes[own] // 4)[:, None]) & (part[own, None] != part[later]))
-        near = _possible(sizes, parity, own[i], later[j], places)
+        near = _possible(sizes, parity, own[i], later[j], places, wide)
         i, j = own[i[near]], later[j[near]]
-        for row in np.unique(i).tolist():
-            parts, first = np.unique(part[j[i == row]], return_index=True)
-            new = parts != part[row]
-            if new.any():
-                yield from ((row, b) for b in j[i == row][first[new]].tolist())
-                part[np.isin(part, parts[new])] = part[row]
+        if not len(i):
+            continue
+        # A row hangs below its first partner, and so do its other partners.
+        below, first, which = np.unique(j, return_index=True, return_inverse=True)
+        heads, others = np.divmod(np.unique(i[first][which] * len(part) + i), len(part))
+        for a, b in zip(np.append(i[first], heads).tolist(), np.append(below, others).tolist()):
+            roots = []
+            for row in (a, b):
+                while part[row] != row:
+                    row = part[row]
+                roots.append(row)
+            if roots[0] != roots[1]:
+                part[max(roots)] = min(roots)
+                yield a, b
+        while (part != part[part]).any():
+            part = part[part]
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,7 +235,7 @@ def repeated_lines(docs: DataFrame, at_once: int = 20_000) -> DataFrame:
     # A word's class is above 40 bits of hash and never below that of its own count.
     common = int(rarity_classes(np.array([at_once]))[0]) << 40
 
-    words = lines.select(*_MARKS, "size", F.posexplode("prefix").alias("place", "word"))
+    words = lines.select(*_MARKS, "size", "wide", F.posexplode("prefix").alias("place", "word"))
     groups = connected_components(
         share_groups(words, "word", "mark", at_once, F.col("word") >= common)
         .mapInArrow(_maybe, "a BIGINT, b BIGINT"))

@@ -1,25 +1,94 @@
 """The lines of texts as sets of words in order of rarity.
 
 A word is a 48-bit number: its rarity class above 40 bits of its hash.  Every
-line sorts its words by that number, so all lines agree on the order.
+line sorts its words by that number, so all lines agree on the order.  Words
+are ASCII white space apart, and A-Z counts as lower case.  All words of some
+megabytes of text are hashed at once, without an object for each of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 
 SLOTS = 1 << 16
 MOST_LINES = 1 << 13
+LONG = 80  # words, from which 64 bits of parity tell too little
+TEXT_AT_ONCE = 1 << 22
+HASHED_AT_ONCE = 1 << 17
+_FACTOR = 0x9E3779B97F4A7C15
+_SPACES = np.frombuffer(b" \t\n\r\x0b\x0c", np.uint8)
 
 
-def word_hashes(words: Iterable[bytes], count: int) -> np.ndarray:
-    from xxhash import xxh64_intdigest
+def _byte_values() -> np.ndarray:
+    """An odd random number for each byte; none for white space."""
+    values = np.random.default_rng(1).integers(0, 1 << 64, 256, np.uint64) | np.uint64(1)
+    values[ord("A"):ord("Z") + 1] = values[ord("a"):ord("z") + 1]
+    values[_SPACES] = 0
+    return values
 
-    return np.fromiter(map(xxh64_intdigest, words), np.uint64, count)
+
+_VALUES = _byte_values()
+
+
+def _powers(factor: int, count: int) -> np.ndarray:
+    powers = np.full(count, factor, np.uint64)
+    powers[0] = 1
+    return np.cumprod(powers)
+
+
+_UP = _powers(_FACTOR, 2 * HASHED_AT_ONCE)
+_DOWN = _powers(pow(_FACTOR, -1, 1 << 64), 2 * HASHED_AT_ONCE)
+
+
+@dataclass
+class Words:
+    """The words of some texts, of which the first has the number ``first``."""
+
+    first: int
+    edges: np.ndarray   # where each text starts, and the end
+    text: np.ndarray    # the bytes of all
+    starts: np.ndarray  # where each word starts
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word: a polynomial of its bytes, mixed."""
+        found = np.empty(len(self.starts), np.uint64)
+        at = 0
+        while at < len(found):
+            low = self.starts[at]
+            until = max(at + 1, int(np.searchsorted(self.starts, low + HASHED_AT_ONCE)))
+            high = self.starts[until] if until < len(found) else len(self.text)
+            up = _UP if high - low <= len(_UP) else _powers(_FACTOR, high - low)
+            starts = self.starts[at:until] - low
+            sums = np.add.reduceat(_VALUES[self.text[low:high]] * up[:high - low], starts)
+            found[at:until] = sums * _DOWN[starts]
+            at = until
+        found ^= found >> np.uint64(32)
+        found *= np.uint64(0xD6E8FEB86659FD93)
+        return found ^ (found >> np.uint64(32))
+
+
+def words_of(texts: pa.Array) -> Iterator[Words]:
+    """The words of ``texts``, which has no nulls, some texts at a time."""
+    texts = texts.cast(pa.large_binary())
+    _, places, held = texts.buffers()
+    edges = np.frombuffer(places, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(held or b"", np.uint8)
+    first = 0
+    while first < len(texts):
+        last = int(np.searchsorted(edges, edges[first] + TEXT_AT_ONCE, "right")) - 1
+        last = min(max(last, first + 1), len(texts))
+        text, own = data[edges[first]:edges[last]], edges[first:last + 1] - edges[first]
+        inside = (_VALUES != 0)[text]
+        fresh = inside.copy()
+        fresh[1:] &= ~inside[:-1]
+        begin = own[own < len(text)]
+        fresh[begin] = inside[begin]
+        yield Words(first, own, text, np.flatnonzero(fresh))
+        first = last
 
 
 def rarity_classes(counts: np.ndarray) -> np.ndarray:
@@ -51,39 +120,48 @@ class LineSets:
         return (np.add.reduceat(mixed * mixed, first).view(np.int64),
                 np.bitwise_xor.reduceat(bits, first).view(np.int64))
 
-
-def line_sets(texts: list[bytes], classes: np.ndarray, fewest: int) -> Iterable[LineSets]:
-    """Sets of all lines with at least ``fewest`` different words, some texts at a time.
-
-    Words are split at ASCII white space and A-Z is lower-cased.
-    """
-    held, owner, number = [], [], []
-    for i, text in enumerate(texts):
-        for k, line in enumerate(text.lower().split(b"\n")):
-            words = line.split()
-            if len(words) >= fewest:
-                held.append(words)
-                owner.append(i)
-                number.append(k)
-                if len(held) == MOST_LINES:
-                    yield _sets(held, owner, number, classes, fewest)
-                    held, owner, number = [], [], []
-    if held:
-        yield _sets(held, owner, number, classes, fewest)
-
-
-def _sets(lines: list[list[bytes]], owner: list[int], number: list[int],
+    def wide_parities(self) -> pa.Array:
+        """The parity of the words per bit of 256, for lines of at least ``LONG`` words."""
+        long = self.sizes >= LONG
+        slot = self.words[np.repeat(long, self.sizes)] & np.uint64(255)
+        line = np.repeat(np.arange(long.sum()), self.sizes[long])
+        bits = np.zeros((long.sum(), 4), np.uint64)
+        np.bitwise_xor.at(bits, (line, (slot >> np.uint64(6)).astype(np.int64)),
+                          np.uint64(1) << (slot & np.uint64(63)))
+        edges = np.concatenate(([0], np.cumsum(long * 32))).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(long),
+                                     [None, pa.py_buffer(edges), pa.py_buffer(bits)])
+
+
+def line_sets(texts: pa.Array, classes: np.ndarray, fewest: int) -> Iterator[LineSets]:
+    """Sets of all lines with at least ``fewest`` different words, some lines at a time."""
+    for words in words_of(texts):
+        breaks = np.flatnonzero(words.text == ord("\n"))
+        lines = np.sort(np.concatenate((words.edges[:-1], breaks + 1)))
+        # Of lines that start at one place, all but the last are empty.
+        edges = np.searchsorted(words.starts, np.append(lines, len(words.text)))
+        first_lines = np.arange(len(words.edges) - 1) + np.searchsorted(breaks, words.edges[:-1])
+        long = np.flatnonzero(np.diff(edges) >= fewest)
+        owner = np.searchsorted(first_lines, long, "right") - 1
+        hashes = words.hashes()
+        for at in range(0, len(long), MOST_LINES):
+            own = slice(at, at + MOST_LINES)
+            sizes = edges[long[own] + 1] - edges[long[own]]
+            line = np.repeat(np.arange(len(sizes)), sizes)
+            place = np.arange(len(line)) + np.repeat(edges[long[own]] - np.cumsum(sizes) + sizes, sizes)
+            yield _sets(hashes[place], line.astype(np.uint64), words.first + owner[own],
+                        long[own] - first_lines[owner[own]], classes, fewest)
+
+
+def _sets(hashes: np.ndarray, line: np.ndarray, owner: np.ndarray, number: np.ndarray,
           classes: np.ndarray, fewest: int) -> LineSets:
-    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
-    hashes = word_hashes(chain.from_iterable(lines), int(sizes.sum()))
-    line = np.repeat(np.arange(len(lines), dtype=np.uint64), sizes)
     keys = ((line << np.uint64(48)) | (classes[hashes & np.uint64(SLOTS - 1)] << np.uint64(40))
             | (hashes >> np.uint64(24)))
     keys.sort()
     keys = keys[np.diff(keys, prepend=keys[0] + np.uint64(1)) != 0]
     line = (keys >> np.uint64(48)).astype(np.int64)
-    counts = np.bincount(line, minlength=len(lines))
+    counts = np.bincount(line, minlength=len(owner))
     enough = counts >= fewest
     words = keys[enough[line]] & np.uint64((1 << 48) - 1)
-    return LineSets(np.array(owner)[enough], np.array(number)[enough], words,
+    return LineSets(owner[enough], number[enough], words,
                     np.concatenate(([0], np.cumsum(counts[enough]))))

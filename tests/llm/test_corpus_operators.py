@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from tallyflow.llm.decontaminate import search_benchmark
 from tallyflow.llm.embeddings import near_duplicate_vectors
 from tallyflow.llm.encoder import Encoder
 from tallyflow.llm.lines import deduplicate_lines
+from tallyflow.llm.linesets import SLOTS, line_sets, words_of
 from tallyflow.llm.packing import best_fit_decreasing, fewest_bins, pack_documents
 from tallyflow.llm.records import read_records, record_digests, write_records
 from tallyflow.llm.simhash import fingerprint, near_duplicates
@@ -205,6 +207,38 @@ def test_repeated_lines_equal_brute_force(docs, odd, texts):
     assert deduplicate_lines(docs.limit(0)).isEmpty()
 
 
+def test_line_words_equal_plain_splitting():
+    rng = random.Random(5)
+    part = ["a", "B", "cd", " ", "  ", "\n", "\n\n", "\t", "é", "\r", "x y z w", "v" * 300_000]
+    column = ["".join(rng.choices(part, [9] * 11 + [0.02], k=rng.randrange(60))) for _ in range(400)]
+    found = {(int(s.text[i]), int(s.number[i])): s.words[s.edges[i]:s.edges[i + 1]].tolist()
+             for s in line_sets(pa.array(column), np.zeros(SLOTS, np.uint64), fewest=3)
+             for i in range(len(s.text))}
+    hashed = [h for words in words_of(pa.array(column)) for h in words.hashes().tolist()]
+    plain = [w for text in column for w in text.encode().lower().split()]
+    number = dict(zip(plain, hashed, strict=True))
+    assert all(number[w] == h for w, h in zip(plain, hashed)) and len({*hashed}) == len({*plain})
+    want = {(i, k): set(line.split()) for i, text in enumerate(column)
+            for k, line in enumerate(text.encode().lower().split(b"\n"))}
+    assert found == {at: sorted(number[w] >> 24 for w in words)
+                     for at, words in want.items() if len(words) >= 3}
+
+
+def test_long_lines_meet_in_large_groups(spark):
+    rng = random.Random(9)
+    rows, kept = [], []
+    for i in range(300):
+        # Every third text nearly repeats the one before; all share one rare word.
+        words = ([*words[:-5], *(f"n{i}-{k}" for k in range(5))] if i % 3 == 2
+                 else ["shared", *(f"w{rng.randrange(3000)}" for _ in range(150))])
+        rows.append((i, " ".join(words)))
+        kept.append("" if i % 3 == 2 else rows[-1][1])
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    for at_once in (20_000, 50):
+        result = deduplicate_lines(frame, at_once=at_once).orderBy("doc_id").collect()
+        assert [r.text for r in result] == kept
+
+
 def test_benchmark_search_equals_brute_force(spark, docs, texts):
     split = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     long = split.findall(texts[3])
