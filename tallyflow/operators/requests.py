@@ -15,10 +15,12 @@ def duplicate_posts(posts: DataFrame, max_gap_seconds: float = 60.0) -> DataFram
     Posts are ordered by (received_ts, post_id); the previous identical post
     is the latest earlier one with the same topic and byte-identical body.
     Identical bodies can be very common (an empty record list), so each
-    (topic, body) group is sorted per hour and stitched across hours.
+    (topic, body) group is sorted per hour and stitched across hours.  A digest
+    stands for the body, so that no body is shuffled or sorted.
     """
-    rows = posts.where(F.col("body").isNotNull()).select("post_id", "received_ts", "topic", "body")
-    prev = previous_in_order(rows, ["topic", "body"], ["received_ts", "post_id"], [],
+    rows = posts.where(F.col("body").isNotNull()).select(
+        "post_id", "received_ts", "topic", F.unhex(F.sha2("body", 256)).alias("digest"))
+    prev = previous_in_order(rows, ["topic", "digest"], ["received_ts", "post_id"], [],
                              utc_hour(F.col("received_ts")))
     gap = (F.unix_micros("received_ts") - F.unix_micros("prev_received_ts")) / F.lit(1e6)
     return (prev.where(F.col("prev_post_id").isNotNull())

@@ -32,8 +32,12 @@ def flag_retries(records: DataFrame, segment_size: int = DEFAULT_SEGMENT) -> Dat
 
 
 def duplicate_messages(records: DataFrame, segment_size: int = DEFAULT_SEGMENT) -> DataFrame:
-    """Producer retries: rows equal to the message stored right before them."""
-    return (flag_retries(records.select(*KEY, "key", "value"), segment_size)
+    """Producer retries: rows equal to the message stored right before them.
+
+    Digests stand for keys and values, so that no message is shuffled or sorted.
+    """
+    digests = (F.unhex(F.sha2(c, 256)).alias(c) for c in ("key", "value"))
+    return (flag_retries(records.select(*KEY, *digests), segment_size)
             .where("is_retry")
             .select(*KEY, "previous_offset"))
 
