@@ -235,7 +235,15 @@ def repeated_lines(docs: DataFrame, at_once: int = 20_000) -> DataFrame:
     # A word's class is above 40 bits of hash and never below that of its own count.
     common = int(rarity_classes(np.array([at_once]))[0]) << 40
 
-    words = lines.select(*_MARKS, "size", "wide", F.posexplode("prefix").alias("place", "word"))
+    # All copies of a line are one row from here on, however many there are.
+    place = F.struct("doc_id", "text_mark", "line")
+    (lines.groupBy(*_MARKS)
+     .agg(F.min(place).alias("at"), F.count("*").alias("lines"),
+          *(F.first(c).alias(c) for c in ("size", "wide", "prefix")))
+     .write.parquet(f"{folder}/distinct"))
+    distinct = spark.read.parquet(f"{folder}/distinct")
+
+    words = distinct.select(*_MARKS, "size", "wide", F.posexplode("prefix").alias("place", "word"))
     groups = connected_components(
         share_groups(words, "word", "mark", at_once, F.col("word") >= common)
         .mapInArrow(_maybe, "a BIGINT, b BIGINT"))
@@ -249,17 +257,17 @@ def repeated_lines(docs: DataFrame, at_once: int = 20_000) -> DataFrame:
     wanted = np.zeros(BITMAP // 8, np.uint8)
     wanted[bits["byte"].to_numpy()] = bits["bits"].to_numpy()
     _lines(rows, classes, wanted).write.parquet(f"{folder}/compared")
-    place = F.struct("doc_id", "text_mark", "line")
     marks = marks.union(marks.select("component", "component")).distinct()
-    compared = (spark.read.parquet(f"{folder}/compared").join(marks, "mark")
-                .groupBy("component", *_MARKS)
+    compared = (spark.read.parquet(f"{folder}/compared").groupBy(*_MARKS)
                 .agg(F.min(F.struct("doc_id", "text_mark", "line", "size", "words")).alias("at"))
-                .select("component", *_MARKS, "at.*"))
+                .join(marks, "mark").select("component", *_MARKS, "at.*"))
     similar = (share_groups(compared, "component", "mark", at_once)
                .mapInArrow(_similar, "mark BIGINT, parity BIGINT")
                .distinct().withColumn("similar", F.lit(True)))
-    same = lines.groupBy(*_MARKS).agg(F.min(place).alias("at"), F.count("*").alias("lines"))
-    needless = same.join(similar, _MARKS, "left").where("similar OR lines > 1")
+    # Written, so that Spark can split the copies of one line over tasks in the last join.
+    (distinct.select(*_MARKS, "at", "lines").join(similar, _MARKS, "left")
+     .where("similar OR lines > 1").write.parquet(f"{folder}/needless"))
+    needless = spark.read.parquet(f"{folder}/needless")
     return (lines.select("doc_id", "text_mark", "line", *_MARKS).join(needless, _MARKS)
             .where(F.col("similar") | (place != F.col("at")))
             .select("doc_id", "text_mark", "line"))

@@ -12,7 +12,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyflow.llm import chat, pii, quality, secrets
+from tallyflow.llm import chat, lines, pii, quality, secrets
+from tallyflow.llm.blocks import share_groups
 from tallyflow.llm.checksums import masked_crc32c
 from tallyflow.llm.components import connected_components
 from tallyflow.llm.decontaminate import search_benchmark
@@ -239,6 +240,20 @@ def test_long_lines_meet_in_large_groups(spark):
         assert [r.text for r in result] == kept
 
 
+def test_copies_of_a_line_are_compared_as_one(spark, monkeypatch):
+    compared = []
+
+    def watched(rows, key, *how):
+        compared.append((key, rows.groupBy(key, "mark").count().agg(F.max("count")).first()[0]))
+        return share_groups(rows, key, *how)
+
+    monkeypatch.setattr(lines, "share_groups", watched)
+    rows = [(i, "ka lo mi tu ré sa") for i in range(200)] + [(200, "ka lo mi tu ré sa so")]
+    result = deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string"), at_once=20)
+    assert [r.text for r in result.orderBy("doc_id").collect()] == [rows[0][1]] + [""] * 200
+    assert compared == [("word", 1), ("component", 1)]
+
+
 def test_benchmark_search_equals_brute_force(spark, docs, texts):
     split = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     long = split.findall(texts[3])
