@@ -7,6 +7,9 @@ the groups of those words.  There the lengths, the places of the shared word
 and bitmaps of the words' parities rule out most pairs.  The lines that the
 rest connect are read again and compared in full, in the order of the corpus.
 A large group reports no more pairs than it takes to connect it.
+
+Lines of few different words are needless only as exact copies, and short
+ones, such as headings, never.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from tallyflow.llm.linesets import LONG, SLOTS, line_sets, rarity_classes, words
 from tallyflow.session import fresh_dir
 
 FEWEST_WORDS = 5
+SHORTEST = 13  # characters of a line of fewer words, from which its copies are needless
 BITMAP = 1 << 25
 SHORT_GROUP = 32
 ROWS_AT_ONCE = 64
@@ -74,12 +78,14 @@ def _lines(rows: DataFrame, classes: np.ndarray, wanted: np.ndarray | None = Non
         classes, wanted = shared.value
         for batch in batches:
             ids, text_marks = batch["doc_id"].to_numpy(), batch["text_mark"].to_numpy()
-            for sets in line_sets(batch["text"], classes, FEWEST_WORDS):
+            # Exact copies need no comparison in full.
+            shortest = SHORTEST if wanted is None else None
+            for sets in line_sets(batch["text"], classes, FEWEST_WORDS, shortest):
                 mark, parity = sets.marks()
                 sizes = sets.sizes
                 kept = slice(None)
                 if wanted is None:
-                    taken = _prefixes(sizes)
+                    taken = np.where(sets.few, 0, _prefixes(sizes))
                     place = np.arange(len(sets.words)) - np.repeat(sets.edges[:-1], sizes)
                     offsets = np.concatenate(([0], np.cumsum(taken))).astype(np.int32)
                     words = pa.ListArray.from_arrays(
@@ -221,8 +227,10 @@ def repeated_lines(docs: DataFrame, at_once: int = 20_000) -> DataFrame:
     Lines are ordered by document id, then by place.  ``text_mark`` is
     ``xxhash64(text)``: rows that repeat an id with another text are documents
     of their own, and rows that repeat both are one.  Documents without an id
-    take no part, nor do lines of fewer than ``FEWEST_WORDS`` different words,
-    such as headings and list marks.
+    take no part.  A line of fewer than ``FEWEST_WORDS`` different words must
+    have the same words in the same order as an earlier one; with fewer than
+    ``SHORTEST`` letters, digits and characters beyond ASCII it always stays, as
+    headings, list marks and rules do.
     """
     spark = docs.sparkSession
     folder = fresh_dir(spark, "lines")

@@ -2,8 +2,13 @@
 
 A word is a 48-bit number: its rarity class above 40 bits of its hash.  Every
 line sorts its words by that number, so all lines agree on the order.  Words
-are ASCII white space apart, and A-Z counts as lower case.  All words of some
-megabytes of text are hashed at once, without an object for each of them.
+are ASCII white space apart, and A-Z counts as lower case.  Chinese, Japanese,
+Thai, Lao, Tibetan, Burmese and Khmer put no spaces between words: there, each
+character with up to two that follow it is a word.  All words of some megabytes
+of text are hashed at once, without an object for each of them.
+
+A line of few different words says little as a set.  It is marked by its words
+in their order instead, so only an exact copy has the same mark.
 """
 
 from __future__ import annotations
@@ -32,6 +37,14 @@ def _byte_values() -> np.ndarray:
 
 
 _VALUES = _byte_values()
+# First bytes in UTF-8 of characters of scripts without spaces, and ranges of their second bytes.
+_UNSPACED = np.zeros((256, 256), bool)
+for _lead, _low, _high in ((0xE0, 0xB8, 0xBF), (0xE1, 0x80, 0x82), (0xE1, 0x9E, 0x9F),
+                           *((lead, 0x80, 0xBF) for lead in range(0xE3, 0xEA)),
+                           (0xEF, 0xA4, 0xAB), (0xF0, 0xA0, 0xBF)):
+    _UNSPACED[_lead, _low:_high + 1] = True
+# Letters and digits count as characters, and so does anything beyond ASCII.
+_COUNTED = np.array([b >= 0xC0 or chr(b).isalnum() and b < 0x80 for b in range(256)])
 
 
 def _powers(factor: int, count: int) -> np.ndarray:
@@ -52,6 +65,7 @@ class Words:
     edges: np.ndarray   # where each text starts, and the end
     text: np.ndarray    # the bytes of all
     starts: np.ndarray  # where each word starts
+    joined: np.ndarray  # whether a word is a character that the next word continues
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word: a polynomial of its bytes, mixed."""
@@ -66,6 +80,12 @@ class Words:
             sums = np.add.reduceat(_VALUES[self.text[low:high]] * up[:high - low], starts)
             found[at:until] = sums * _DOWN[starts]
             at = until
+        if self.joined.any():
+            one = np.flatnonzero(self.joined)
+            two = one[self.joined[one + 1]]
+            alone = found.copy()
+            found[one] += alone[one + 1] * np.uint64(0xA0761D6478BD642F)
+            found[two] += alone[two + 2] * np.uint64(0xE7037ED1A0B428DB)
         found ^= found >> np.uint64(32)
         found *= np.uint64(0xD6E8FEB86659FD93)
         return found ^ (found >> np.uint64(32))
@@ -87,7 +107,19 @@ def words_of(texts: pa.Array) -> Iterator[Words]:
         fresh[1:] &= ~inside[:-1]
         begin = own[own < len(text)]
         fresh[begin] = inside[begin]
-        yield Words(first, own, text, np.flatnonzero(fresh))
+        high = np.flatnonzero(text[:-1] >= 0xE0)
+        high = high[_UNSPACED[text[high], text[high + 1]]]
+        after = high + np.where(text[high] >= 0xF0, 4, 3)
+        fresh[high] = True
+        fresh[after[after < len(text)]] |= inside[after[after < len(text)]]
+        starts = np.flatnonzero(fresh)
+        joined = np.zeros(len(starts), bool)
+        if len(high):
+            continues = np.zeros(len(text) + 4, bool)
+            continues[high] = True
+            continues[own] = False
+            joined[np.searchsorted(starts, high[continues[after]])] = True
+        yield Words(first, own, text, starts, joined)
         first = last
 
 
@@ -104,21 +136,25 @@ class LineSets:
     number: np.ndarray  # its number there
     words: np.ndarray
     edges: np.ndarray
+    few: np.ndarray     # lines of too few words to be compared as sets
+    exact: np.ndarray   # two marks of each of those lines, from its words in order
 
     @property
     def sizes(self) -> np.ndarray:
         return np.diff(self.edges)
 
     def marks(self) -> tuple[np.ndarray, np.ndarray]:
-        """Two 64-bit marks of each set; the second has the parity of its words per bit."""
+        """Two 64-bit marks of each line; of a set, the second has the parity of its words per bit."""
         mixed = self.words * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
         mixed *= np.uint64(0xBF58476D1CE4E5B9)
         mixed ^= mixed >> np.uint64(32)
         first = self.edges[:-1]
         bits = np.uint64(1) << (mixed & np.uint64(63))
-        return (np.add.reduceat(mixed * mixed, first).view(np.int64),
-                np.bitwise_xor.reduceat(bits, first).view(np.int64))
+        marks = np.add.reduceat(mixed * mixed, first), np.bitwise_xor.reduceat(bits, first)
+        for mark, exact in zip(marks, self.exact):
+            mark[self.few] = exact
+        return marks[0].view(np.int64), marks[1].view(np.int64)
 
     def wide_parities(self) -> pa.Array:
         """The parity of the words per bit of 256, for lines of at least ``LONG`` words."""
@@ -133,15 +169,24 @@ class LineSets:
                                      [None, pa.py_buffer(edges), pa.py_buffer(bits)])
 
 
-def line_sets(texts: pa.Array, classes: np.ndarray, fewest: int) -> Iterator[LineSets]:
-    """Sets of all lines with at least ``fewest`` different words, some lines at a time."""
+def line_sets(texts: pa.Array, classes: np.ndarray, fewest: int,
+              shortest: int | None = None) -> Iterator[LineSets]:
+    """Sets of all lines with at least ``fewest`` different words, some lines at a time.
+
+    Lines of fewer words come too if they have at least ``shortest`` characters
+    (letters, digits and all beyond ASCII).
+    """
     for words in words_of(texts):
         breaks = np.flatnonzero(words.text == ord("\n"))
         lines = np.sort(np.concatenate((words.edges[:-1], breaks + 1)))
         # Of lines that start at one place, all but the last are empty.
         edges = np.searchsorted(words.starts, np.append(lines, len(words.text)))
         first_lines = np.arange(len(words.edges) - 1) + np.searchsorted(breaks, words.edges[:-1])
-        long = np.flatnonzero(np.diff(edges) >= fewest)
+        lengthy = np.zeros(len(lines), bool)
+        if shortest is not None:
+            counted = np.concatenate(([0], np.cumsum(_COUNTED[words.text], dtype=np.int32)))
+            lengthy = np.diff(counted[np.append(lines, len(words.text))]) >= shortest
+        long = np.flatnonzero((np.diff(edges) >= fewest) | lengthy)
         owner = np.searchsorted(first_lines, long, "right") - 1
         hashes = words.hashes()
         for at in range(0, len(long), MOST_LINES):
@@ -150,18 +195,34 @@ def line_sets(texts: pa.Array, classes: np.ndarray, fewest: int) -> Iterator[Lin
             line = np.repeat(np.arange(len(sizes)), sizes)
             place = np.arange(len(line)) + np.repeat(edges[long[own]] - np.cumsum(sizes) + sizes, sizes)
             yield _sets(hashes[place], line.astype(np.uint64), words.first + owner[own],
-                        long[own] - first_lines[owner[own]], classes, fewest)
+                        long[own] - first_lines[owner[own]], classes, fewest, lengthy[long[own]])
+
+
+def _in_order(hashes: np.ndarray, line: np.ndarray) -> np.ndarray:
+    """Two marks of each line that depend on all its words and their order."""
+    if not len(line):
+        return np.zeros((2, 0), np.uint64)
+    first = np.flatnonzero(np.diff(line, prepend=line[0] + np.uint64(1)))
+    place = np.arange(len(line)) - np.repeat(first, np.diff(np.append(first, len(line))))
+    mixed = (hashes + place.astype(np.uint64) * np.uint64(_FACTOR)) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> np.uint64(31)
+    again = mixed * np.uint64(0x94D049BB133111EB)
+    again ^= again >> np.uint64(29)
+    return np.stack([np.add.reduceat(mixed * mixed, first), np.add.reduceat(again * again, first)])
 
 
 def _sets(hashes: np.ndarray, line: np.ndarray, owner: np.ndarray, number: np.ndarray,
-          classes: np.ndarray, fewest: int) -> LineSets:
+          classes: np.ndarray, fewest: int, lengthy: np.ndarray) -> LineSets:
+    ordered = line
     keys = ((line << np.uint64(48)) | (classes[hashes & np.uint64(SLOTS - 1)] << np.uint64(40))
             | (hashes >> np.uint64(24)))
     keys.sort()
     keys = keys[np.diff(keys, prepend=keys[0] + np.uint64(1)) != 0]
     line = (keys >> np.uint64(48)).astype(np.int64)
     counts = np.bincount(line, minlength=len(owner))
-    enough = counts >= fewest
-    words = keys[enough[line]] & np.uint64((1 << 48) - 1)
-    return LineSets(owner[enough], number[enough], words,
-                    np.concatenate(([0], np.cumsum(counts[enough]))))
+    few = counts < fewest
+    kept = ~few | lengthy
+    words = keys[kept[line]] & np.uint64((1 << 48) - 1)
+    exact = (few & lengthy)[ordered.astype(np.int64)]
+    return LineSets(owner[kept], number[kept], words, np.concatenate(([0], np.cumsum(counts[kept]))),
+                    few[kept], _in_order(hashes[exact], ordered[exact]))

@@ -189,25 +189,57 @@ def test_vector_groups(spark):
     assert near_duplicate_vectors(frame.limit(0)).isEmpty()
 
 
-def test_repeated_lines_equal_brute_force(docs, odd, texts):
-    seen, want = [], {}
+def _line_words(line):
+    """Words between spaces; in Chinese, Japanese and Thai, each character with the next two."""
+    parts = re.findall(r"[\u0e00-\u0e7f\u3000-\u9fff]+|[^\s\u0e00-\u0e7f\u3000-\u9fff]+", line.lower())
+    return [w for p in parts for w in ([p[i:i + 3] for i in range(len(p))]
+                                       if re.match(r"[\u0e00-\u0e7f\u3000-\u9fff]", p) else [p])]
+
+
+def _without_repeated_lines(texts):
+    seen, exact, want = [], set(), {}
     for i, text in sorted(texts.items()):
         kept = []
         for line in (text or "").split("\n"):
-            words = set(line.lower().split())
-            repeated = any(len(words & s) >= 0.8 * len(words | s) for s in seen)
+            ordered = tuple(_line_words(line))
+            words = set(ordered)
             if len(words) >= 5:
+                repeated = any(len(words & s) >= 0.8 * len(words | s) for s in seen)
                 seen.append(words)
-            if len(words) < 5 or not repeated:
+            else:
+                repeated = ordered in exact and sum(c.isalnum() or c > "\x7f" for c in line) >= 13
+                exact.add(ordered)
+            if not repeated:
                 kept.append(line)
         want[i] = None if text is None else "\n".join(kept)
+    return want
+
+
+def test_repeated_lines_equal_brute_force(docs, odd, texts):
     result = deduplicate_lines(docs)
-    assert {r.doc_id: r.text for r in result.collect()} == want
+    assert {r.doc_id: r.text for r in result.collect()} == _without_repeated_lines(texts)
     assert result.columns == [c for c in docs.columns if c != "removed_lines"] + ["removed_lines"]
     assert [r.text for r in deduplicate_lines(odd).where("doc_id = 2").collect()] == ["a b c d e f"] * 2
     assert deduplicate_lines(docs.limit(0)).isEmpty()
 
 
+def test_short_lines_and_lines_without_spaces(spark):
+    rng = random.Random(7)
+    chinese = ["".join(chr(rng.randrange(0x4E00, 0x5200)) for _ in range(40)) for _ in range(6)]
+    thai = ["".join(chr(rng.randrange(0xE01, 0xE2F)) for _ in range(60)) for _ in range(6)]
+    # Made-up menus, headings and a table border beside them.
+    menu = ["Subscribe to our newsletter", "our newsletter subscribe to", "Contact us", "Introduction",
+            "|---|---|---|---|---|", "no no no no no no no no", "x" * 40, "漢字", "new 漢字仮名 text"]
+    pool = [*chinese, *thai, *menu, *(t[:20] + "ー" + t[21:] for t in chinese[:3]), thai[0][:30]]
+    assert len(_line_words(chinese[0])) == 40
+    texts = dict(enumerate("\n".join(rng.choices(pool, k=6)) for _ in range(40)))
+    texts |= {40: chinese[0], 41: thai[1], 42: "Subscribe to our newsletter", 43: "Contact us"}
+    want = _without_repeated_lines(texts)
+    assert [want[i] for i in range(40, 44)] == ["", "", "", "Contact us"]
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    assert {r.doc_id: r.text for r in deduplicate_lines(frame).collect()} == want
+
+
 def test_line_words_equal_plain_splitting():
     rng = random.Random(5)
     part = ["a", "B", "cd", " ", "  ", "\n", "\n\n", "\t", "é", "\r", "x y z w", "v" * 300_000]
