@@ -33,9 +33,19 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    others = near_duplicates(docs, shingle=4, distance=4).where("doc_id <> component_id")
-    return docs.join(others.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Rows that repeat an id with another text are documents of their own; of rows
+    that repeat both, one stays.  Rows without an id all stay.
+    """
+    named = docs.where("doc_id IS NOT NULL").withColumn("__key", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(named.select(F.col("__key").alias("doc_id"), "text"), shingle=4, distance=4)
+    kept = (named.select("doc_id", "__key").distinct()
+            .join(groups.select(F.col("doc_id").alias("__key"), "component_id").distinct(), "__key")
+            .groupBy("component_id").agg(F.min(F.struct("doc_id", "__key")).alias("least"))
+            .select("least.__key"))
+    return (named.dropDuplicates(["__key"]).join(kept, "__key", "left_semi").select(docs.columns)
+            .unionByName(docs.where("doc_id IS NULL")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

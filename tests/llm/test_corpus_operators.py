@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tallyflow.llm import chat, lines, pii, quality, secrets
 from tallyflow.llm.blocks import share_groups
 from tallyflow.llm.checksums import masked_crc32c
@@ -155,6 +156,16 @@ def test_fingerprint_groups_equal_brute_force(docs, odd, texts):
     assert near_duplicates(docs.limit(0)).isEmpty()
 
 
+def test_one_document_of_each_group_stays(spark):
+    texts = [" ".join(random.Random(i).choices(VOCABULARY, k=60)) for i in range(4)]
+    rows = [(1, texts[0]), (5, texts[0]), (5, texts[1]), (7, texts[2]), (7, texts[2]), (8, texts[2]),
+            (None, texts[3]), (None, texts[3])]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, frame, "").collect()
+    assert sorted((r.doc_id or 0, texts.index(r.text)) for r in kept) == [
+        (0, 3), (0, 3), (1, 0), (5, 1), (7, 2)]
+
+
 def test_large_anchor_groups_are_compared_in_blocks(docs):
     key = lambda df: sorted(tuple(r) for r in df.collect())
     assert key(near_duplicates(docs, at_once=2)) == key(near_duplicates(docs))
