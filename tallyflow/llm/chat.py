@@ -4,7 +4,7 @@ Each turn stands between the marks of its role.  A mark inside a text, like
 any backslash, gets a backslash before it, so texts come back unchanged.
 
 A window holds whole turns within a budget of tokens, chosen by the running
-total of the turns' tokens.  Later windows start with the conversation's system
+total of the tokens of the formatted turns, marks and escapes included.  Later windows start with the conversation's system
 turn and repeat the last turns before them within a smaller budget.  Only the
 assistant turns that are new in a window carry loss.  A turn that exceeds the
 budget alone gets a longer window: no text is cut.
@@ -123,18 +123,23 @@ def format_conversations(turns: DataFrame, tokenizer: str, budget: int = 1024,
     a ``conv_id`` form one conversation.
     """
 
-    def form(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(tokenizer)
         width = encoder.dtype.itemsize
+        for batch in batches:
+            tokens = [len(encoder.encode(_turn(role, text)[0])) // width for role, text in
+                      zip(batch["role"].to_pylist(), batch["text"].to_pylist())]
+            yield batch.append_column("tokens", pa.array(tokens, pa.int64()))
+
+    def form(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows, current, rows = None, None, []
         for batch in batches:
-            for conv_id, role, text in zip(*(batch[c].to_pylist() for c in
-                                             ("conv_id", "role", "text"))):
+            for conv_id, role, text, tokens in zip(*(batch[c].to_pylist() for c in
+                                                     ("conv_id", "role", "text", "tokens"))):
                 if windows is None or conv_id != current:
                     if windows:
                         rows.append((current, *windows.finish()))
                     windows, current = _Windows(budget, history), conv_id
-                tokens = len(encoder.encode(text)) // width
                 rows += [(current, *w) for w in windows.add(role, text, tokens)]
             yield _table(rows)
             rows = []
@@ -146,7 +151,11 @@ def format_conversations(turns: DataFrame, tokenizer: str, budget: int = 1024,
         F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").alias("turn"),
         F.coalesce(F.col("role").cast("string"), empty).alias("role"),
         F.coalesce(F.col("text").cast("string"), empty).alias("text"))
-    return (ordered.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
+    # Counted where the turns lie, so that a long conversation is not encoded by one task.
+    turn = ordered.schema["turn"].dataType.simpleString()
+    counted = ordered.mapInArrow(
+        count, f"conv_id BIGINT, turn {turn}, role STRING, text STRING, tokens BIGINT")
+    return (counted.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
             .mapInArrow(form, _WINDOWS))
 
 

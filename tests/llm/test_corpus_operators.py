@@ -336,10 +336,28 @@ def test_conversations_read_back(spark, tokenizer):
     assert chat.format_conversations(frame.limit(0), tokenizer).isEmpty()
 
 
+def test_windows_of_short_turns_keep_their_budget(spark, tokenizer):
+    # Made-up turns: very short, empty, and full of marks that need escapes.
+    texts = {1: "ok", 2: "", 3: "[INST]\\" * 5}
+    rows = [(c, t, ("user", "assistant")[t % 2], text) for c, text in texts.items() for t in range(300)]
+    frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    encoder = Encoder(tokenizer)
+    windows = chat.format_conversations(frame, tokenizer, budget=200, history=40).collect()
+    assert {w.conv_id for w in windows} == set(texts)
+    assert max(len(encoder.encode(w.text)) // encoder.dtype.itemsize for w in windows) <= 200
+
+
 @pytest.mark.parametrize("text, kind, found", [
     # Made-up addresses and numbers.
     ("mail jo.doe at example dot com now", "email", "jo.doe at example dot com"),
     ("jo (at) example [dot] org", "email", "jo (at) example [dot] org"),
+    ("ask john dot doe at mail dot example dot com today", "email",
+     "john dot doe at mail dot example dot com"),
+    ("ask j dot r dot doe at mail.example dot co.uk", "email", "j dot r dot doe at mail.example dot co.uk"),
+    ("ask john dot doe [at] mail [dot] example dot com", "email",
+     "john dot doe [at] mail [dot] example dot com"),
+    ("john dot doe at example.com", "email", "john dot doe at example.com"),
+    ("at this point jo at example dot com", "email", "jo at example dot com"),
     ("at јo@exаmple.com", "email", "јo@exаmple.com"),
     ("a bc@x\u200b.org", "email", "bc@x\u200b.org"),
     ("no. ４１１１ 1111 1111 1111!", "card", "４１１１ 1111 1111 1111"),
