@@ -52,9 +52,11 @@ _DOT = r"(?:dot|punkt|punto|point)"
 _HOST = r"[A-Za-z0-9-]+"
 _BRACKETED = re.compile(rf"\s*[\[({{<]\s*(?:({_AT}|@)|({_DOT}|\.))\s*[\])}}>]\s*", re.IGNORECASE)
 _SPOKEN = re.compile(
-    rf"(?<=\w)(\s+{_AT}\s+|\s*@\s*){_HOST}(?:(?:\s+{_DOT}\s+|\.){_HOST})*?(?:\s+{_DOT}\s+){_HOST}",
-    re.IGNORECASE)
-_SPOKEN_PART = re.compile(rf"\s+{_AT}\s+|\s*@\s*|\s+{_DOT}\s+", re.IGNORECASE)
+    rf"(?<=\w)(?:\s+{_AT}\s+|\s*@\s*){_HOST}(?:(?:\s+{_DOT}\s+|\.){_HOST})+", re.IGNORECASE)
+_SPOKEN_PART = re.compile(rf"\s+{_AT}\s+|\s*@\s*|\s+({_DOT})\s+", re.IGNORECASE)
+_LOCAL_DOT = re.compile(rf"(?<=[\w%+-])\s+({_DOT})\s+(?=([A-Za-z0-9._%+-]+))", re.IGNORECASE)
+# Before a host without spoken dots; "at this point" is too common to be one.
+_CLEAR_DOTS = {"dot", "punkt", "punto"}
 _NUMBER_DOT = re.compile(rf"(?<=[0-9])\s+{_DOT}\s+(?=[0-9])", re.IGNORECASE)
 _HINTS = re.compile(r"[\[({<]\s*[aA@dDpP.]| dot | DOT | Dot | punkt | punto | point ")
 # The blocks that hold all of these characters.
@@ -138,15 +140,31 @@ def _digits(text: str) -> list[tuple[int, int, str]]:
     return edits
 
 
+def _brackets(text: str) -> list[tuple[int, int, str]]:
+    """Words and signs in brackets for ``@`` and ``.``."""
+    if not _HINTS.search(text):
+        return []
+    return _edits(_BRACKETED, text, lambda m: "@" if m[1] else ".")
+
+
 def _signs(text: str) -> list[tuple[int, int, str]]:
-    """Words and brackets for ``@`` and ``.``; bare words only where an address follows."""
+    """Bare words for ``@`` and ``.``, only where they form an address.
+
+    Dots before the ``@`` must be spoken with a word that the host has too.
+    """
     if not _HINTS.search(text):
         return []
-    edits = _edits(_BRACKETED, text, lambda m: "@" if m[1] else ".")
+    edits = []
+    dots = {m.end(2): m for m in _LOCAL_DOT.finditer(text)}
     for m in _SPOKEN.finditer(text):
-        edits += [(m.start() + p.start(), m.start() + p.end(),
-                   "." if re.search(_DOT, p[0], re.IGNORECASE) else "@")
-                  for p in _SPOKEN_PART.finditer(m[0])]
+        parts = list(_SPOKEN_PART.finditer(m[0]))
+        spoken = {p[1].lower() for p in parts if p[1]}
+        start = m.start()
+        while (dot := dots.get(start)) and dot[1].lower() in (spoken or _CLEAR_DOTS):
+            edits.append((*dot.span(), "."))
+            start = dot.start()
+        if spoken or start < m.start():
+            edits += [(m.start() + p.start(), m.start() + p.end(), "." if p[1] else "@") for p in parts]
     edits += _edits(_NUMBER_DOT, text, lambda m: ".")
     kept: list[tuple[int, int, str]] = []
     for edit in sorted(edits):
@@ -158,7 +176,7 @@ def _signs(text: str) -> list[tuple[int, int, str]]:
 def disguised(text: str) -> list[Span]:
     """Identifiers that appear once the text is rewritten, at their source places."""
     steps, now = [], text
-    for rewrite in (_letters, _digits, _signs):
+    for rewrite in (_letters, _digits, _brackets, _signs):
         if edits := rewrite(now):
             steps.append(Rewritten(now, edits))
             now = steps[-1].text
