@@ -1,6 +1,7 @@
 """Find secrets such as keys and passwords in texts, and weed out false findings.
 
-Every long run of key-like characters is a candidate.  A random forest that
+Every long run of key-like characters is a candidate, and so is any value of at
+least six characters that a word like password names.  A random forest that
 learned from labelled findings decides which are secrets, from the candidate's
 length, how its characters follow each other, how much of it dictionary words
 explain, the path of the document and the neighbouring words.
@@ -9,6 +10,7 @@ explain, the path of the document and the neighbouring words.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from zlib import crc32
@@ -21,11 +23,16 @@ from pyspark.sql import functions as F
 
 SHORTEST = 16
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{%d,}" % SHORTEST)
+SHORTEST_NAMED = 6
+_NAMED = re.compile(
+    r"(?:pass(?:word|wd|phrase|wort)|pwd|secret|token|api[_-]?key|credential)[\w-]{0,20}[\"']?"
+    r"\s{0,3}[:=]>?\s{0,3}(?:\"([^\"\n]+)\"|'([^'\n]+)'|((?:(?!&\w+=)[^\s\"'])+))", re.IGNORECASE)
 _BEFORE = re.compile(r"([^\W\d_]*)(\W{0,4})\Z")
 _AFTER = re.compile(r"\W{0,4}([^\W\d_]*)")
 _CLASS = str.maketrans({c: k for k, cs in {
     "a": "abcdefghijklmnopqrstuvwxyz", "A": "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0": "0123456789",
     "-": "+/_-"}.items() for c in cs})
+_OTHER = re.compile("[^aA0-]")
 _PAIRS = [a + b for a in "aA0-" for b in "aA0-"]
 _WORD_SLOTS = 16
 _PATH_SLOTS = 8
@@ -53,7 +60,7 @@ def frequent_words(docs: DataFrame, size: int = 2000) -> list[str]:
 
 def _features(found: str, before: tuple[str, str], after: str, path: str,
               known: set[str]) -> list[float]:
-    kinds = found.translate(_CLASS)
+    kinds = _OTHER.sub("-", found.translate(_CLASS))
     pairs = Counter(map("".join, zip(kinds, kinds[1:])))
     lower = found.lower()
     parts = [lower[i:i + 3] in known for i in range(len(lower) - 2)]
@@ -66,11 +73,28 @@ def _features(found: str, before: tuple[str, str], after: str, path: str,
             *(pairs[p] / (len(found) - 1) for p in _PAIRS), *words]
 
 
+def _places(text: str) -> list[tuple[int, int]]:
+    """Start and end of each candidate; named values win over runs that they overlap."""
+    named = []
+    for m in _NAMED.finditer(text):
+        start = m.start(m.lastindex)
+        value = m[m.lastindex] if m.lastindex < 3 else m[3].rstrip(".,;)]}")
+        if len(value) >= SHORTEST_NAMED:
+            named.append((start, start + len(value)))
+    found = list(named)
+    for m in _CANDIDATE.finditer(text):
+        before = bisect_left(named, (m.end(),)) - 1
+        if ((m[0].isupper() or any("0" <= c <= "9" for c in m[0]))
+                and (before < 0 or named[before][1] <= m.start())):
+            found.append(m.span())
+    return sorted(found)
+
+
 def candidates(docs: DataFrame, dictionary: list[str], path: str = "source") -> DataFrame:
     """Possible secrets of ``docs`` with their place, the text before them and features.
 
-    A candidate has a digit or only capitals; ``dictionary`` holds ordinary
-    words.  ``path`` names the column that says where a document comes from.
+    A candidate that no word names has a digit or only capitals; ``dictionary``
+    holds ordinary words.  ``path`` names the column that says where a document comes from.
     Null texts have no candidates.
     """
     known = {w[i:i + 3] for w in dictionary for i in range(len(w) - 2)}
@@ -80,13 +104,11 @@ def candidates(docs: DataFrame, dictionary: list[str], path: str = "source") ->
             rows = []
             for doc_id, text, place in zip(*(batch[c] for c in ("doc_id", "text", "path"))):
                 text, place = text.as_py() or "", place.as_py() or ""
-                for m in _CANDIDATE.finditer(text):
-                    if not (m[0].isupper() or any("0" <= c <= "9" for c in m[0])):
-                        continue
-                    near = text[max(0, m.start() - 40):m.start()]
-                    after = _AFTER.match(text, m.end(), m.end() + 40)[1]
-                    features = _features(m[0], _BEFORE.search(near).groups(), after, place, known)
-                    rows.append((doc_id.as_py(), m.start(), m.end(), m[0], near, features))
+                for start, end in _places(text):
+                    near = text[max(0, start - 40):start]
+                    after = _AFTER.match(text, end, end + 40)[1]
+                    features = _features(text[start:end], _BEFORE.search(near).groups(), after, place, known)
+                    rows.append((doc_id.as_py(), start, end, text[start:end], near, features))
             columns = zip(*rows) if rows else [[]] * 6
             types = [pa.int64(), pa.int32(), pa.int32(), pa.string(), pa.string(),
                      pa.list_(pa.float64())]

@@ -395,6 +395,15 @@ def test_quality_network_on_held_out_texts(spark, docs):
         quality.fit([b"a"], np.array([1]))
 
 
+def test_named_values_are_candidates(spark):
+    # Made-up passwords and keys.
+    text = """password=h4!x$q, then "secret": "a b-c.d" and pwd = 'K9?z%1' or ?token=abc123&user=jo; ok 0123456789abcdef01"""
+    frame = spark.createDataFrame([(1, text, "src")], "doc_id long, text string, source string")
+    found = secrets.candidates(frame, ["then"]).orderBy("start").collect()
+    assert [r.candidate for r in found] == ["h4!x$q", "a b-c.d", "K9?z%1", "abc123", "0123456789abcdef01"]
+    assert all(text[r.start:r.end] == r.candidate for r in found)
+
+
 def test_secret_filter_on_held_out_findings(spark):
     # Made-up keys and false findings.
     rng = random.Random(6)
