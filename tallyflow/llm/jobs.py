@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.llm.decontaminate import search_benchmark
 from tallyflow.llm.embeddings import near_duplicate_vectors
+from tallyflow.llm.language import learn_profiles, predict_language
 from tallyflow.llm.lines import deduplicate_lines
 from tallyflow.llm.packing import pack_documents
 from tallyflow.llm.pii import find_personal_data
@@ -90,3 +91,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document, disguised or not."""
     return find_personal_data(read(spark, data_dir, "documents"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document; a fixed quarter of them is not learned from."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    apart = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    return predict_language(docs, learn_profiles(docs.where(~apart))).select(
+        "doc_id", apart.alias("held_out"), "lang_pred", "score")
