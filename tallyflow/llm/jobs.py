@@ -21,6 +21,7 @@ from tallyflow.llm.pii import find_personal_data
 from tallyflow.llm.quality import Network, score_documents, train_classifier
 from tallyflow.llm.records import read_records, record_digests, write_records
 from tallyflow.llm.simhash import near_duplicates
+from tallyflow.llm.whitening import whiten
 from tallyflow.session import fresh_dir
 
 
@@ -99,3 +100,8 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     apart = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
     return predict_language(docs, learn_profiles(docs.where(~apart))).select(
         "doc_id", apart.alias("held_out"), "lang_pred", "score")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 32 whitened components of every embedding."""
+    return whiten(read(spark, data_dir, "embeddings"), fresh_dir(spark, "whitened"), components=32)
