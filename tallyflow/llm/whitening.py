@@ -50,7 +50,8 @@ def secular_roots(poles: np.ndarray, weights: np.ndarray) -> np.ndarray:
         distance = apart - x
         terms = weights[:, None] / distance
         value = 1 + terms.sum(0)
-        if (np.abs(value) <= 4 * _EPS * size * (1 + np.abs(terms).sum(0))).all():
+        found = np.abs(value) <= 4 * _EPS * size * (1 + np.abs(terms).sum(0))
+        if found.all():
             break
         low, high = np.where(value < 0, x, low), np.where(value > 0, x, high)
         # Replace the poles on each side by the nearest one there, with the same slope.
@@ -63,7 +64,7 @@ def secular_roots(poles: np.ndarray, weights: np.ndarray) -> np.ndarray:
         with np.errstate(all="ignore"):
             root = np.sqrt(np.maximum(a * a - 4 * b * c, 0))
             new = x + np.where(a <= 0, (a - root) / (2 * c), 2 * b / (a + root))
-        x = np.where((new > low) & (new < high), new, (low + high) / 2)
+        x = np.where(found, x, np.where((new > low) & (new < high), new, (low + high) / 2))
     return apart - x
 
 
