@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from tallyflow.session import fresh_dir
 
 
-def _least(edges: DataFrame) -> DataFrame:
-    """The smallest neighbour of each node, beside each of its edges."""
-    return edges.join(edges.groupBy("node").agg(F.min("to").alias("least")), "node")
+def _least(edges: DataFrame, path: str) -> DataFrame:
+    """The smallest neighbour of each node, beside each of its edges.
+
+    The neighbours are written first.  Spark then knows their size, and can
+    send them to the edges or split the edges of a node that has very many.
+    """
+    edges.groupBy("node").agg(F.min("to").alias("least")).write.parquet(path)
+    return edges.join(edges.sparkSession.read.schema("node BIGINT, least BIGINT").parquet(path), "node")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -39,9 +44,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             return edges.withColumnRenamed("to", "component")
         before, round_no = state, round_no + 1
         both = edges.unionByName(edges.select(F.col("to").alias("node"), F.col("node").alias("to")))
-        below = _least(both).where("to > node").select(
+        below = _least(both, f"{path}-all").where("to > node").select(
             F.col("to").alias("node"), F.least("node", "least").alias("to")).distinct()
-        hung = _least(below)
+        hung = _least(below, f"{path}-below")
         edges = (hung.select("node", F.col("least").alias("to"))
                  .unionByName(hung.where("to > least").select(F.col("to").alias("node"),
                                                               F.col("least").alias("to")))

@@ -26,12 +26,14 @@ _PACKED = f"{_PIECES}, sequence_id BIGINT, offset BIGINT, settled BOOLEAN"
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int,
-                 end_id: int = END_OF_TEXT) -> DataFrame:
+                 end_id: int = END_OF_TEXT, keep_ids: bool = False) -> DataFrame:
     """The pieces of every document, each of at most ``capacity`` tokens.
 
     A document is its ids and ``end_id``; a null text counts as empty.  Only a
-    longer document is cut, with the shorter piece first.
+    longer document is cut, with the shorter piece first.  ``keep_ids`` adds the
+    token ids of each piece, as little-endian unsigned 32-bit numbers.
     """
+    schema = _PIECES + ", ids BINARY" * keep_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(tokenizer)
@@ -45,16 +47,18 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int,
                     edges.append(len(ids))
                 ids = ids.astype("<u4")
                 for piece, (a, b) in enumerate(zip(edges, edges[1:])):
-                    rows.append((doc_id.as_py(), piece, a, b - a, zlib.crc32(ids[a:b])))
-            yield _batch(rows, _PIECES)
+                    row = (doc_id.as_py(), piece, a, b - a, zlib.crc32(ids[a:b]))
+                    rows.append((*row, ids[a:b].tobytes()) if keep_ids else row)
+            yield _batch(rows, schema)
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                        F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(cut, _PIECES)
+    return rows.mapInArrow(cut, schema)
 
 
 def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
-    types = {"BIGINT": pa.int64(), "INT": pa.int32(), "BOOLEAN": pa.bool_()}
+    types = {"BIGINT": pa.int64(), "INT": pa.int32(), "BOOLEAN": pa.bool_(),
+             "BINARY": pa.binary()}
     fields = [f.split() for f in schema.split(", ")]
     columns = zip(*rows) if rows else [[] for _ in fields]
     return pa.RecordBatch.from_arrays(
@@ -136,8 +140,7 @@ def _pack(capacity: int, round_no: int):
         before = np.cumsum(in_order) - in_order
         offsets = before - (np.cumsum(filled) - filled)[sorted_bins]
         base = (round_no << 56) + (TaskContext.get().partitionId() << 32)
-        table = table.take(pa.array(order)).select(["doc_id", "piece", "start", "length",
-                                                    "ids_crc32"])
+        table = table.take(pa.array(order))
         for name, column in (("sequence_id", base + sorted_bins), ("offset", offsets),
                              ("settled", settled[sorted_bins])):
             table = table.append_column(name, pa.array(column))
@@ -150,7 +153,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, per_partition: int = 200_000,
                 rounds: int = 3) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there.
 
-    ``pieces`` has the columns of ``token_pieces``.  A partition packs about
+    ``pieces`` has the columns of ``token_pieces``, which all stay.  A partition packs about
     ``per_partition`` pieces, whatever their number, so memory is bounded.  In
     each of the ``rounds`` after the first, the open sequences' pieces move
     together into fewer partitions; what is still open after the last stays
@@ -158,15 +161,16 @@ def pack_pieces(pieces: DataFrame, capacity: int, per_partition: int = 200_000,
     """
     spark = pieces.sparkSession
     folder = fresh_dir(spark, "packing")
+    columns = _PACKED.replace(_PIECES, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema))
     pieces.write.parquet(f"{folder}/pieces")
     left = spark.read.parquet(f"{folder}/pieces")
     settled = []
     for round_no in range(rounds + 1):
         partitions = max(1, -(-left.count() // per_partition))
         # Each partition gets pieces from all others, so all hold the same mix.
-        (left.repartition(partitions).mapInArrow(_pack(capacity, round_no), _PACKED)
+        (left.repartition(partitions).mapInArrow(_pack(capacity, round_no), columns)
          .write.parquet(f"{folder}/round={round_no}"))
-        done = spark.read.schema(_PACKED).parquet(f"{folder}/round={round_no}")
+        done = spark.read.schema(columns).parquet(f"{folder}/round={round_no}")
         still_open = done.where(~F.col("settled")).drop("sequence_id", "offset", "settled")
         last = round_no == rounds or partitions == 1 or still_open.isEmpty()
         settled.append(done if last else done.where("settled"))
@@ -179,12 +183,15 @@ def pack_pieces(pieces: DataFrame, capacity: int, per_partition: int = 200_000,
     return packed.drop("settled")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, keep_ids: bool = False) -> DataFrame:
     """Pack every document of ``docs`` (``doc_id``, ``text``) into sequences.
 
     One row per piece: ``doc_id``, ``piece``, ``start`` (tokens of the document
     before it), ``length``, ``ids_crc32`` (CRC-32 of the ids as little-endian
     unsigned 32-bit numbers), ``sequence_id`` and ``offset``.  Rows without an
-    id or with a repeated one are packed like any other.
+    id or with a repeated one are packed like any other.  With ``keep_ids``,
+    ``ids`` has each piece's tokens: in the order of ``offset``, they are the sequence.
     """
-    return pack_pieces(token_pieces(docs, tokenizer, capacity), capacity)
+    pieces = token_pieces(docs, tokenizer, capacity, keep_ids=keep_ids)
+    # With their tokens, pieces take some kilobytes of memory each.
+    return pack_pieces(pieces, capacity, per_partition=40_000 if keep_ids else 200_000)

@@ -11,17 +11,20 @@ from __future__ import annotations
 
 import hashlib
 import re
+import string
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+_LOCAL = string.ascii_letters + string.digits + "._%+-"
+_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
@@ -50,7 +53,8 @@ _PART = re.compile(rf"plus|{_WORD}|[0-9]+", re.IGNORECASE)
 _AT = r"(?:at|arroba|arobase)"
 _DOT = r"(?:dot|punkt|punto|point)"
 _HOST = r"[A-Za-z0-9-]+"
-_BRACKETED = re.compile(rf"\s*[\[({{<]\s*(?:({_AT}|@)|({_DOT}|\.))\s*[\])}}>]\s*", re.IGNORECASE)
+# White space before a bracket counts from its start, or not at all where an earlier match took it.
+_BRACKETED = re.compile(rf"(?:(?<!\s)\s*+|)[\[({{<]\s*(?:({_AT}|@)|({_DOT}|\.))\s*[\])}}>]\s*", re.IGNORECASE)
 _SPOKEN = re.compile(
     rf"(?<=\w)(?:\s+{_AT}\s+|\s*@\s*){_HOST}(?:(?:\s+{_DOT}\s+|\.){_HOST})+", re.IGNORECASE)
 _SPOKEN_PART = re.compile(rf"\s+{_AT}\s+|\s*@\s*|\s+({_DOT})\s+", re.IGNORECASE)
@@ -71,11 +75,23 @@ def _luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10 == 0
 
 
+def _addresses(text: str) -> Iterator[tuple[int, int]]:
+    """E-mail addresses, each sought from its ``@``, so that the time grows with the text only."""
+    free, at = 0, text.find("@")
+    while at >= 0:
+        before = text[free:at]
+        start = free + len(before.rstrip(_LOCAL))
+        host = _DOMAIN.match(text, at) if start < at else None
+        if host:
+            yield start, host.end()
+        free = host.end() if host else at + 1
+        at = text.find("@", free)
+
+
 def identifiers(text: str) -> list[Span]:
     """Kind, start and end of each identifier, by kind and then by start."""
     found: list[Span] = []
-    if "@" in text:
-        found += [("email", *m.span()) for m in _EMAIL.finditer(text)]
+    found += [("email", *span) for span in _addresses(text)]
     for m in _IP.finditer(text):
         if all(len(p) <= 3 and int(p) <= 255 for p in
                (part.lstrip("0") or "0" for part in m[0].split("."))):
@@ -194,8 +210,9 @@ def disguised(text: str) -> list[Span]:
 def personal_data(text: str | None) -> tuple[list[Span], list[Span]]:
     """The plain identifiers, and all: disguised ones are added unless a plain one covers them."""
     plain = identifiers(text or "")
-    more = [s for s in disguised(text or "")
-            if not any(p[1] <= s[1] and s[2] <= p[2] for p in plain)]
+    by_start = sorted((start, end) for _, start, end in plain)
+    furthest = [0, *accumulate((end for _, end in by_start), max)]
+    more = [s for s in disguised(text or "") if furthest[bisect_right(by_start, (s[1], len(text)))] < s[2]]
     return plain, sorted([*plain, *more], key=lambda s: (KINDS.index(s[0]), s[1]))
 
 

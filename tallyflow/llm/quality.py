@@ -23,6 +23,7 @@ HALF = 128       # half a chunk: neighbouring chunks share one half
 FILTERS = 48
 HIDDEN = 24
 SPOTS = HALF // STEP
+PIECE_HALVES = 1 << 11
 BATCH_BYTES = 1 << 18
 TRAINING_BYTES = 1 << 18
 
@@ -87,6 +88,27 @@ class Network:
             "coded": coded, "after": after, "response": response, "best": best, "left": left, "right": right,
             "pooled": pooled, "hidden": hidden, "top": top, "mean": mean, "chunks": chunks}
 
+    def score_long(self, text: bytes) -> float:
+        """The score of one text, read in pieces, so that its length takes no memory."""
+        halves = -(-(len(text) + STEP) // HALF)
+        top, total, last = np.zeros(HIDDEN, np.float32), np.zeros(HIDDEN), None
+        for first in range(0, halves, PIECE_HALVES):
+            count = min(PIECE_HALVES, halves - first)
+            # One more step, for the filters that begin at the piece's last one.
+            raw = text[first * HALF:(first + count) * HALF + STEP].ljust(count * HALF + STEP, b"\0")
+            coded = _CODES.take(np.frombuffer(raw, np.uint8), axis=0).reshape(-1, STEP * CODE)
+            response = coded[:-1] @ self.filters[:STEP * CODE] + coded[1:] @ self.filters[STEP * CODE:]
+            best = response.reshape(count, SPOTS, FILTERS).max(axis=1)
+            if last is not None:
+                best = np.concatenate([last, best])
+            last = best[-1:]
+            pooled = np.maximum(best[:-1], best[1:]) if halves > 1 else best
+            hidden = np.maximum(pooled @ self.mix + self.mix_bias, 0)
+            top = np.maximum(top, hidden.max(axis=0, initial=0))
+            total += hidden.sum(axis=0)
+        logit = float(np.concatenate([top, total / max(halves - 1, 1)]) @ self.out + self.out_bias[0])
+        return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
+
     def gradients(self, error: np.ndarray, seen: dict) -> list[np.ndarray]:
         """Gradients of ``weights()``; ``error`` is score minus target, per text."""
         owner = np.repeat(np.arange(len(error)), seen["chunks"])
@@ -154,8 +176,17 @@ def training_rows(docs: DataFrame, labels: DataFrame, rows: int, longest: int) -
 
 def train_classifier(docs: DataFrame, labels: DataFrame, rows: int = 6000,
                      longest: int = 50_000, **how) -> Network:
-    """Fit a network on a bounded sample of the labelled documents."""
+    """Fit a network on a bounded sample of the labelled documents.
+
+    If the sample has one label only, every text gets that label; without any
+    labelled document, every text scores one half.
+    """
     sample = training_rows(docs, labels, rows, longest)
+    if sample["good"].nunique() < 2:
+        network = Network.fresh(0)
+        network.out[:] = 0
+        network.out_bias[:] = 30 * (2 * sample["good"].mean() - 1) if len(sample) else 0
+        return network
     return fit([t.encode() for t in sample["text"]], sample["good"].to_numpy(), **how)
 
 
@@ -172,11 +203,17 @@ def score_documents(docs: DataFrame, network: Network, threshold: float = 0.3) -
             scores = np.empty(len(series))
             held, size, first = [], 0, 0
             for i, text in enumerate(series):
-                held.append((text or "").encode("utf-8", "replace"))
-                size += len(held[-1])
-                if size >= BATCH_BYTES or i == len(series) - 1:
-                    scores[first:i + 1] = network.forward(held)[0]
-                    held, size, first = [], 0, i + 1
+                raw = (text or "").encode("utf-8", "replace")
+                if held and size + len(raw) > BATCH_BYTES:
+                    scores[first:i] = network.forward(held)[0]
+                    held, size, first = [], 0, i
+                if len(raw) > BATCH_BYTES:
+                    scores[i], first = network.score_long(raw), i + 1
+                else:
+                    held.append(raw)
+                    size += len(raw)
+            if held:
+                scores[first:] = network.forward(held)[0]
             yield pd.Series(scores)
 
     scored = docs.withColumn("score", score(F.col("text").cast("string")))

@@ -122,16 +122,25 @@ def candidates(docs: DataFrame, dictionary: list[str], path: str = "source") ->
 
 
 def train_filter(findings: DataFrame, trees: int = 40, depth: int = 8) -> RandomForestClassificationModel:
-    """Fit the forest to ``features`` and ``secret`` (1 for a secret, 0 for a false finding)."""
+    """Fit the forest to ``features`` and ``secret`` (1 for a secret, 0 for a false finding).
+
+    Rows whose ``secret`` is null are left out; repeated rows weigh more.  There
+    must be at least one labelled row.
+    """
     forest = RandomForestClassifier(featuresCol="vector", labelCol="label", numTrees=trees,
                                     maxDepth=depth, seed=3)
+    # A copy has no training summary, which holds the session and can't go to tasks.
     return forest.fit(findings.where("secret IS NOT NULL").select(
-        array_to_vector("features").alias("vector"), F.col("secret").cast("double").alias("label")))
+        array_to_vector("features").alias("vector"),
+        F.col("secret").cast("double").alias("label"))).copy()
 
 
 def find_secrets(found: DataFrame, forest: RandomForestClassificationModel,
                  threshold: float = 0.5) -> DataFrame:
-    """The candidates that the forest takes for secrets, with their probability."""
+    """The candidates that the forest takes for secrets, with their probability.
+
+    Repeated rows are findings of their own; an empty table has none.
+    """
     scored = forest.transform(found.withColumn("vector", array_to_vector("features")))
     return (scored.withColumn("probability", vector_to_array("probability")[1])
             .where(F.col("probability") >= threshold)

@@ -4,16 +4,19 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tallyflow.llm import chat, lines, pii, quality, secrets
+from tallyflow.llm import chat, decontaminate, lines, pii, quality, secrets
 from tallyflow.llm.blocks import share_groups
 from tallyflow.llm.checksums import masked_crc32c
 from tallyflow.llm.components import connected_components
@@ -140,6 +143,32 @@ def test_packing_is_gapless_and_near_its_bound(docs, odd, tokenizer):
     assert pack_documents(docs.limit(0), tokenizer).isEmpty()
 
 
+def test_packed_ids_are_the_documents(docs, texts, tokenizer):
+    whole = Tokenizer.from_file(tokenizer)
+    packed = pack_documents(docs, tokenizer, capacity=256, keep_ids=True).collect()
+    by_doc = {}
+    for piece in sorted(packed, key=lambda p: (p.doc_id, p.piece)):
+        assert len(piece.ids) == 4 * piece.length and zlib.crc32(piece.ids) == piece.ids_crc32
+        by_doc.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
+    assert by_doc == {i: [*whole.encode(t or "", add_special_tokens=False).ids, 0] for i, t in texts.items()}
+
+
+def test_pipeline_keeps_the_table_and_survives_an_empty_one(spark, docs, texts, scratch):
+    quality_labels = [(i, i % 2) for i in texts]
+    for folder, rows in (("full", docs), ("empty", docs.limit(0))):
+        root = f"{scratch}/{folder}"
+        rows.withColumn("n_chars", F.length("text")).write.parquet(f"{root}/documents.parquet")
+        spark.createDataFrame(quality_labels, "doc_id long, quality int").write.parquet(f"{root}/labels.parquet")
+        spark.createDataFrame([("1", texts[3])], "item_id string, text string").write.parquet(
+            f"{root}/benchmark.parquet")
+        given = spark.read.parquet(f"{root}/documents.parquet")
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            kept = stage(spark, given, root)
+            assert kept.columns == given.columns
+            assert {r.score for r in kept.collect()} <= {"x"} and {r.n_words for r in kept.collect()} <= {"x"}
+    assert corpus_pipeline.run(spark, f"{scratch}/empty").isEmpty()
+
+
 def test_packing_bound_holds_for_large_pieces():
     assert fewest_bins(np.array([6] * 7 + [5] * 2), 10) == 8  # sixes fit with nothing here
     assert len(set(best_fit_decreasing(np.array([6, 4, 5, 5, 3, 7]), 10).tolist())) == 3
@@ -297,11 +326,15 @@ def test_copies_of_a_line_are_compared_as_one(spark, monkeypatch):
     assert compared == [("word", 1), ("component", 1)]
 
 
-def test_benchmark_search_equals_brute_force(spark, docs, texts):
+@pytest.mark.parametrize("part_bytes", [1 << 20, 60])
+def test_benchmark_search_equals_brute_force(spark, docs, texts, part_bytes, monkeypatch):
+    if part_bytes < 100:
+        monkeypatch.setattr(decontaminate, "ITEM_WORDS", 20)
     split = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     long = split.findall(texts[3])
     items = [(1, " ".join(long[2:19])), (2, "ka-LO"), (3, texts[7]), (3, texts[7]), (4, None), (None, "!")]
-    found = search_benchmark(docs, spark.createDataFrame(items, "item_id long, text string"))
+    found = search_benchmark(docs, spark.createDataFrame(items, "item_id long, text string"),
+                             part_bytes=part_bytes)
     for row in found.collect():
         words, hit, names = split.findall((texts[row.doc_id] or "").lower()), set(), set()
         for name, text in items:
@@ -380,6 +413,52 @@ def test_plain_identifiers_and_clean_prose():
     assert pii.personal_data(None) == ([], [])
 
 
+def _plain_identifiers(text):
+    """The same identifiers by the plain patterns, whose time can grow with the square of a text."""
+    digits = lambda found: sum(c.isdigit() for c in found)
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda m: 13 <= digits(m) <= 19 and pii._luhn(re.sub("[ -]", "", m))),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= digits(m) <= 15)}
+    return [(kind, *m.span()) for kind, (pattern, right) in kinds.items()
+            for m in re.finditer(pattern, text) if right(m[0])]
+
+
+def test_identifiers_equal_plain_patterns():
+    rng = random.Random(8)
+    pieces = ["a", "b1", "@", ".", "_", "-", " ", "1", "22", "255", "300", "+49", "4111111111111111", "(", "é", "\n"]
+    for _ in range(20_000):
+        text = "".join(rng.choices(pieces, k=rng.randint(1, 14)))
+        assert pii.identifiers(text) == _plain_identifiers(text), text
+
+
+def test_time_grows_with_the_text_only(spark):
+    # Made-up texts of one long run each, every one with an address at the end.
+    runs = ["1" * 1_000_000, "a" * 1_000_000, " " * 1_000_000 + "(", "1." * 300_000, "a@" * 300_000, "+1 " * 300_000]
+    frame = spark.createDataFrame([(i, f"{run} x@y.de one dot two") for i, run in enumerate(runs)],
+                                  "doc_id long, text string")
+    began = time.monotonic()
+    found = pii.find_personal_data(frame).collect()
+    assert all(r.n_email == 1 for r in found) and time.monotonic() - began < 60
+
+
+def test_long_texts_are_scored_in_pieces(monkeypatch):
+    network, rng = quality.Network.fresh(3), np.random.default_rng(1)
+    monkeypatch.setattr(quality, "PIECE_HALVES", 3)
+    for size in (0, 1, 123, 124, 125, 128, 251, 252, 253, 384, 1000, 5000):
+        text = rng.integers(32, 127, size, np.uint8).tobytes()
+        assert network.score_long(text) == pytest.approx(network.forward([text])[0][0], abs=1e-5)
+
+
+def test_quality_without_labels_of_both_kinds(spark, docs):
+    labels = spark.createDataFrame([(i, 0) for i in range(20)], "doc_id long, quality int")
+    for given, score in ((labels, 0), (labels.limit(0), 0.5)):
+        network = quality.train_classifier(docs, given)
+        assert {round(r.score, 6) for r in quality.score_documents(docs, network).collect()} == {score}
+        assert quality.score_documents(docs.limit(0), network).isEmpty()
+
+
 def test_quality_network_on_held_out_texts(spark, docs):
     rng = random.Random(8)
     make = lambda good: " ".join(rng.choice(VOCABULARY) + ("" if good else "!!") for _ in range(40))
@@ -405,6 +484,8 @@ def test_named_values_are_candidates(spark):
 
 
 def test_secret_filter_on_held_out_findings(spark):
+    # A session that has observed a query can't be sent to tasks, whatever holds it.
+    spark.range(3).observe(Observation("rows"), F.count("*")).collect()
     # Made-up keys and false findings.
     rng = random.Random(6)
     pick = lambda chars, n: "".join(rng.choice(chars) for _ in range(n))
