@@ -3,7 +3,8 @@
 ``run`` applies the stages to ``documents`` in order.  Each stage's result is
 written to the shared folder and read again, so a lost executor costs the work
 of one stage at most.  All stages but the last return the columns they were
-given; the last returns one row per packed piece.
+given; the last returns one row per packed piece, with its token ids and its
+place in a training sequence.
 """
 
 from __future__ import annotations
@@ -20,16 +21,22 @@ from tallyflow.llm.simhash import near_duplicates
 from tallyflow.session import fresh_dir
 
 
+def _kept_whole(docs: DataFrame) -> DataFrame:
+    """What operators read, with each whole row beside it, out of reach of the columns they add."""
+    return docs.select("doc_id", "text", F.struct("*").alias("__row"))
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality network rejects."""
     network = jobs.quality_network(docs, jobs.read(spark, data_dir, "labels"))
-    return score_documents(docs, network, threshold=0.3).where("predicted = 1").select(docs.columns)
+    return score_documents(_kept_whole(docs), network, threshold=0.3).where("predicted = 1").select("__row.*")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take out lines that nearly repeat an earlier one, and documents with nothing left."""
-    kept = deduplicate_lines(docs).where("removed_lines = 0 OR trim(text) <> ''")
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    kept = deduplicate_lines(_kept_whole(docs)).where("removed_lines = 0 OR trim(text) <> ''")
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return kept.select(*(new.get(c, F.col("__row")[c]).alias(c) for c in docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -50,13 +57,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text."""
-    found = search_benchmark(docs, jobs.read(spark, data_dir, "benchmark"))
-    return found.where("NOT contaminated").select(docs.columns)
+    found = search_benchmark(_kept_whole(docs), jobs.read(spark, data_dir, "benchmark"))
+    return found.where("NOT contaminated").select("__row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack what is left into sequences of at most 2048 tokens."""
-    return pack_documents(docs, jobs.tokenizer_file(), capacity=2048)
+    """Pack what is left into sequences of at most 2048 tokens, with their token ids."""
+    return pack_documents(docs, jobs.tokenizer_file(), capacity=2048, keep_ids=True)
 
 
 STAGES = [
