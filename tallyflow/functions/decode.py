@@ -42,13 +42,23 @@ _JSON_OPTIONS = {
     "allowComments": "false",
 }
 
-# The first object of a message whose fields hold no objects; braces in strings do not end it.
-_FIRST_OBJECT = r'(?s)\A\s*\{(?:[^"}]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+\}'
-# Its last "user" key followed by a number token, whose letters may be escaped.
-# Inside JSON strings every quote is escaped, so only a real key can match; a
-# greedy prefix finds the last occurrence, the one a repeated field keeps.
+# The number token of the last "user" field.  Keys may be written with escapes.
 _USER_KEY = "".join(rf"(?:{c}|\\u00{ord(c):x})" for c in "user")
-_USER_NUMBER = rf'(?s).*"{_USER_KEY}"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+# First every string but the user keys goes, so that what is left has no quoted brackets;
+_OTHER_STRING = rf'(?s)("{_USER_KEY}"(?=\s*:))|"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# then every nested value, since fields that a later one overwrites may hold objects.
+_NESTED = r"[^\[\]{}]*+"
+for _ in range(32):
+    _NESTED = rf"(?:[^\[\]{{}}]++|[\[{{]{_NESTED}[\]}}])*+"
+_NESTED = rf"(:\s*)[\[{{]{_NESTED}[\]}}]"
+# The first closing brace now ends the message; the last key before it counts.
+_USER_NUMBER = rf'\A[^}}]*"{_USER_KEY}"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+
+
+def _user_token(raw: Column) -> Column:
+    plain = F.regexp_replace(F.regexp_replace(raw, _OTHER_STRING, "$1"), _NESTED, "$1")
+    return F.regexp_extract(plain, _USER_NUMBER, 1)
+
 
 INT32_MIN = -(2 ** 31)
 INT32_MAX = 2 ** 31 - 1
@@ -108,8 +118,7 @@ def decode(df: DataFrame, raw: str = "raw", forms: bool = False) -> DataFrame:
         _kind_of(F.schema_of_variant(counter_v), counter_v).alias("ck"),
         F.try_variant_get(user_v, "$", "string").alias("u_text"),
         F.when(F.schema_of_variant(user_v).rlike("^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"),
-               F.regexp_extract(F.regexp_extract(F.col(raw), _FIRST_OBJECT, 0),
-                                _USER_NUMBER, 1)).alias("u_token"),
+               _user_token(F.col(raw))).alias("u_token"),
         F.try_variant_get(counter_v, "$", "bigint").alias("c_long"),
         F.try_variant_get(counter_v, "$", "double").alias("c_double"),
         F.regexp_replace(F.try_variant_get(counter_v, "$", "string"),

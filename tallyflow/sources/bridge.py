@@ -8,11 +8,11 @@ objects keep the last of any repeated field.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Parsed after the body in one array: anything between the two voids the body.
-_END = "end of body"
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "allowSingleQuotes": "false",
@@ -30,13 +30,16 @@ def _parse(posts: DataFrame) -> DataFrame:
     # Variant values must tolerate repeated keys (last wins), as the
     # message decoder does; otherwise one repeated field voids a whole body.
     posts.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = F.from_json(F.concat(F.lit("["), "body", F.lit(f', "{_END}"]')), "array<variant>",
+    # Parsed after the body in one array: anything between the two voids the body.
+    # No sender can know the mark, so no body can hold it.
+    end = uuid.uuid4().hex
+    parsed = F.from_json(F.concat(F.lit("["), "body", F.lit(f', "{end}"]')), "array<variant>",
                          _JSON_OPTIONS)
     parts = posts.withColumn("__parts", F.explode(F.array(parsed)))  # one-row generator: parse once
     body = F.try_element_at("__parts", F.lit(1))
     whole = F.coalesce((F.size("__parts") == 2) & _kind(body).startswith("OBJECT")
                        & (F.try_variant_get(F.try_element_at("__parts", F.lit(2)), "$", "string")
-                          == _END), F.lit(False))
+                          == end), F.lit(False))
     return parts.withColumn("__env", F.struct(
         F.when(whole, F.try_variant_get(body, "$.records", "variant")).alias("records"),
         whole.alias("whole"))).drop("__parts")

@@ -69,3 +69,13 @@ def test_generated_messages_match_brute_force(spark):
     bad = [(raws[i], got[i], brute_force(raws[i])) for i in range(len(raws))
            if got[i] != brute_force(raws[i])]
     assert not bad, bad[:5]
+
+
+def test_number_text_after_nested_values(spark):
+    deep = '{"user":' * 9 + "1" + "}" * 9
+    raws = ['{"user":{"a":1},"user":2.50,"counter":1}', '{"user":1e2,"counter":{"user":7.0},"counter":1} x',
+            '{"user":5.0,"counter":[{"user":7},{"b":"}"}],"counter":1}}', '{"\\u0075ser":-0,"counter":"\\"}"}',
+            f'{{"user":{deep},"counter":[{deep},"]",{deep}],"user":3.10,"counter":2}}, {{"user":4}}',
+            '{"user":9.0,"user":{"user":1.0},"user":8.00,"counter":"4"}']
+    got = decode(spark.createDataFrame([(r,) for r in raws], "raw string"), "raw").collect()
+    assert [r.user for r in got if r.reject_reason is None] == ["2.50", "1e2", "5.0", "3.10", "8.00"]
