@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.decode import decode
-from tallyflow.operators import (events, forecast, metrics, outputs, reconcile, requests,
+from tallyflow.operators import (events, forecast, live, metrics, outputs, reconcile, requests,
                                  routing, runs, topic_health, windows)
 from tallyflow.plans import aggregate_job as agg_job
 from tallyflow.plans import route_job as rjob
@@ -171,6 +171,17 @@ def aggregate_from_latest(spark: SparkSession, data_dir: str,
             .select("window_start", "user", "total"))
 
 
+def live_window_sum(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Per user and trigger of the live job, by the offsets that the trigger read."""
+    return live.live_totals(_accepted(spark, data_dir, topic), read_table(spark, data_dir, "trigger_log"))
+
+
+def skipped_message_backfill(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Window totals of the messages that the live job skipped when it was redeployed."""
+    gaps = live.offset_gaps(read_table(spark, data_dir, "trigger_log").where(F.col("topic") == topic))
+    return live.skipped_totals(_accepted(spark, data_dir, topic), gaps)
+
+
 # ---- message topic: health -------------------------------------------------------------
 
 def duplicate_message_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,12 @@ JOB_STATUS = (
     "resource_name STRING, observed_ts TIMESTAMP, created_ts TIMESTAMP, job_id STRING, "
     "job_name STRING, state STRING, start_time STRING, update_time STRING, error STRING"
 )
+TRIGGER_LOG = "trigger_ts TIMESTAMP, topic STRING, partition BIGINT, from_offset BIGINT, until_offset BIGINT"
+RUN_OBJECTS = "object_key STRING, run_id STRING, last_modified TIMESTAMP, size BIGINT, content STRING"
+RUN_COUNTERS = (
+    "run_id STRING, subtask_index BIGINT, task_attempt BIGINT, reported_ts TIMESTAMP, "
+    "success_counter BIGINT, error_counter BIGINT"
+)
 
 SCHEMAS = {
     "topic_records": TOPIC_RECORDS,
@@ -35,6 +41,9 @@ SCHEMAS = {
     "bucket_objects": BUCKET_OBJECTS,
     "metric_samples": METRIC_SAMPLES,
     "job_status": JOB_STATUS,
+    "trigger_log": TRIGGER_LOG,
+    "run_objects": RUN_OBJECTS,
+    "run_counters": RUN_COUNTERS,
 }
 
 # The six labels that identify one time series of metric_samples.

@@ -13,30 +13,24 @@ topic, or a folder of Parquet files in the same schema):
   of any age without keeping state.
 * ``start_with_dead_letter``: the partial sums plus every rejected message,
   routed from the same read to hourly dead-letter folders.
-* ``start_live_aggregate``: processing-time windows, one per trigger, with
-  no state at all.
 
-Batch outputs are written with dynamic partition overwrite on ``batch_id``:
-a batch replayed after a failure replaces its own earlier attempt.
+Batch outputs are keyed by stream and batch: a batch replayed after a failure
+replaces its own earlier attempt, and a stream with a new checkpoint on the same
+target adds to what is there.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyflow.functions.text import hour_bucket, json_line, window_start
 from tallyflow.operators.events import decoded
 from tallyflow.sources.topic import DEFAULT_TOPIC
-
-
-def _overwrite_batch(df: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partitions, "batch_id").parquet(path))
+from tallyflow.streaming.commits import BATCH_SCHEMA, stream_identity, write_batch
 
 
 def _trigger(writer, trigger: dict | None):
@@ -77,11 +71,8 @@ def start_window_totals(records: DataFrame, output_root: str, checkpoint: str,
         rendered = (batch.withColumn("line", json_line(F.col("user"), F.col("total")))
                     .persist(StorageLevel.MEMORY_AND_DISK))
         try:
-            _overwrite_batch(rendered, f"{output_root}/updates", batch_id)
-            (rendered.select(F.col("line").alias("value"),
-                             F.lit(batch_id).cast("bigint").alias("batch_id"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").text(f"{output_root}/lines"))
+            write_batch(rendered, f"{output_root}/updates", batch_id)
+            write_batch(rendered.select(F.col("line").alias("value")), f"{output_root}/lines", batch_id, text=True)
         finally:
             rendered.unpersist()
 
@@ -91,11 +82,11 @@ def start_window_totals(records: DataFrame, output_root: str, checkpoint: str,
 
 
 def read_window_totals(spark: SparkSession, output_root: str) -> DataFrame:
-    """Final totals: per (window_start, user) the newest emitted total."""
+    """Final totals: per window and user the newest total that each stream emitted, added up."""
     updates = spark.read.parquet(f"{output_root}/updates")
-    return (updates.groupBy("window_start", "user")
-            .agg(F.max_by(F.struct("total", "line"), "batch_id").alias("last"))
-            .select("window_start", "user", "last.total", "last.line"))
+    return (updates.groupBy("window_start", "user", "stream").agg(F.max_by("total", "batch_id").alias("total"))
+            .groupBy("window_start", "user").agg(F.sum("total").alias("total"))
+            .withColumn("line", json_line(F.col("user"), F.col("total"))))
 
 
 def _partials(events: DataFrame, length_seconds: int) -> DataFrame:
@@ -112,7 +103,7 @@ def start_merged_totals(records: DataFrame, target: str, checkpoint: str,
     def merge(batch: DataFrame, batch_id: int) -> None:
         events = (decoded(batch, topic).where(F.col("reject_reason").isNull())
                   .select("arrival_ts", "user", "counter"))
-        _overwrite_batch(_partials(events, length_seconds), target, batch_id)
+        write_batch(_partials(events, length_seconds), target, batch_id)
 
     writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _trigger(writer, trigger).start()
@@ -147,7 +138,7 @@ def start_with_dead_letter(records: DataFrame, output_root: str, checkpoint: str
                                hour_bucket(F.col("arrival_ts")).alias("bucket"),
                                "raw", "reject_reason")
                        .hint("rebalance", "bucket"))
-            _overwrite_batch(rejects, f"{output_root}/dead_letter", batch_id, "bucket")
+            write_batch(rejects, f"{output_root}/dead_letter", batch_id, "bucket")
         finally:
             rows.unpersist()
 
@@ -157,7 +148,7 @@ def start_with_dead_letter(records: DataFrame, output_root: str, checkpoint: str
 
 def read_dead_letters(spark: SparkSession, output_root: str) -> DataFrame:
     schema = ("topic STRING, partition INT, offset BIGINT, raw STRING, reject_reason STRING, "
-              "bucket STRING, batch_id BIGINT")
+              f"bucket STRING, {BATCH_SCHEMA}")
     return (spark.read.schema(schema).parquet(f"{output_root}/dead_letter")
             .select("topic", "partition", "offset", "bucket", "raw", "reject_reason"))
 
@@ -183,40 +174,6 @@ def start_watermarked_totals(records: DataFrame, output_path: str, checkpoint: s
     return _trigger(writer, trigger).start()
 
 
-def start_live_aggregate(records: DataFrame, output_root: str, checkpoint: str,
-                         topic: str = DEFAULT_TOPIC, window_seconds: int = 5,
-                         trigger: dict | None = None,
-                         partitions: int | None = None) -> StreamingQuery:
-    """Processing-time tumbling windows, as the deployed job counts: every
-    trigger of ``window_seconds`` closes one window and emits each user's
-    total for it once, with no state kept between windows.
-
-    The window start comes from the micro-batch's own timestamp, which the
-    offset log records, so a batch replayed after a failure lands in the same
-    window and overwrites its own output.  A slow batch or a backlog widens
-    the window, as it does for any processing-time window.
-    """
-    events = (decoded(spread_stream(records, partitions), topic)
-              .where(F.col("reject_reason").isNull())
-              .select(window_start(F.current_timestamp(), window_seconds).alias("window_start"),
-                      "user", "counter"))
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        totals = (batch.groupBy("window_start", "user")
-                  .agg(F.sum(F.col("counter").cast("bigint")).alias("total"))
-                  .withColumn("line", json_line(F.col("user"), F.col("total"))))
-        _overwrite_batch(totals, f"{output_root}/windows", batch_id)
-
-    writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(emit)
-    trig = trigger or {"processingTime": f"{window_seconds} seconds"}
-    return writer.trigger(**trig).start()
-
-
-def read_live_windows(spark: SparkSession, output_root: str) -> DataFrame:
-    return (spark.read.parquet(f"{output_root}/windows")
-            .select("window_start", "user", "total", "line"))
-
-
 def start_closing_totals(records: DataFrame, output_root: str, checkpoint: str,
                          topic: str = DEFAULT_TOPIC, length_seconds: int = 5,
                          trigger: dict | None = None) -> StreamingQuery:
@@ -259,12 +216,17 @@ def _day_index(ts):
     return F.floor(F.unix_micros(ts) / F.lit(_DAY_US)).cast("bigint")
 
 
+def _earlier(spark: SparkSession, batch_id: int) -> Column:
+    """Rows of this stream's earlier batches, and all of other streams."""
+    return (F.col("stream") != stream_identity(spark)) | (F.col("batch_id") < batch_id)
+
+
 def _previous_mark(spark: SparkSession, output_root: str, batch_id: int) -> int | None:
     try:
         marks = spark.read.parquet(f"{output_root}/marks")
     except AnalysisException:
         return None
-    return marks.where(F.col("batch_id") < batch_id).agg(F.max("watermark_us")).first()[0]
+    return marks.where(_earlier(spark, batch_id)).agg(F.max("watermark_us")).first()[0]
 
 
 def close_windows(rows: DataFrame, output_root: str, batch_id: int,
@@ -281,13 +243,11 @@ def close_windows(rows: DataFrame, output_root: str, batch_id: int,
                .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         # Clustered by day so each day folder gets few files per batch.
-        _overwrite_batch(partial.hint("rebalance", "day_index"),
+        write_batch(partial.hint("rebalance", "day_index"),
                          f"{output_root}/partials", batch_id, "day_index")
         previous = _previous_mark(spark, output_root, batch_id)
         mark = max([x for x in (previous, newest) if x is not None], default=None)
-        (spark.createDataFrame([(mark, batch_id)], "watermark_us BIGINT, batch_id BIGINT")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(f"{output_root}/marks"))
+        write_batch(spark.createDataFrame([(mark,)], "watermark_us BIGINT"), f"{output_root}/marks", batch_id)
         if mark is None:
             return
         lo = previous if previous is not None else -(2 ** 62)
@@ -306,9 +266,9 @@ def _emit_windows(spark: SparkSession, output_root: str, batch_id: int, length_u
                   late_days: list[int] | None = None) -> None:
     """Emit full totals of windows ending in (lo, hi], plus the ``late`` windows."""
     schema = ("window_start TIMESTAMP, user STRING, total BIGINT, messages BIGINT, "
-              "day_index BIGINT, batch_id BIGINT")
+              f"day_index BIGINT, {BATCH_SCHEMA}")
     partials = (spark.read.schema(schema).parquet(f"{output_root}/partials")
-                .where(F.col("batch_id") <= batch_id))
+                .where(_earlier(spark, batch_id + 1)))
     end_us = F.unix_micros("window_start") + F.lit(length_us)
     first_day = max(lo, -(2 ** 62)) // _DAY_US - 1
     last_day = hi // _DAY_US + 1
@@ -319,16 +279,14 @@ def _emit_windows(spark: SparkSession, output_root: str, batch_id: int, length_u
         corrected = (partials.where(F.col("day_index").isin(late_days))
                      .join(late, ["window_start", "user"], "left_semi"))
         closing = closing.unionByName(corrected).distinct()
-    totals = (closing.groupBy("window_start", "user").agg(F.sum("total").alias("total"))
+    totals = (closing.groupBy("window_start", "user")
+              .agg(F.sum("total").alias("total"), F.sum("messages").alias("messages"))
               .withColumn("line", json_line(F.col("user"), F.col("total")))
               .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        _overwrite_batch(totals, f"{output_root}/emitted", batch_id)
+        write_batch(totals, f"{output_root}/emitted", batch_id)
         # The JSON lines themselves, one text file set per emitting batch.
-        (totals.select(F.col("line").alias("value"),
-                       F.lit(batch_id).cast("bigint").alias("batch_id"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").text(f"{output_root}/lines"))
+        write_batch(totals.select(F.col("line").alias("value")), f"{output_root}/lines", batch_id, text=True)
     finally:
         totals.unpersist()
 
@@ -344,8 +302,8 @@ def flush_open_windows(spark: SparkSession, output_root: str, length_seconds: in
 
 
 def read_emitted_totals(spark: SparkSession, output_root: str) -> DataFrame:
-    """The last emission of every window and user: its full total and line."""
+    """The last emission of every window and user, of all its messages: its full total and line."""
     emitted = spark.read.parquet(f"{output_root}/emitted")
     return (emitted.groupBy("window_start", "user")
-            .agg(F.max_by(F.struct("total", "line"), "batch_id").alias("last"))
+            .agg(F.max_by(F.struct("total", "line"), "messages").alias("last"))
             .select("window_start", "user", "last.total", "last.line"))

@@ -2,34 +2,33 @@
 
 Each micro-batch is folded into the previous version of the table: per
 resource the snapshot with the greatest observed_ts wins, so late, repeated
-or reordered snapshots never overwrite newer ones.  Versions are written to
-``<table>/version=<batch_id>`` and never modified, which makes a replayed
-batch idempotent and keeps every earlier state readable.  A one-column log,
-``<table>/_versions``, lists the versions that were completely written.
+or reordered snapshots never overwrite newer ones.  A version is a new folder
+that nothing modifies, and counts once a small file in ``<table>/_versions``
+names it, so a batch that failed midway leaves the table as it was.  Folding a
+batch in twice changes nothing, and neither does a new checkpoint.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyflow.operators.runs import latest_snapshots
 from tallyflow.sources.tables import JOB_STATUS
 
 
-def _versions(spark: SparkSession, table: str) -> list[int]:
-    """Committed versions, from the small log written after each version."""
+def _newest(spark: SparkSession, table: str) -> tuple[int, str] | None:
+    """Number and folder of the newest complete version."""
     try:
-        log = spark.read.schema("version BIGINT").parquet(f"{table}/_versions")
+        log = spark.read.schema("version BIGINT, folder STRING").parquet(f"{table}/_versions")
     except AnalysisException:
-        return []
-    return sorted({r.version for r in log.collect()})
-
-
-def _record_version(spark: SparkSession, table: str, version: int) -> None:
-    spark.createDataFrame([(version,)], "version BIGINT").write.mode("append") \
-        .parquet(f"{table}/_versions")
+        return None
+    found = log.agg(F.max(F.struct("version", "folder")).alias("newest")).first().newest
+    return (found.version, found.folder) if found else None
 
 
 def upsert(current: DataFrame | None, snapshots: DataFrame) -> DataFrame:
@@ -42,21 +41,19 @@ def start_status_upserts(snapshots: DataFrame, table: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier = [v for v in _versions(spark, table) if v < batch_id]
-        current = (spark.read.schema(JOB_STATUS).parquet(f"{table}/version={earlier[-1]}")
-                   if earlier else None)
-        (upsert(current, batch).write.mode("overwrite")
-         .parquet(f"{table}/version={batch_id}"))
-        # Logged only after the version is fully written; a replayed batch
-        # rewrites the same version and logs it again, which is harmless.
-        _record_version(spark, table, batch_id)
+        number, folder = _newest(spark, table) or (0, None)
+        current = spark.read.schema(JOB_STATUS).parquet(f"{table}/{folder}") if folder else None
+        new = f"version-{uuid.uuid4().hex}"
+        upsert(current, batch).write.parquet(f"{table}/{new}")
+        (spark.createDataFrame([(number + 1, new)], "version BIGINT, folder STRING").coalesce(1)
+         .write.mode("append").parquet(f"{table}/_versions"))
 
     writer = snapshots.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
-    versions = _versions(spark, table)
-    if not versions:
+    newest = _newest(spark, table)
+    if not newest:
         return spark.createDataFrame([], JOB_STATUS)
-    return spark.read.schema(JOB_STATUS).parquet(f"{table}/version={versions[-1]}")
+    return spark.read.schema(JOB_STATUS).parquet(f"{table}/{newest[1]}")

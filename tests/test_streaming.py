@@ -108,19 +108,22 @@ def test_status_upserts_ignore_order_and_repeats(spark, odd_dir, scratch):
     assert got == want
 
 
-def test_live_windows_follow_the_trigger(spark, odd_dir, scratch):
-    src = f"{scratch}/source"
-    os.makedirs(src)
-    staged = _split(spark, odd_dir, "topic_records", scratch, 1)
-    _publish(staged[0], src, "topic_records", 0)
-    q = sagg.start_live_aggregate(stream_table(spark, src, "topic_records"), f"{scratch}/out",
-                                  f"{scratch}/ckpt", trigger={"availableNow": True})
-    q.awaitTermination()
-    live = sagg.read_live_windows(spark, f"{scratch}/out")
-    # One trigger, one processing-time window holding every accepted row.
-    assert live.select("window_start").distinct().count() == 1
-    keyed = _rows(windows.keyed_sum(events.accepted_events(read_table(spark, odd_dir, "topic_records"))))
-    assert _rows(live.select("user", "total")) == keyed
+def test_new_checkpoint_adds_to_an_existing_target(spark, odd_dir, scratch):
+    staged = _split(spark, odd_dir, "topic_records", scratch, 2)
+    starts = {"a": sagg.start_window_totals, "b": sagg.start_merged_totals, "c": sagg.start_closing_totals}
+    for i, folder in enumerate(staged):  # each half is read by a stream of its own
+        src = f"{scratch}/source-{i}"
+        os.makedirs(src)
+        _publish(folder, src, "topic_records", i)
+        for name, start in starts.items():
+            start(stream_table(spark, src, "topic_records"), f"{scratch}/{name}",
+                  f"{scratch}/checkpoint-{name}-{i}").awaitTermination()
+    sagg.flush_open_windows(spark, f"{scratch}/c")
+    want = _rows(windows.window_sum(events.accepted_events(read_table(spark, odd_dir, "topic_records")))
+                 .select("window_start", "user", "total"))
+    for found in (sagg.read_window_totals(spark, f"{scratch}/a"), sagg.read_merged_totals(spark, f"{scratch}/b"),
+                  sagg.read_emitted_totals(spark, f"{scratch}/c")):
+        assert _rows(found.select("window_start", "user", "total")) == want
 
 
 def test_closing_windows_emit_once_and_correct_late_rows(spark, odd_dir, scratch):
