@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.functions.text import hour_bucket
+from tallyflow.functions.text import ERROR_PREFIX, SUCCESS_PREFIX, hour_bucket
 from tallyflow.operators import metrics, outputs, routing
 
 
@@ -54,3 +54,52 @@ def output_landing_check(lines: DataFrame, bucket_objects: DataFrame) -> DataFra
         F.coalesce("committed_lines", F.lit(0)).cast("bigint").alias("committed_lines"),
         (F.coalesce("expected_lines", F.lit(0)) - F.coalesce("committed_lines", F.lit(0)))
         .cast("bigint").alias("missing_lines"))
+
+
+def final_states(status: DataFrame) -> DataFrame:
+    """The last reported state of each job."""
+    return (status.where("job_id IS NOT NULL").groupBy("job_id")
+            .agg(F.max_by("state", F.struct("observed_ts", "resource_name")).alias("final_state")))
+
+
+def run_report(counters: DataFrame, run_objects: DataFrame, status: DataFrame) -> DataFrame:
+    """Per router run: its published counters, the lines that landed and its final state.
+
+    A subtask's last attempt counts, with what it reported last.  A run is listed
+    if any of the three tables knows it.
+    """
+    last = (counters.groupBy("run_id", "subtask_index")
+            .agg(F.max_by(F.struct("success_counter", "error_counter"),
+                          F.struct("task_attempt", "reported_ts")).alias("last"))
+            .select("run_id", "last.*"))
+    key, starts = F.col("object_key"), lambda prefix: lambda line: line.startswith(prefix)
+    lines = outputs.lines_array(F.col("content"))
+    landed = run_objects.where(outputs.committed_flag(key)).select(
+        "run_id",
+        F.when(key.startswith("data/"), F.size(F.filter(lines, starts(SUCCESS_PREFIX)))).alias("data_lines"),
+        F.when(key.startswith("errors/"), F.size(F.filter(lines, starts(ERROR_PREFIX)))).alias("error_lines"))
+    routers = status.where(F.col("resource_name").startswith("line-router-") & F.col("job_id").isNotNull())
+    known = run_objects.select("run_id").union(routers.select("job_id"))
+    names = ["success_counter", "error_counter", "data_lines", "error_lines"]
+    every = last.unionByName(landed, allowMissingColumns=True).unionByName(known, allowMissingColumns=True)
+    summed = every.groupBy("run_id").agg(*(F.sum(n).alias(n) for n in names))
+    return (summed.join(final_states(status), F.col("run_id") == F.col("job_id"), "left")
+            .select("run_id", *names[:2], *(F.coalesce(n, F.lit(0)).alias(n) for n in names[2:]), "final_state"))
+
+
+def missing_lines(lines: DataFrame, run_objects: DataFrame, status: DataFrame) -> DataFrame:
+    """Lines of ended runs that stand in the runs' committed objects less often than they should.
+
+    Expected and written lines are counted in one aggregate, so nothing is joined line by line.
+    """
+    ended = final_states(status).where(F.col("final_state").isin("FINISHED", "FAILED", "CANCELED"))
+    expected = routing.routed(lines).select("run_id", "route", "bucket", F.explode(
+        outputs.lines_array(F.concat("line", F.lit("\n")))).alias("line"), F.lit(1).alias("count"))
+    folder = F.split("object_key", "/")
+    written = run_objects.where(outputs.committed_flag(F.col("object_key"))).select(
+        "run_id", F.try_element_at(folder, F.lit(1)).alias("route"),
+        F.try_element_at(folder, F.lit(2)).alias("bucket"),
+        F.explode(outputs.lines_array(F.col("content"))).alias("line"), F.lit(-1).alias("count"))
+    return (expected.unionByName(written).groupBy("run_id", "route", "bucket", "line")
+            .agg(F.sum("count").alias("missing")).where("missing > 0")
+            .join(ended, F.col("run_id") == F.col("job_id"), "left_semi"))

@@ -91,17 +91,18 @@ def error_rate_per_run(lines: DataFrame, status: DataFrame) -> DataFrame:
             .select("run_id", "lines", "errors", "error_share", "final_state"))
 
 
-def counter_samples(lines: DataFrame, step_seconds: int = 5) -> DataFrame:
+def counter_samples(lines: DataFrame, step_seconds: int = 5, ok: Column | None = None) -> DataFrame:
     """The router's cumulative counters per run as time-series samples.
 
     Per run the grid is every multiple of ``step_seconds`` from the first at
     or after its earliest line to the first at or after its latest line; each
     sample counts the run's lines of one outcome emitted at or before it.
+    ``ok`` tells which lines succeeded, where there is no ``value`` to judge.
     """
+    ok = is_ok(F.col("value")) if ok is None else ok
     step_us = step_seconds * 1_000_000
     micros = F.unix_micros("emitted_ts")
     ceil_us = (F.ceil(micros / F.lit(step_us)) * F.lit(step_us)).cast("bigint")
-    ok = is_ok(F.col("value"))
     per_step = (lines.groupBy("run_id", ceil_us.alias("grid_us"))
                 .agg(F.count_if(ok).alias("ok_n"), F.count_if(~ok).alias("err_n")))
     bounds = (per_step.groupBy("run_id")

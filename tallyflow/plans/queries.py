@@ -16,8 +16,10 @@ from tallyflow.operators import (events, forecast, live, metrics, outputs, recon
                                  routing, runs, topic_health, windows)
 from tallyflow.plans import aggregate_job as agg_job
 from tallyflow.plans import route_job as rjob
+from tallyflow.plans import router_upkeep as upkeep
 from tallyflow.session import fresh_dir
 from tallyflow.sources import bridge
+from tallyflow.sources.folders import read_folders
 from tallyflow.sources.tables import read_table, stream_table
 from tallyflow.sources.topic import DEFAULT_TOPIC, messages, start_offsets_filter
 from tallyflow.streaming import aggregate as sagg
@@ -317,21 +319,20 @@ def _run_router(spark: SparkSession, data_dir: str) -> rjob.RouteRun:
 
 def route_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the router (both folders and per-run counters written), then return
-    the routed rows."""
-    _run_router(spark, data_dir)
-    return routing.routed(_lines(spark, data_dir))
+    the routed rows as it recorded them."""
+    return rjob.read_routed(spark, _run_router(spark, data_dir))
 
 
 def success_file_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data lines, written and read back."""
     run = _run_router(spark, data_dir)
-    return rjob.read_lines(spark, f"{run.output_root}", "data").select("bucket", "line")
+    return read_folders(spark, run.output_root, "data").select("bucket", "line")
 
 
 def dead_letter_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error lines, written and read back."""
     run = _run_router(spark, data_dir)
-    return rjob.read_lines(spark, f"{run.output_root}", "errors").select("bucket", "line")
+    return read_folders(spark, run.output_root, "errors").select("bucket", "line")
 
 
 def route_job_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,6 +346,27 @@ def route_job_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return sroute.read_routed_rows(spark, f"{root}/out")
 
 
+def route_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each router run's counters, landed lines and final state, stored by run."""
+    report = reconcile.run_report(read_table(spark, data_dir, "run_counters"),
+                                  read_table(spark, data_dir, "run_objects"), _status(spark, data_dir))
+    return upkeep.store_report(report, fresh_dir(spark, "run-reports"))
+
+
+def route_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the lines of ended runs that never landed in committed files."""
+    missing = reconcile.missing_lines(_lines(spark, data_dir), read_table(spark, data_dir, "run_objects"),
+                                      _status(spark, data_dir))
+    return upkeep.write_missing(missing, fresh_dir(spark, "recovered"))
+
+
+def compact_router_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite each output folder as few large files and read them back."""
+    table = fresh_dir(spark, "compacted")
+    upkeep.compact(output_scan(spark, data_dir), table)
+    return upkeep.read_compacted(spark, table)
+
+
 def counter_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's published counters against the lines it read."""
     return reconcile.counter_reconciliation(_lines(spark, data_dir),

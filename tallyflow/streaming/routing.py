@@ -2,63 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyflow.operators.routing import routed
+from tallyflow.sources.folders import write_folders
+from tallyflow.streaming.commits import BATCH, BATCH_SCHEMA, stream_identity, write_batch
+
+_ROUTED = f"run_id STRING, seq INT, route STRING, bucket STRING, line STRING, {BATCH_SCHEMA}"
 
 
 def start_route_stream(lines: DataFrame, output_root: str, checkpoint: str,
                        trigger: dict | None = None) -> StreamingQuery:
-    """Route each micro-batch once into ``<root>/lines/route=.../bucket=.../batch_id=...``
-    (text), a lossless record of the routed rows into ``<root>/routed``, and its
-    per-run counter increments into ``<root>/counters``.
+    """Record each micro-batch's routed rows in ``<root>/_routed``; from there, write its lines
+    below ``<root>/data/<hour>/`` and ``<root>/errors/<hour>/`` and its counts per run
+    into ``<root>/_counters``.
 
-    Each batch's files are committed by one partitioned write; a replayed batch
-    overwrites exactly the partitions of its own id, so no line is lost or
-    written twice across restarts.
+    A replayed batch replaces its own rows and counts, and writes only those files
+    that its first attempt has not, so no line is lost or written twice.
     """
     def route(batch: DataFrame, batch_id: int) -> None:
-        rows = routed(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
-                            .persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            (rows.select("run_id", "seq", "route", "bucket", "line", "batch_id")
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(f"{output_root}/routed"))
-            # A micro-batch is small: clustering it by folder costs little and
-            # gives each folder one file per batch, written in parallel.
-            (rows.select(F.col("line").alias("value"), "route", "bucket", "batch_id")
-             .hint("rebalance", "route", "bucket")
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("route", "bucket", "batch_id").text(f"{output_root}/lines"))
-            (rows.groupBy("run_id", "batch_id")
-             .agg(F.count_if(F.col("route") == "data").alias("success_counter"),
-                  F.count_if(F.col("route") == "errors").alias("error_counter"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(f"{output_root}/counters"))
-        finally:
-            rows.unpersist()
+        spark, stream = batch.sparkSession, stream_identity(batch.sparkSession)
+        write_batch(routed(batch), f"{output_root}/_routed", batch_id)
+        rows = (spark.read.schema(_ROUTED).parquet(f"{output_root}/_routed")
+                .where((F.col("stream") == stream) & (F.col("batch_id") == batch_id)).drop(*BATCH))
+        # A micro-batch is small: bringing its folders' lines together costs little
+        # and gives each folder one file per batch, written in parallel.
+        write_folders(rows.hint("rebalance", "route", "bucket"), output_root, f"{stream}-{batch_id}")
+        write_batch(rows.groupBy("run_id").agg(
+            F.count_if(F.col("route") == "data").alias("success_counter"),
+            F.count_if(F.col("route") == "errors").alias("error_counter")), f"{output_root}/_counters", batch_id)
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(route)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def read_routed_lines(spark: SparkSession, output_root: str) -> DataFrame:
-    schema = "value STRING, route STRING, bucket STRING, batch_id BIGINT"
-    return (spark.read.schema(schema).text(f"{output_root}/lines")
-            .select("route", "bucket", F.col("value").alias("line")))
-
-
 def read_routed_rows(spark: SparkSession, output_root: str) -> DataFrame:
     """The routed rows recorded beside the written lines (run_id, seq, route, bucket, line)."""
-    return (spark.read.parquet(f"{output_root}/routed")
+    return (spark.read.schema(_ROUTED).parquet(f"{output_root}/_routed")
             .select("run_id", "seq", "route", "bucket", "line"))
 
 
 def read_running_counters(spark: SparkSession, output_root: str) -> DataFrame:
     """Counters per run so far: the batch increments summed."""
-    return (spark.read.parquet(f"{output_root}/counters").groupBy("run_id")
+    return (spark.read.parquet(f"{output_root}/_counters").groupBy("run_id")
             .agg(F.sum("success_counter").alias("success_counter"),
                  F.sum("error_counter").alias("error_counter")))

@@ -2,33 +2,18 @@
 
 Each micro-batch is folded into the previous version of the table: per
 resource the snapshot with the greatest observed_ts wins, so late, repeated
-or reordered snapshots never overwrite newer ones.  A version is a new folder
-that nothing modifies, and counts once a small file in ``<table>/_versions``
-names it, so a batch that failed midway leaves the table as it was.  Folding a
-batch in twice changes nothing, and neither does a new checkpoint.
+or reordered snapshots never overwrite newer ones.  Folding a batch in twice
+changes nothing, and neither does a new checkpoint.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyflow.operators.runs import latest_snapshots
 from tallyflow.sources.tables import JOB_STATUS
-
-
-def _newest(spark: SparkSession, table: str) -> tuple[int, str] | None:
-    """Number and folder of the newest complete version."""
-    try:
-        log = spark.read.schema("version BIGINT, folder STRING").parquet(f"{table}/_versions")
-    except AnalysisException:
-        return None
-    found = log.agg(F.max(F.struct("version", "folder")).alias("newest")).first().newest
-    return (found.version, found.folder) if found else None
+from tallyflow.sources.versions import current_version, publish_version
 
 
 def upsert(current: DataFrame | None, snapshots: DataFrame) -> DataFrame:
@@ -41,19 +26,14 @@ def start_status_upserts(snapshots: DataFrame, table: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        number, folder = _newest(spark, table) or (0, None)
-        current = spark.read.schema(JOB_STATUS).parquet(f"{table}/{folder}") if folder else None
-        new = f"version-{uuid.uuid4().hex}"
-        upsert(current, batch).write.parquet(f"{table}/{new}")
-        (spark.createDataFrame([(number + 1, new)], "version BIGINT, folder STRING").coalesce(1)
-         .write.mode("append").parquet(f"{table}/_versions"))
+        folder = current_version(spark, table)
+        current = spark.read.schema(JOB_STATUS).parquet(folder) if folder else None
+        publish_version(spark, table, lambda path: upsert(current, batch).write.parquet(path))
 
     writer = snapshots.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
-    newest = _newest(spark, table)
-    if not newest:
-        return spark.createDataFrame([], JOB_STATUS)
-    return spark.read.schema(JOB_STATUS).parquet(f"{table}/{newest[1]}")
+    folder = current_version(spark, table)
+    return spark.read.schema(JOB_STATUS).parquet(folder) if folder else spark.createDataFrame([], JOB_STATUS)

@@ -7,8 +7,8 @@ import os
 
 import pandas as pd
 
-TABLES = ["topic_records", "bridge_posts", "route_lines", "bucket_objects",
-          "metric_samples", "job_status"]
+TABLES = ["topic_records", "bridge_posts", "route_lines", "bucket_objects", "trigger_log",
+          "metric_samples", "job_status", "run_objects", "run_counters"]
 
 
 def _norm_value(v):

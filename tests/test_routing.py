@@ -1,11 +1,20 @@
 """The line router: routing rule, renderings, counters and the written folders."""
 
-from tallyflow.operators import routing
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
+from tallyflow.operators import reconcile, routing
 from tallyflow.plans import route_job as rjob
+from tallyflow.plans import router_upkeep as upkeep
 from tallyflow.plans import queries
+from tallyflow.sources import folders
+from tallyflow.sources.folders import read_folders, write_folders
+from tallyflow.sources.tables import read_table
 
-# Made-up router input: the documented four lines plus look-alikes and a null.
-ROWS = [("r1", 0, "valid1"), ("r1", 1, "valid2"), ("r1", 2, "INVALID"), ("r1", 3, "valid3"),
+# Made-up router input: plain lines, a bad one, look-alikes of it and a null.
+ROWS = [("r1", 0, "crate 17"), ("r1", 1, "crate 18"), ("r1", 2, "INVALID"), ("r1", 3, "pallet é"),
         ("r2", 0, "invalid"), ("r2", 1, "INVALID "), ("r2", 2, ""), ("r2", 3, None),
         ("r2", 4, "ＩＮＶＡＬＩＤ"), ("r2", 5, "two\nlines")]
 
@@ -20,7 +29,7 @@ def _lines(spark):
 def test_route_and_lines(spark):
     out = {(r.run_id, r.seq): r for r in routing.routed(_lines(spark)).collect()}
     assert out[("r1", 2)].route == "errors" and out[("r1", 2)].line == "Invalid Row: INVALID"
-    assert out[("r1", 0)].line == "Processed: valid1"
+    assert out[("r1", 0)].line == "Processed: crate 17"
     assert out[("r2", 3)].route == "errors" and out[("r2", 3)].line == "Invalid Row: null"
     for seq in (0, 1, 2, 4, 5):
         assert out[("r2", seq)].route == "data"
@@ -33,14 +42,14 @@ def test_counters_and_audit(spark):
     assert c == {"r1": (3, 1), "r2": (5, 1)}
     audit = {(r.run_id, r.seq): (r.level, r.message) for r in routing.row_audit(_lines(spark)).collect()}
     assert audit[("r1", 2)] == ("ERROR", "Processing Row 'INVALID' failed")
-    assert audit[("r1", 0)] == ("INFO", "Row 'valid1' processed successfully")
+    assert audit[("r1", 0)] == ("INFO", "Row 'crate 17' processed successfully")
 
 
 def test_job_writes_both_folders_once(spark, scratch):
     run = rjob.run_route_job(_lines(spark), f"{scratch}/out", f"{scratch}/counters")
     assert (run.state, run.success_counter, run.error_counter) == ("FINISHED", 8, 2)
-    data = sorted(r.line for r in rjob.read_lines(spark, run.output_root, "data").collect())
-    errors = sorted(r.line for r in rjob.read_lines(spark, run.output_root, "errors").collect())
+    data = sorted(r.line for r in read_folders(spark, run.output_root, "data").collect())
+    errors = sorted(r.line for r in read_folders(spark, run.output_root, "errors").collect())
     assert errors == ["Invalid Row: INVALID", "Invalid Row: null"]
     # A value with a line break reads back as two lines.
     assert "Processed: two" in data and "lines" in data and len(data) == 9
@@ -49,9 +58,88 @@ def test_job_writes_both_folders_once(spark, scratch):
     assert counters == {"r1": (3, 1), "r2": (5, 1)}
 
 
-def test_route_plan_has_no_shuffle(spark, odd_dir):
-    plan = queries.route_job(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan
+def test_folders_and_final_states(spark, scratch):
+    run = rjob.run_route_job(_lines(spark), f"{scratch}/out")
+    assert sorted(os.listdir(f"{scratch}/out/data")) == os.listdir(f"{scratch}/out/errors") == ["2024-03-05--13"]
+    broken = _lines(spark).withColumn("value", F.raise_error(F.lit("made-up failure")).cast("string"))
+    assert rjob.run_route_job(broken, f"{scratch}/out").state == "FAILED"
+    assert sorted(r.state for r in rjob.read_states(spark, f"{scratch}/out").collect()) == ["FAILED", "FINISHED"]
+    assert read_folders(spark, f"{scratch}/out").count() == 11
+    assert sorted(map(tuple, rjob.read_routed(spark, run).collect())) == sorted(
+        map(tuple, routing.routed(_lines(spark)).collect()))
+
+
+def test_folders_are_written_once_after_a_failure(spark, scratch, monkeypatch):
+    rows = spark.createDataFrame([(r, b, f"{r} {b} {i}") for i in range(4) for r in ("data", "errors")
+                                  for b in ("a b", "x:y+z", None)], "route string, bucket string, line string")
+    real = folders._storage
+
+    class Failing:
+        """Storage that moves a few files and then fails."""
+
+        def __init__(self, storage):
+            self.storage, self.moved = storage, 0
+
+        def __getattr__(self, name):
+            return getattr(self.storage, name)
+
+        def rename(self, *paths):
+            self.moved += 1
+            return self.moved < 4 and self.storage.rename(*paths)
+
+    def failing(spark, path):
+        storage, new = real(spark, path)
+        return Failing(storage), new
+
+    monkeypatch.setattr(folders, "_storage", failing)
+    with pytest.raises(OSError):
+        write_folders(rows, f"{scratch}/out", "one")
+    monkeypatch.setattr(folders, "_storage", real)
+    for _ in range(2):
+        write_folders(rows, f"{scratch}/out", "one")
+        key = lambda df: sorted(df.collect(), key=str)
+        assert key(read_folders(spark, f"{scratch}/out")) == key(rows)
+    assert read_folders(spark, f"{scratch}/none").isEmpty()
+
+
+def test_missing_lines_are_written_once(spark, scratch, monkeypatch):
+    row = ("run", "data", "2024-03-05--13")
+    missing = spark.createDataFrame([(*row, "x", 2), (*row, "", 1)],
+                                    "run_id string, route string, bucket string, line string, missing bigint")
+    real = upkeep.write_folders
+    monkeypatch.setattr(upkeep, "write_folders", lambda *how: 1 / 0)  # fails once all is noted
+    with pytest.raises(ZeroDivisionError):
+        upkeep.write_missing(missing, scratch)
+    monkeypatch.setattr(upkeep, "write_folders", real)
+    for _ in range(2):
+        assert upkeep.write_missing(missing, scratch).isEmpty()
+        assert sorted(r.line for r in read_folders(spark, scratch).collect()) == ["", "x", "x"]
+
+
+def test_recovered_runs_miss_nothing(spark, odd_dir):
+    tables = [read_table(spark, odd_dir, n) for n in ("route_lines", "run_objects", "job_status")]
+    missing = reconcile.missing_lines(*tables)
+    files = missing.select(F.concat_ws("/", "route", "bucket", F.lit("part-new")).alias("object_key"), "run_id",
+                           F.repeat(F.concat("line", F.lit("\n")), F.col("missing").cast("int")).alias("content"))
+    complete = tables[1].unionByName(files, allowMissingColumns=True)
+    assert not missing.isEmpty() and reconcile.missing_lines(tables[0], complete, tables[2]).isEmpty()
+
+
+def test_reports_outlive_their_runs(spark, scratch):
+    make = lambda rows: spark.createDataFrame(rows, "run_id string, final_state string")
+    upkeep.store_report(make([("a", "RUNNING"), ("b", "FAILED")]), scratch)
+    stored = upkeep.store_report(make([("a", "FINISHED"), ("c", None)]), scratch)
+    assert {tuple(r) for r in stored.collect()} == {("a", "FINISHED"), ("b", "FAILED"), ("c", None)}
+
+
+def test_readers_keep_the_old_files_until_new_ones_are_complete(spark, scratch, monkeypatch):
+    lines = lambda *texts: spark.createDataFrame([("data", "h", t) for t in texts],
+                                                 "route string, bucket string, line string")
+    upkeep.compact(lines("a", "", "b"), scratch)
+    monkeypatch.setattr(upkeep, "write_folders", lambda *how: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        upkeep.compact(lines("c"), scratch)
+    assert sorted(r.line for r in upkeep.read_compacted(spark, scratch).collect()) == ["", "a", "b"]
 
 
 def test_sinks_read_back_every_line(spark, odd_dir):
@@ -69,7 +157,7 @@ def test_clustered_write_gives_the_same_lines(spark, scratch):
     a = rjob.run_route_job(_lines(spark), f"{scratch}/a")
     b = rjob.run_route_job(_lines(spark).repartition(3), f"{scratch}/b", cluster_files=True)
     assert (b.success_counter, b.error_counter) == (a.success_counter, a.error_counter)
-    rows = lambda run: sorted(map(tuple, rjob.read_lines(spark, run.output_root).collect()))
+    rows = lambda run: sorted(map(tuple, read_folders(spark, run.output_root).collect()))
     assert rows(a) == rows(b)
 
 

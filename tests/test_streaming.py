@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from tallyflow.operators import events, routing, windows
+from tallyflow.sources.folders import read_folders
 from tallyflow.sources.tables import read_table, stream_table
 from tallyflow.streaming import aggregate as sagg
 from tallyflow.streaming import routing as sroute
@@ -90,7 +91,7 @@ def test_route_stream_restart(spark, odd_dir, scratch):
     assert got == _rows(routing.routed(lines))
     counters = _rows(sroute.read_running_counters(spark, f"{scratch}/out"))
     assert counters == _rows(routing.outcome_counters(lines))
-    assert sroute.read_routed_lines(spark, f"{scratch}/out").count() >= lines.count()
+    assert read_folders(spark, f"{scratch}/out").count() >= lines.count()
 
 
 def test_status_upserts_ignore_order_and_repeats(spark, odd_dir, scratch):
