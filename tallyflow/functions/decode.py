@@ -87,13 +87,16 @@ def _in_int32(x: Column) -> Column:
     return (x >= F.lit(INT32_MIN)) & (x <= F.lit(INT32_MAX))
 
 
-def decode(df: DataFrame, raw: str = "raw", forms: bool = False) -> DataFrame:
+def decode(df: DataFrame, raw: str = "raw", forms: bool = False, unknown: bool = False) -> DataFrame:
     """Add ``user``, ``counter`` and ``reject_reason`` decoded from ``raw``.
 
     With ``forms``, also add ``counter_form`` (integer, number, string or
     default) and ``user_form`` (string or scalar): how an accepted message
     wrote its fields, that is which lenient coercion applied.
 
+    With ``unknown``, fields of other names don't reject a message; the column
+    ``has_unknown`` tells which messages have some.
+
     The JSON text is parsed once per row: the parse result passes through a
     one-row generator, which stops the optimizer from copying the parse into
     later filters and projections.
@@ -144,7 +147,7 @@ def decode(df: DataFrame, raw: str = "raw", forms: bool = False) -> DataFrame:
     counter_ok = F.col("__c").isNotNull() & _in_int32(F.col("__c"))
 
     reason = (F.when(f["malformed"], F.lit("malformed"))
-              .when(f["unknown"], F.lit("unknown_field"))
+              .when(F.lit(False) if unknown else f["unknown"], F.lit("unknown_field"))
               .when(user_kind == "nested", F.lit("bad_user"))
               .when(~counter_ok, F.lit("bad_counter"))
               .when(user_kind == "null", F.lit("null_key")))
@@ -154,6 +157,8 @@ def decode(df: DataFrame, raw: str = "raw", forms: bool = False) -> DataFrame:
     outputs = [reason.alias("reject_reason"),
                F.when(accepted, user_text).alias("user"),
                F.when(accepted, F.col("__c").cast("int")).alias("counter")]
+    if unknown:
+        outputs.append(F.coalesce(f["unknown"], F.lit(False)).alias("has_unknown"))
     if forms:
         blank_text = (trimmed == "") | (trimmed == "null")
         counter_form = (F.when(counter_kind == "integer", F.lit("integer"))

@@ -80,3 +80,12 @@ def decode_coercion_report(records: DataFrame, topic: str = DEFAULT_TOPIC) -> Da
             .where(F.col("reject_reason").isNull())
             .groupBy("counter_form", "user_form")
             .agg(F.count(F.lit(1)).alias("messages")))
+
+
+def with_unknown_fields(records: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Messages rejected for their unknown fields, decoded again without regard to those.
+
+    ``reject_reason`` is null for messages that now decode, or what else is wrong.
+    """
+    return (decode(messages(records, topic), "raw", unknown=True).where("has_unknown")
+            .select(*KEY, "arrival_ts", "raw", "user", "counter", "reject_reason"))

@@ -7,10 +7,11 @@ scoring is a join against it; nothing is fitted on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.text import utc_day, utc_hour, utc_hour_of_day
+from tallyflow.operators.metrics import last_counts
 from tallyflow.operators.routing import is_ok
 
 _HOUR_US = 3_600_000_000
@@ -72,37 +73,41 @@ def volume_forecast(records: DataFrame, horizon_hours: int = 24) -> DataFrame:
                      (point + band).alias("high"))
 
 
-def error_share_anomalies(lines: DataFrame, z_threshold: float = 4.0) -> DataFrame:
-    """Hours whose routed-line error share departs from the usual share for
-    that weekday and hour of day.
+def error_share_anomalies(lines: DataFrame, samples: DataFrame, z_threshold: float = 3.0) -> DataFrame:
+    """Hours whose error share departs from the usual one of their weekday and hour of day.
 
-    The profile pools the other days of one (weekday, hour) cell; with fewer
-    than two of them it pools the same hour of day over all weekdays.  The
-    judged hour is never part of its own profile.  An hour is flagged when its error count is more than
-    ``z_threshold`` binomial standard deviations from the profile's rate.
+    Two sources are judged apart: the routed ``lines``, and the ``counters`` that
+    finished runs published, in the hour of their last sample.  What is usual
+    comes from the source's other hours of the same weekday and hour of day, or,
+    if there are fewer than two, of the same hour of day; the judged hour never
+    counts.  An hour is flagged beyond ``z_threshold`` binomial standard
+    deviations, or at any difference where those can't be told.
     """
     ok = is_ok(F.col("value"))
-    hourly = (lines.groupBy(utc_hour(F.col("emitted_ts")).alias("hour"))
-              .agg(F.count(F.lit(1)).alias("lines"), F.count_if(~ok).alias("errors"))
+    counted = (lines.groupBy(utc_hour(F.col("emitted_ts")).alias("hour"))
+               .agg(F.count(F.lit(1)).cast("double").alias("lines"), F.count_if(~ok).cast("double").alias("errors")))
+    per_run = last_counts(samples).groupBy("job_id").agg(
+        F.max("last_ts").alias("ended"), F.sum("last_value").alias("lines"),
+        F.sum(F.when(F.col("counter") == "error_counter", F.col("last_value")).otherwise(0.0)).alias("errors"))
+    published = (per_run.groupBy(utc_hour(F.col("ended")).alias("hour"))
+                 .agg(F.sum("lines").alias("lines"), F.sum("errors").alias("errors")))
+    hourly = (counted.withColumn("source", F.lit("lines"))
+              .unionByName(published.withColumn("source", F.lit("counters"))).where("lines > 0")
               .withColumn("weekday", F.dayofweek(utc_day(F.col("hour"))))
               .withColumn("hod", utc_hour_of_day(F.col("hour"))))
-    cell = (hourly.groupBy("weekday", "hod")
-            .agg(F.sum("errors").alias("cell_errors"), F.sum("lines").alias("cell_lines"),
-                 F.count(F.lit(1)).alias("cell_days")))
-    by_hod = (hourly.groupBy("hod")
-              .agg(F.sum("errors").alias("hod_errors"), F.sum("lines").alias("hod_lines")))
-    scored = hourly.join(cell, ["weekday", "hod"]).join(by_hod, ["hod"])
-
-    def others(prefix: str) -> Column:
-        return F.try_divide(F.col(f"{prefix}_errors") - F.col("errors"),
-                            F.col(f"{prefix}_lines") - F.col("lines"))
-
-    rate = F.when(F.col("cell_days") > 2, others("cell")).otherwise(others("hod"))
-    expected = F.col("lines") * F.col("expected_share")
-    sd = F.sqrt(F.col("lines") * F.col("expected_share") * (1 - F.col("expected_share")))
-    return (scored.withColumn("expected_share", rate)
-            .withColumn("error_share", F.col("errors") / F.col("lines"))
-            .withColumn("z_score", F.when(sd > 0, (F.col("errors") - expected) / sd))
-            .withColumn("is_anomaly", F.coalesce(F.abs("z_score") > z_threshold, F.lit(False)))
-            .select("hour", "lines", "errors", "error_share", "expected_share", "z_score",
-                    "is_anomaly"))
+
+    def others(*keys: str) -> tuple[Column, Column]:
+        """Number and error share of the other hours with the same keys; there is a row per hour."""
+        same = Window.partitionBy("source", *keys)
+        rest = [F.sum(c).over(same) - F.col(c) for c in ("errors", "lines")]
+        count = F.count(F.lit(1)).over(same) - 1
+        return count, F.when(count > 0, F.try_divide(*rest))
+
+    (days, of_weekday), (_, of_hour) = others("weekday", "hod"), others("hod")
+    expected, share = F.col("expected_share"), F.col("error_share")
+    z_score = (share - expected) / F.sqrt(expected * (1 - expected) / F.col("lines"))
+    return (hourly.withColumns({"error_share": F.col("errors") / F.col("lines"),
+                                "expected_share": F.when(days >= 2, of_weekday).otherwise(of_hour)})
+            .withColumn("z_score", F.when((expected > 0) & (expected < 1), z_score))
+            .select("source", "hour", "lines", "errors", "error_share", "expected_share", "z_score",
+                    F.coalesce(F.abs("z_score") > z_threshold, share != expected, F.lit(False)).alias("anomaly")))

@@ -118,6 +118,51 @@ def live_range(now: dt.datetime, range_seconds: int = 300,
     return end - dt.timedelta(seconds=range_seconds), end
 
 
+def live_refreshes(samples: DataFrame, replica: str = "prom-a", start: dt.datetime = DEFAULT_FROM,
+                   end: dt.datetime = DEFAULT_TO, step_seconds: int = 5, lookback_seconds: int = 300,
+                   range_seconds: int = 300) -> DataFrame:
+    """What the dashboard shows at every step: a refresh over the steps of the last ``range_seconds``.
+
+    Ranges of neighbouring refreshes share most of their steps, so no refresh
+    looks at its range again.  A failing series counts from a failing step on,
+    until its next one or the end of the range that begins there; these changes
+    are added up along the grid.  All tables but the series' own values have a
+    row per step at most.
+    """
+    lo, step = _micros(start), step_seconds * 1_000_000
+    steps, width = (_micros(end) - lo) // step, range_seconds // step_seconds
+    number = ((F.unix_micros("step_ts") - F.lit(lo)) / F.lit(step)).cast("bigint")
+    series = series_values(samples, replica, start, end, step_seconds, lookback_seconds).withColumn("k", number)
+    failing = (F.col("metric") == ERROR_COUNTER) & (F.col("value") > 0)
+    label = F.struct("job_id", "subtask_index", "task_attempt", "instance", "value")
+    shown = {ERROR_COUNTER: "error_total", SUCCESS_COUNTER: "success_total", RUNNING_JOBS: "running_jobs"}
+    per_step = series.groupBy("k").agg(
+        *(F.sum(F.when(F.col("metric") == m, F.col("value"))).alias(n) for m, n in shown.items()),
+        F.max(F.when(failing, label)).alias("top"))
+
+    day = 86_400 // step_seconds
+    later = series.where(failing).select(series_id(*SERIES_LABELS).alias("series"), (-F.col("k")).alias("back"))
+    until = F.least(F.coalesce(-F.col("prev_back"), F.lit(steps + width + 1)), F.lit(width + 1) - F.col("back"))
+    changes = (previous_in_order(later, ["series"], ["back"], [], F.floor(F.col("back") / F.lit(day)))
+               .select(F.inline(F.array(F.struct((-F.col("back")).alias("k"), F.lit(1).alias("change")),
+                                        F.struct(until.alias("k"), F.lit(-1).alias("change")))))
+               .groupBy("k").agg(F.sum("change").alias("change")))
+    grid = samples.sparkSession.range(steps + 1).toDF("k").join(changes, "k", "left").join(per_step, "k", "left")
+    counted = running_sum(grid.withColumn("change", F.coalesce("change", F.lit(0))), [], "k", "change",
+                          "failing_series", F.floor(F.col("k") / F.lit(day)))
+    # Each day also gets the last steps of the day before, which its first ranges cover.
+    own = F.floor(F.col("k") / F.lit(day))
+    spread = counted.withColumn("day", F.explode(F.array_distinct(F.array(
+        own, F.floor((F.col("k") + width) / F.lit(day))))))
+    covered = Window.partitionBy("day").orderBy("k").rangeBetween(-width, 0)
+    last = F.max(F.when(F.col("top").isNotNull(), F.struct("k", "top"))).over(covered)
+    value = F.col("last.top.value")
+    return spread.withColumn("last", last).where(F.col("day") == own).select(
+        F.timestamp_micros(F.lit(lo) + F.col("k") * F.lit(step)).alias("refresh_ts"), value.alias("indicator"),
+        F.when(value >= 1, F.lit("red")).otherwise(F.lit("green")).alias("colour"),
+        "failing_series", *shown.values())
+
+
 def error_filter(series: DataFrame, metric: str = ERROR_COUNTER) -> DataFrame:
     """Series values of one metric that are above zero."""
     return series.where((F.col("metric") == metric) & (F.col("value") > 0))
@@ -192,23 +237,27 @@ def alert_episodes(totals: DataFrame, start: dt.datetime = DEFAULT_FROM,
             .drop("island"))
 
 
-def counter_finals(samples: DataFrame, replica: str = "prom-a") -> DataFrame:
-    """Per run and counter: the last published value summed over subtasks,
-    counting only each subtask's latest task attempt."""
+def last_counts(samples: DataFrame, replica: str = "prom-a") -> DataFrame:
+    """The last published value of each counter series and its time, of each subtask's latest attempt."""
     names = {SUCCESS_COUNTER: "success_counter", ERROR_COUNTER: "error_counter"}
     rows = distinct_samples(samples.where((F.col("replica") == replica)
                                           & F.col("metric").isin(*names)))
+    with_value = F.when(F.col("value").isNotNull(), F.col("sample_ts"))
     per_series = (rows.groupBy(*SERIES_LABELS)
-                  .agg(F.max_by("value", F.when(F.col("value").isNotNull(), F.col("sample_ts")))
-                       .alias("last_value")))
-    w = Window.partitionBy("metric", "job_id", "subtask_index")
-    latest = (per_series.withColumn("top", F.max("task_attempt").over(w))
-              .where(F.col("task_attempt").eqNullSafe(F.col("top"))
-                     & F.col("last_value").isNotNull()))
+                  .agg(F.max_by("value", with_value).alias("last_value"), F.max(with_value).alias("last_ts")))
+    # A run has few series.
+    top = F.max("task_attempt").over(Window.partitionBy("job_id", "subtask_index"))
     counter = F.when(F.col("metric") == SUCCESS_COUNTER, F.lit("success_counter")) \
                .otherwise(F.lit("error_counter"))
-    return (latest.groupBy("job_id", counter.alias("counter"))
-            .agg(F.sum("last_value").alias("final_value")))
+    return (per_series.withColumn("top", top)
+            .where(F.col("task_attempt").eqNullSafe(F.col("top")) & F.col("last_value").isNotNull())
+            .select("job_id", counter.alias("counter"), "last_value", "last_ts"))
+
+
+def counter_finals(samples: DataFrame, replica: str = "prom-a") -> DataFrame:
+    """Per run and counter: the last published value summed over subtasks,
+    counting only each subtask's latest task attempt."""
+    return last_counts(samples, replica).groupBy("job_id", "counter").agg(F.sum("last_value").alias("final_value"))
 
 
 def stale_series(samples: DataFrame, replica: str = "prom-a") -> DataFrame:

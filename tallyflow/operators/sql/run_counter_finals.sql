@@ -4,8 +4,8 @@ WITH s AS (
   WHERE replica = 'prom-a'
     AND metric IN ('task_operator_linerouter_success_counter', 'task_operator_linerouter_error_counter')
 ), top AS (
-  SELECT metric, job_id, subtask_index, max(task_attempt) AS top_attempt
-  FROM s GROUP BY metric, job_id, subtask_index
+  SELECT job_id, subtask_index, max(task_attempt) AS top_attempt
+  FROM s GROUP BY job_id, subtask_index
 ), last AS (
   SELECT metric, job_id, task_name, subtask_index, task_attempt, instance,
          arg_max(value, sample_ts) AS last_value
@@ -17,6 +17,6 @@ SELECT l.job_id,
             ELSE 'error_counter' END AS counter,
        sum(l.last_value) AS final_value
 FROM last l JOIN top t
-  ON l.metric = t.metric AND l.job_id IS NOT DISTINCT FROM t.job_id
+  ON l.job_id IS NOT DISTINCT FROM t.job_id
  AND l.subtask_index IS NOT DISTINCT FROM t.subtask_index AND l.task_attempt = t.top_attempt
 GROUP BY 1, 2

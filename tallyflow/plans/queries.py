@@ -23,6 +23,7 @@ from tallyflow.sources.folders import read_folders
 from tallyflow.sources.tables import read_table, stream_table
 from tallyflow.sources.topic import DEFAULT_TOPIC, messages, start_offsets_filter
 from tallyflow.streaming import aggregate as sagg
+from tallyflow.streaming import replay
 from tallyflow.streaming import routing as sroute
 from tallyflow.streaming import status as sstatus
 
@@ -184,6 +185,14 @@ def skipped_message_backfill(spark: SparkSession, data_dir: str, topic: str = DE
     return live.skipped_totals(_accepted(spark, data_dir, topic), gaps)
 
 
+def dead_letter_replay(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Window totals of messages that were rejected only for their unknown fields."""
+    root = fresh_dir(spark, "replay")
+    replay.replay_dead_letters(_topic(spark, data_dir), f"{root}/totals", f"{root}/dead-letters",
+                               f"{root}/ledger", topic)
+    return sagg.read_merged_totals(spark, f"{root}/totals")
+
+
 # ---- message topic: health -------------------------------------------------------------
 
 def duplicate_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,7 +314,7 @@ def counter_samples_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_rate_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours whose error share departs from the usual."""
-    return forecast.error_share_anomalies(_lines(spark, data_dir))
+    return forecast.error_share_anomalies(_lines(spark, data_dir), _samples(spark, data_dir))
 
 
 def _run_router(spark: SparkSession, data_dir: str) -> rjob.RouteRun:
@@ -451,6 +460,11 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.refresh(_samples(spark, data_dir)).steps
 
 
+def live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every refresh of the dashboard, each over the 5 minutes before it."""
+    return metrics.live_refreshes(_samples(spark, data_dir))
+
+
 def error_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods with the error total above a threshold."""
     return metrics.alert_episodes(metrics.counter_totals(_series(spark, data_dir)))
