@@ -1,12 +1,13 @@
 """Streams: a restart on the same checkpoint neither loses nor repeats anything."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from tallyflow.operators import events, routing, windows
 from tallyflow.sources.folders import read_folders
-from tallyflow.sources.tables import read_table, stream_table
+from tallyflow.sources.tables import TOPIC_RECORDS, read_table, stream_table
 from tallyflow.streaming import aggregate as sagg
 from tallyflow.streaming import routing as sroute
 from tallyflow.streaming import status as sstatus
@@ -14,6 +15,9 @@ from tallyflow.operators import runs
 from tallyflow.plans import queries
 
 
+T = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
+
+
 def _split(spark, src_dir, name, dest, parts):
     """Write a table as several files so a stream sees several batches."""
     df = read_table(spark, src_dir, name)
@@ -156,3 +160,17 @@ def test_streams_read_a_table_stored_as_part_files(spark, odd_dir, scratch):
         parts, single = query(spark, scratch), query(spark, odd_dir)
         assert parts.count() == single.count() > 0
         assert parts.exceptAll(single).isEmpty()
+
+
+def test_watermark_drops_rows_that_come_too_late(spark, scratch):
+    # Made-up messages: the third batch has one within the delay and one beyond it.
+    value = b'{"user":"a","counter":1}'
+    for number, minutes in enumerate([(0, 1), (30, 31), (25, 2), (60, 61), (90,)]):
+        rows = [("user-counter-events", 0, 10 * number + i, None, value, T + dt.timedelta(minutes=m), 0)
+                for i, m in enumerate(minutes)]
+        spark.createDataFrame(rows, TOPIC_RECORDS).coalesce(1).write.mode("append").parquet(f"{scratch}/topic_records.parquet")
+        sagg.start_watermarked_totals(stream_table(spark, scratch, "topic_records", 1), f"{scratch}/out",
+                                      f"{scratch}/checkpoint").awaitTermination()
+    found = {(r.window_start.astimezone(dt.timezone.utc) - T).seconds // 60: r.total
+             for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert found == {0: 1, 1: 1, 25: 1, 30: 1, 31: 1, 60: 1, 61: 1}
