@@ -13,7 +13,7 @@ from tallyflow.session import fresh_dir
 
 
 def share_groups(rows: DataFrame, key: str, member: str, limit: int,
-                 maybe_large: Column | None = None) -> DataFrame:
+                 maybe_large: Column | None = None, hashed: str | None = None) -> DataFrame:
     """Bring the rows of each ``key`` together, at most about ``2 * limit`` at a time.
 
     A group of more than ``limit`` rows is sliced by a hash of ``member``, and
@@ -21,6 +21,10 @@ def share_groups(rows: DataFrame, key: str, member: str, limit: int,
     in one block.  Adds ``slice`` (a row's own slice) and ``block``; the result
     is partitioned and sorted by ``key`` and ``block``.  ``maybe_large`` may
     name the only rows whose groups can be that large, which saves counting.
+
+    ``hashed`` names one column that takes the place of ``key``, ``slice`` and
+    ``block``: a hash of key and block, which Spark moves and sorts much faster.
+    Rows of two blocks can then, very rarely, come together.
     """
     counted = rows if maybe_large is None else rows.where(maybe_large)
     path = f"{fresh_dir(rows.sparkSession, 'large-groups')}/sizes"
@@ -37,6 +41,10 @@ def share_groups(rows: DataFrame, key: str, member: str, limit: int,
     blocks = sliced.withColumn("other", other).withColumn(
         "block", F.least("slice", "other").cast("long") * F.coalesce("slices", F.lit(1))
         + F.greatest("slice", "other"))
+    if hashed:
+        return (blocks.withColumn(hashed, F.xxhash64(key, "block"))
+                .drop(key, "slice", "block", "slices", "other")
+                .repartition(hashed).sortWithinPartitions(hashed))
     return (blocks.drop("slices", "other").repartition(key, "block")
             .sortWithinPartitions(key, "block"))
 

@@ -29,7 +29,7 @@ from tallyflow.session import fresh_dir
 FEWEST_WORDS = 5
 SHORTEST = 13  # characters of a line of fewer words, from which its copies are needless
 BITMAP = 1 << 25
-SHORT_GROUP = 32
+SHORT_GROUP = 512
 ROWS_AT_ONCE = 64
 WIDE = 16  # 64-bit words of the second bitmap, for lines that are compared in full
 _KEY = "doc_id BIGINT, text_mark BIGINT, line INT, mark BIGINT, parity BIGINT"
@@ -112,14 +112,13 @@ def _possible(sizes, parity, a, b, places=None, wide=None) -> np.ndarray:
     """Whether rows ``a`` and ``b`` may be similar, by bitmaps, length and place of a shared word."""
     total = sizes[a] + sizes[b]
     # Similar sets differ in at most a ninth of their summed sizes.
-    near = np.bitwise_count(parity[a] ^ parity[b]) <= total // 9
+    near = 9 * np.bitwise_count(parity[a] ^ parity[b]).astype(np.int32) <= total
     left = np.flatnonzero(near)
     a, b, total = a[left] if np.ndim(a) else a, b[left], total[left]
     most = np.minimum(sizes[a], sizes[b])
     if places is not None:
-        # Words before and after the shared one bound what else is shared.
-        most = np.minimum(most, np.minimum(places[a], places[b])
-                          + np.minimum(sizes[a] - places[a], sizes[b] - places[b]))
+        # A pair need only be found at its first shared word, with no others before it.
+        most = np.minimum(sizes[a] - places[a], sizes[b] - places[b])
     enough = _enough(most, total)
     if wide is not None:
         both = np.flatnonzero(enough & (np.minimum(sizes[a], sizes[b]) >= LONG))
@@ -129,35 +128,56 @@ def _possible(sizes, parity, a, b, places=None, wide=None) -> np.ndarray:
     return near
 
 
+def _roots(part: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The root of each row, where ``part`` names a smaller row of the same part or the row itself."""
+    found = part[rows]
+    while (found != (above := part[found])).any():
+        found = above
+    part[rows] = found
+    return found
+
+
 def _maybe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links that connect the lines of each word's group that may be similar."""
-    for table in runs(batches, "word", "block"):
-        mark, sizes, places = (table[c].to_numpy() for c in ("mark", "size", "place"))
-        parity = table["parity"].to_numpy().view(np.uint64)
-        wide = np.zeros((len(table), 4), np.uint64)
-        wide[sizes >= LONG] = np.frombuffer(
-            b"".join(table["wide"].to_pylist()), np.uint64).reshape(-1, 4)
-        edges = starts(table, "word", "block")
+    for table in runs(batches, "group"):
+        edges = starts(table, "group")
         length = np.diff(edges)
-        links = []
+        # By size within each group, so that each row's possible partners follow it closely.
+        group = np.repeat(np.arange(len(length)), length) << 32
+        order = np.argsort(group + table["size"].to_numpy(), kind="stable")
+        mark, sizes, places = (table[c].to_numpy()[order] for c in ("mark", "size", "place"))
+        parity = table["parity"].to_numpy().view(np.uint64)[order]
+        wide = np.zeros((len(table), 4), np.uint64)
+        long = table["size"].to_numpy() >= LONG
+        wide[long] = np.frombuffer(b"".join(table["wide"].to_pylist()), np.uint64).reshape(-1, 4)
+        wide = wide[order]
+        # The largest partner that can still share enough from the common word on.
+        largest = np.maximum(9 * (sizes - places) // 4 - sizes, 0)
+        reach = np.searchsorted(group + sizes, group + largest, "right") - np.arange(len(table)) - 1
+        reach[np.repeat(length > SHORT_GROUP, length)] = 0
+        part = np.arange(len(table))
         # Short groups are compared all at once: each row with the next, then the one after.
-        until = np.repeat(np.where(length <= SHORT_GROUP, edges[1:], 0), length)
-        rows = np.arange(len(table))
-        for lag in range(1, SHORT_GROUP):
-            rows = rows[rows + lag < until[rows]]
-            if not len(rows):
-                break
-            near = rows[_possible(sizes, parity, rows, rows + lag, places, wide)]
-            links.append((mark[near], mark[near + lag]))
+        rows, lag = np.flatnonzero(reach > 0), 1
+        while len(rows):
+            a = rows[_possible(sizes, parity, rows, rows + lag, places, wide)]
+            b = a + lag
+            while len(a):
+                roots = _roots(part, a), _roots(part, b)
+                apart = roots[0] != roots[1]
+                part[np.maximum(*roots)[apart]] = np.minimum(*roots)[apart]
+                a, b = a[apart], b[apart]
+            lag += 1
+            rows = rows[reach[rows] >= lag]
+        # One link to its root for each row: stars are connected in the fewest rounds.
+        links = [(mark[_roots(part, np.arange(len(table)))], mark)]
         for k in np.flatnonzero(length > SHORT_GROUP):
-            # By size, so that each row's possible partners follow it closely.
-            group = edges[k] + np.argsort(sizes[edges[k]:edges[k + 1]], kind="stable")
-            links += [(mark[group[a:a + 1]], mark[group[b:b + 1]])
-                      for a, b in _spanning(sizes[group], parity[group], places[group], wide[group])]
-        if links:
-            a, b = (np.concatenate(side) for side in zip(*links))
-            pairs = np.unique(np.stack([a, b], 1)[a != b], axis=0)
-            yield pa.RecordBatch.from_pydict({"a": pairs[:, 0], "b": pairs[:, 1]})
+            own = slice(edges[k], edges[k + 1])
+            pairs = list(_spanning(sizes[own], parity[own], places[own], wide[own]))
+            if pairs:
+                links.append(tuple(mark[own][np.array(side)] for side in zip(*pairs)))
+        a, b = (np.concatenate(side) for side in zip(*links))
+        pairs = np.unique(np.stack([a, b], 1)[a != b], axis=0)
+        yield pa.RecordBatch.from_pydict({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
 def _spanning(sizes, parity, places, wide) -> Iterator[tuple[int, int]]:
@@ -253,7 +273,7 @@ def repeated_lines(docs: DataFrame, at_once: int = 20_000) -> DataFrame:
 
     words = distinct.select(*_MARKS, "size", "wide", F.posexplode("prefix").alias("place", "word"))
     groups = connected_components(
-        share_groups(words, "word", "mark", at_once, F.col("word") >= common)
+        share_groups(words, "word", "mark", at_once, F.col("word") >= common, "group")
         .mapInArrow(_maybe, "a BIGINT, b BIGINT"))
     # A bitmap of fixed size tells the next pass which lines to compare in full.
     slot = F.col("mark").bitwiseAND(F.lit(BITMAP - 1))

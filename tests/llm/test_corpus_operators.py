@@ -312,6 +312,41 @@ def test_long_lines_meet_in_large_groups(spark):
         assert [r.text for r in result] == kept
 
 
+@pytest.mark.parametrize("short_group", [512, 3])
+def test_similar_lines_are_connected_in_groups_of_any_length(monkeypatch, short_group):
+    monkeypatch.setattr(lines, "SHORT_GROUP", short_group)
+    rng = random.Random(4)
+    texts = []
+    for i in range(600):
+        words = rng.sample(range(400), rng.choice([6, 12, 40, 100]))
+        if i % 2:  # a few words of an earlier line replaced, added or removed
+            words = [*map(int, rng.choice(texts).split())][rng.randrange(4):] + rng.sample(range(400), rng.randrange(5))
+        texts.append(" ".join(map(str, words)))
+    (sets,) = line_sets(pa.array(texts), np.zeros(SLOTS, np.uint64), fewest=5)
+    marks, parities = sets.marks()
+    wide, prefixes = sets.wide_parities(), lines._prefixes(sets.sizes)
+    words = [sets.words[a:b].tolist() for a, b in zip(sets.edges[:-1], sets.edges[1:])]
+    rows = sorted((w, k, at) for k, own in enumerate(words) for at, w in enumerate(own[:prefixes[k]]))
+    group, line, place = (np.array(c) for c in zip(*rows))
+    batch = pa.RecordBatch.from_pydict({
+        "mark": marks[line], "parity": parities[line], "size": sets.sizes[line].astype(np.int32),
+        "wide": wide.take(pa.array(line)), "place": place.astype(np.int32), "group": group.astype(np.int64)})
+    root = {m: m for m in marks.tolist()}
+
+    def top(m):
+        while root[m] != m:
+            m = root[m]
+        return m
+
+    for found in lines._maybe(batch.slice(at, 500) for at in range(0, len(batch), 500)):
+        for a, b in zip(found["a"].to_pylist(), found["b"].to_pylist()):
+            root[top(a)] = top(b)
+    similar = [(i, k) for i in range(len(words)) for k in range(i)
+               if 5 * len({*words[i]} & {*words[k]}) >= 4 * len({*words[i]} | {*words[k]})]
+    assert len(similar) > 50
+    assert all(top(int(marks[i])) == top(int(marks[k])) for i, k in similar)
+
+
 def test_copies_of_a_line_are_compared_as_one(spark, monkeypatch):
     compared = []
 
