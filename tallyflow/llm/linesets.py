@@ -4,7 +4,7 @@ A word is a 48-bit number: its rarity class above 40 bits of its hash.  Every
 line sorts its words by that number, so all lines agree on the order.  Words
 are ASCII white space apart, and A-Z counts as lower case.  Chinese, Japanese,
 Thai, Lao, Tibetan, Burmese and Khmer put no spaces between words: there, each
-character with up to two that follow it is a word.  All words of some megabytes
+character with up to two that follow it is a word.  All words of half a megabyte
 of text are hashed at once, without an object for each of them.
 
 A line of few different words says little as a set.  It is marked by its words
@@ -22,7 +22,7 @@ import pyarrow as pa
 SLOTS = 1 << 16
 MOST_LINES = 1 << 13
 LONG = 80  # words, from which 64 bits of parity tell too little
-TEXT_AT_ONCE = 1 << 22
+TEXT_AT_ONCE = 1 << 19  # bytes; a task needs some twenty times as much memory for them
 HASHED_AT_ONCE = 1 << 17
 _FACTOR = 0x9E3779B97F4A7C15
 _SPACES = np.frombuffer(b" \t\n\r\x0b\x0c", np.uint8)
@@ -184,7 +184,8 @@ def line_sets(texts: pa.Array, classes: np.ndarray, fewest: int,
         first_lines = np.arange(len(words.edges) - 1) + np.searchsorted(breaks, words.edges[:-1])
         lengthy = np.zeros(len(lines), bool)
         if shortest is not None:
-            counted = np.concatenate(([0], np.cumsum(_COUNTED[words.text], dtype=np.int32)))
+            counted = np.zeros(len(words.text) + 1, np.int32)
+            np.cumsum(_COUNTED[words.text], out=counted[1:])
             lengthy = np.diff(counted[np.append(lines, len(words.text))]) >= shortest
         long = np.flatnonzero((np.diff(edges) >= fewest) | lengthy)
         owner = np.searchsorted(first_lines, long, "right") - 1

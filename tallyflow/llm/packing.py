@@ -4,7 +4,8 @@ Pieces are dealt over partitions and each partition packs its own by best-fit
 decreasing.  A lower bound from dual-feasible functions says how few sequences
 the same pieces could possibly need.  Partitions that reach their bound are
 done; the others keep their full sequences, exchange the documents of the
-rest and pack those again.
+rest and pack those again.  Only the lengths are needed for that, so token ids
+wait in storage and join their pieces at the end.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from tallyflow.llm.encoder import Encoder
 from tallyflow.session import fresh_dir
 
 END_OF_TEXT = 0
+BATCH_BYTES = 1 << 22  # of token ids that a task holds before it passes them on
 _PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids_crc32 BIGINT"
 _PACKED = f"{_PIECES}, sequence_id BIGINT, offset BIGINT, settled BOOLEAN"
 
@@ -39,7 +41,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int,
         encoder = Encoder(tokenizer)
         end = np.array(end_id, encoder.dtype).tobytes()
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for doc_id, text in zip(batch.column(0), batch.column(1)):
                 ids = np.frombuffer(encoder.encode(text.as_py()) + end, encoder.dtype)
                 edges = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
@@ -49,6 +51,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int,
                 for piece, (a, b) in enumerate(zip(edges, edges[1:])):
                     row = (doc_id.as_py(), piece, a, b - a, zlib.crc32(ids[a:b]))
                     rows.append((*row, ids[a:b].tobytes()) if keep_ids else row)
+                    held += 4 * (b - a) * keep_ids
+                    if held >= BATCH_BYTES:
+                        yield _batch(rows, schema)
+                        rows, held = [], 0
             yield _batch(rows, schema)
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
@@ -161,9 +167,16 @@ def pack_pieces(pieces: DataFrame, capacity: int, per_partition: int = 200_000,
     """
     spark = pieces.sparkSession
     folder = fresh_dir(spark, "packing")
-    columns = _PACKED.replace(_PIECES, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema))
+    light = [field.split()[0] for field in _PIECES.split(", ")]
+    heavy = [c for c in pieces.columns if c not in light]
+    columns = _PACKED
+    if heavy:
+        pieces = pieces.withColumn("row", F.monotonically_increasing_id())
+        columns = _PACKED.replace(_PIECES, f"{_PIECES}, row BIGINT")
+        light.append("row")
     pieces.write.parquet(f"{folder}/pieces")
-    left = spark.read.parquet(f"{folder}/pieces")
+    stored = spark.read.parquet(f"{folder}/pieces")
+    left = stored.select(light)
     settled = []
     for round_no in range(rounds + 1):
         partitions = max(1, -(-left.count() // per_partition))
@@ -180,6 +193,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, per_partition: int = 200_000,
     packed = settled[0]
     for more in settled[1:]:
         packed = packed.unionByName(more)
+    if heavy:
+        packed = packed.join(stored.select("row", *heavy), "row").select(
+            *light[:-1], *heavy, "sequence_id", "offset", "settled")
     return packed.drop("settled")
 
 
@@ -192,6 +208,4 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, keep_i
     id or with a repeated one are packed like any other.  With ``keep_ids``,
     ``ids`` has each piece's tokens: in the order of ``offset``, they are the sequence.
     """
-    pieces = token_pieces(docs, tokenizer, capacity, keep_ids=keep_ids)
-    # With their tokens, pieces take some kilobytes of memory each.
-    return pack_pieces(pieces, capacity, per_partition=40_000 if keep_ids else 200_000)
+    return pack_pieces(token_pieces(docs, tokenizer, capacity, keep_ids=keep_ids), capacity)

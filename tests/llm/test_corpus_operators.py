@@ -5,6 +5,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tallyflow.llm import chat, decontaminate, lines, pii, quality, secrets
+from tallyflow.llm import chat, decontaminate, lines, packing, pii, quality, secrets
 from tallyflow.llm.blocks import share_groups
 from tallyflow.llm.checksums import masked_crc32c
 from tallyflow.llm.components import connected_components
@@ -153,6 +154,15 @@ def test_packed_ids_are_the_documents(docs, texts, tokenizer):
     assert by_doc == {i: [*whole.encode(t or "", add_special_tokens=False).ids, 0] for i, t in texts.items()}
 
 
+def test_pieces_are_packed_without_their_ids(spark, odd, tokenizer, scratch, monkeypatch):
+    monkeypatch.setattr(packing, "fresh_dir", lambda _, purpose: f"{scratch}/{purpose}")
+    packed = pack_documents(odd, tokenizer, keep_ids=True)
+    assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "ids", "sequence_id", "offset"]
+    assert packed.count() == 5  # repeated and missing ids too
+    assert all(zlib.crc32(r.ids) == r.ids_crc32 for r in packed.collect())
+    assert "ids" not in spark.read.parquet(f"{scratch}/packing/round=0").columns
+
+
 def test_pipeline_keeps_the_table_and_survives_an_empty_one(spark, docs, texts, scratch):
     quality_labels = [(i, i % 2) for i in texts]
     for folder, rows in (("full", docs), ("empty", docs.limit(0))):
@@ -297,6 +307,18 @@ def test_line_words_equal_plain_splitting():
                      for at, words in want.items() if len(words) >= 3}
 
 
+def test_lines_of_many_texts_take_little_memory():
+    rng = random.Random(6)
+    texts = pa.array(["\n".join(" ".join(rng.choices(VOCABULARY, k=12)) for _ in range(50))] * 3000)
+    tracemalloc.start()
+    try:
+        found = sum(len(s.marks()[0]) for s in line_sets(texts, np.zeros(SLOTS, np.uint64), 5, 13))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == 150_000 and peak < 32 << 20
+
+
 def test_long_lines_meet_in_large_groups(spark):
     rng = random.Random(9)
     rows, kept = [], []
